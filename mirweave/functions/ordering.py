@@ -58,3 +58,77 @@ def value_buckets(df: DataFrame, col: str, buckets: int = 64, rel_error: float =
     for i, b in enumerate(bounds):
         expr = F.when(F.col(col) > F.lit(b), F.lit(i + 1)).otherwise(expr)
     return expr
+
+
+def running_sums(
+    df: DataFrame,
+    partition_cols: Sequence[str],
+    order_col: str,
+    sum_cols: Sequence[str],
+    descending: bool = False,
+    buckets: int = 64,
+) -> DataFrame:
+    """Add ``cum_<c>``: the sum of ``c`` over rows of the group up to and including
+    this row in ``order_col`` order (rows should be unique in order_col per group).
+
+    Rows are cut into value-range buckets of ``order_col`` (approximate quantiles over
+    the whole column), summed inside (group, bucket) by an ordinary window, and each
+    bucket adds the totals of the buckets before it from a table of one row per
+    (group, bucket). A group with most of the rows is still spread over many tasks.
+    """
+    part = list(partition_cols)
+    keyed = df.withColumn("_rb", value_buckets(df, order_col, buckets))
+    if descending:
+        keyed = keyed.withColumn("_rb", F.lit(buckets) - F.col("_rb"))
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    w_in = Window.partitionBy(*part, "_rb").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, 0)
+    for c in sum_cols:
+        keyed = keyed.withColumn(f"_in_{c}", F.sum(c).over(w_in))
+    totals = keyed.groupBy(*part, "_rb").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    w_prev = Window.partitionBy(*part).orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*part, "_rb", *[
+        F.coalesce(F.sum(f"_t_{c}").over(w_prev), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
+    out = keyed.join(offsets, [*part, "_rb"])
+    for c in sum_cols:
+        out = out.withColumn(f"cum_{c}", F.col(f"_o_{c}") + F.col(f"_in_{c}"))
+    return out.drop("_rb", *[f"_in_{c}" for c in sum_cols], *[f"_o_{c}" for c in sum_cols])
+
+
+def running_min(
+    df: DataFrame, order_col: str, value_col: str, descending: bool = False, buckets: int = 64
+) -> DataFrame:
+    """Add ``min_<value_col>``: the minimum of value_col over all rows up to and
+    including this one in ``order_col`` order, over the whole table.
+
+    Same bucketing as ``running_sums``: a window inside each value-range bucket plus the
+    minimum of the earlier buckets from a table of one row per bucket.
+    """
+    keyed = df.withColumn("_rb", value_buckets(df, order_col, buckets))
+    if descending:
+        keyed = keyed.withColumn("_rb", F.lit(buckets) - F.col("_rb"))
+    order = F.col(order_col).desc() if descending else F.col(order_col).asc()
+    w_in = Window.partitionBy("_rb").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    keyed = keyed.withColumn("_in", F.min(value_col).over(w_in))
+    totals = keyed.groupBy("_rb").agg(F.min(value_col).alias("_t"))
+    w_prev = Window.orderBy("_rb").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_rb", F.min("_t").over(w_prev).alias("_o"))
+    out = keyed.join(offsets, "_rb")
+    return out.withColumn(f"min_{value_col}", F.least(F.col("_in"), F.coalesce(F.col("_o"), F.col("_in")))) \
+        .drop("_rb", "_in", "_o")
+
+
+def top_k_per_group(df: DataFrame, group_cols: Sequence[str], order_col: str, k: int,
+                    buckets: int = 16) -> DataFrame:
+    """Rows with the k smallest ``order_col`` values of each group (ties by row order).
+
+    Two stages: the k smallest inside (group, hash bucket), then the k smallest of
+    those per group. The second stage sees at most k x buckets rows per group, so a
+    group with most of the rows is cut down in parallel first.
+    """
+    part = list(group_cols)
+    keyed = df.withColumn("_kb", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(buckets)))
+    w1 = Window.partitionBy(*part, "_kb").orderBy(order_col)
+    first = keyed.withColumn("_r", F.row_number().over(w1)).filter(F.col("_r") <= k).drop("_r", "_kb")
+    w2 = Window.partitionBy(*part).orderBy(order_col)
+    return first.withColumn("_r", F.row_number().over(w2)).filter(F.col("_r") <= k).drop("_r")
