@@ -25,7 +25,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from mirweave.functions.ordering import dense_index, running_min, running_sums
 from mirweave.functions.stats import pearson_pvalue
-from mirweave.session import ship_package
+from mirweave.session import checkpointed, ship_package
 
 BLOCK = 128
 SAMPLES_PER_CHUNK = 20_000
@@ -95,6 +95,7 @@ def pair_sums(values: DataFrame, block: int = BLOCK,
     """
     spark = values.sparkSession
     ship_package(spark)
+    values = checkpointed(values.select("sample_id", "feature", "value"))
     feats = values.groupBy("feature").agg(F.avg("value").alias("_mu"))
     feats = dense_index(feats, ["feature"], name="_idx")
     n_feats = feats.count()
@@ -164,6 +165,7 @@ def fdr_adjust(pairs: DataFrame) -> DataFrame:
     that from the largest p down, capped at 1. Both running steps are bucketed, so a
     whole p column never lands in one task.
     """
+    pairs = checkpointed(pairs)
     tested = pairs.filter(F.col("p").isNotNull())
     m = tested.count()
     per_p = tested.groupBy("p").agg(F.count(F.lit(1)).alias("cnt"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mirweave.operators import correlation as corr
 from mirweave.operators import graph as g
-from mirweave.session import table
+from mirweave.session import checkpointed, table
 from mirweave.sources import catalog as cat
 from mirweave.sources import cohort as coh
 from mirweave.sources import expression as expr
@@ -144,7 +144,7 @@ def significant_edges(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _flagged(spark, base):
-    return g.signed_edges_flagged(significant_edges(spark, base))
+    return checkpointed(g.signed_edges_flagged(significant_edges(spark, base)))
 
 
 def signed_edges(spark: SparkSession, base: str) -> DataFrame:
@@ -205,3 +205,13 @@ def link_loss(spark: SparkSession, base: str) -> DataFrame:
     neg = g.negative_edges(pos, nodes)
     emb = g.scale_node_features(node_vectors(spark, base), flagged)
     return g.link_loss(pos, neg, emb)
+
+
+def expression_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Stream the raw loads into a keyed target table and return its current values."""
+    from mirweave.session import run_dir
+    from mirweave.streaming.upsert import run_stream
+
+    target = run_stream(spark, base, run_dir(spark, "expression_upsert"),
+                        glob="mirna_expression.parquet")
+    return target.current()

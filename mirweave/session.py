@@ -72,3 +72,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(path)
     _SHIPPED.add(id(sc))
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the checkpoint folder and cut its lineage.
+
+    Used where a result feeds several actions (counts, quantiles, the final write), so
+    it is computed once and a lost executor only costs the blocks it held.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
