@@ -74,3 +74,23 @@ def equal_length(seqs: DataFrame, length: int) -> DataFrame:
 
 def has_gap(col):
     return col.contains(GAP)
+
+
+# DuckDB statement of the cleaned sequences of every corpus row.
+CLEAN_SEQUENCES_SQL = r"""
+SELECT seq_id,
+  CASE WHEN corpus IN ('peptides', 'proteins', 'fragments') THEN 'protein' ELSE 'nucleotide' END AS kind,
+  CASE WHEN corpus IN ('peptides', 'proteins', 'fragments')
+       THEN regexp_replace(upper(sequence), '[^ACDEFGHIKLMNPQRSTVWY]', '-', 'g')
+       ELSE regexp_replace(replace(upper(sequence), 'U', 'T'), '[^ACGT]', '-', 'g') END AS sequence
+FROM seq_corpus
+"""
+
+# DuckDB statement of the per-corpus length report.
+VALIDATE_CORPUS_SQL = (
+    "WITH c AS (SELECT s.corpus, x.sequence FROM seq_corpus s JOIN (" + CLEAN_SEQUENCES_SQL
+    + ") x USING (seq_id)) SELECT corpus, count(*) AS n, CAST(min(length(sequence)) AS INTEGER) AS min_len, "
+    "CAST(max(length(sequence)) AS INTEGER) AS max_len, "
+    "CAST(min(length(replace(sequence, '-', ''))) AS INTEGER) AS min_len_nogap, "
+    "min(length(sequence)) = max(length(sequence)) AS equal_length FROM c GROUP BY corpus"
+)

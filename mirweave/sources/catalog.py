@@ -28,3 +28,17 @@ def base_shares(catalog_seqs: DataFrame, alphabet: str = "ACGU") -> DataFrame:
     return catalog_seqs.filter(F.length("sequence") > 0).select(
         F.col("mirna_id").alias("feature"), vec.alias("vec")
     )
+
+
+# DuckDB statement of the catalogue load: the largest line_no per id wins.
+CATALOG_LOAD_SQL = r"""
+SELECT mirna_id, upper(regexp_replace(arg_max(sequence, line_no), '^\s+|\s+$', '', 'g')) AS sequence
+FROM mirna_catalog GROUP BY mirna_id
+"""
+
+# DuckDB statement of the 3-mer vocabulary of the loaded catalogue.
+KMER_CORPUS_SQL = (
+    "WITH c AS (" + CATALOG_LOAD_SQL + "), t AS (SELECT mirna_id, substr(sequence, i, 3) AS token "
+    "FROM c, range(1, length(sequence) - 1) r(i)) "
+    "SELECT token, count(*) AS occurrences, count(DISTINCT mirna_id) AS n_ids FROM t GROUP BY token"
+)

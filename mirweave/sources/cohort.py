@@ -68,3 +68,29 @@ def metadata_coverage(meta: DataFrame, current: DataFrame) -> DataFrame:
     no_expr = meta_ids.join(expr_ids, "sample_id", "left_anti").agg(
         F.lit("metadata_without_expression").alias("check"), F.count(F.lit(1)).alias("n"))
     return no_meta.unionByName(no_expr)
+
+
+# DuckDB statement of the study samples: harmonised labels, filters and feature counts.
+COHORT_ASSEMBLY_SQL = r"""
+WITH cur AS (
+  SELECT sample_id, feature FROM (
+    SELECT sample_id, regexp_replace(feature, '^\s+|\s+$', '', 'g') AS feature, run_id, value,
+           row_number() OVER (PARTITION BY sample_id, regexp_replace(feature, '^\s+|\s+$', '', 'g'), run_id
+                              ORDER BY loaded_at DESC, value DESC NULLS LAST) AS rn
+    FROM mirna_expression)
+  WHERE rn = 1 AND value IS NOT NULL AND isfinite(value)
+), nf AS (
+  SELECT sample_id, CAST(count(DISTINCT feature) AS INTEGER) AS n_features FROM cur GROUP BY sample_id
+), m AS (
+  SELECT sample_id, cohort, country, age, apoe4,
+    CASE lower(regexp_replace(sex, '^\s+|\s+$', '', 'g'))
+      WHEN 'f' THEN 0 WHEN 'female' THEN 0 WHEN 'm' THEN 1 WHEN 'male' THEN 1 END AS sex_code,
+    CASE regexp_replace(disease, '^\s+|\s+$', '', 'g')
+      WHEN 'MCI-C' THEN 'MCI' WHEN 'Control' THEN 'NC' WHEN 'Alzheimer Disease' THEN 'AD'
+      WHEN 'AD' THEN 'AD' WHEN 'MCI' THEN 'MCI' WHEN 'NC' THEN 'NC' END AS label
+  FROM sample_meta
+)
+SELECT m.sample_id, cohort, country, age, CAST(sex_code AS INTEGER) AS sex_code, apoe4, label, n_features
+FROM m JOIN nf USING (sample_id)
+WHERE label IS NOT NULL AND NOT (label = 'AD' AND coalesce(age >= 85, false))
+"""

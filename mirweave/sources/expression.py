@@ -107,3 +107,26 @@ def write_ingest(raw: DataFrame, out_dir: str) -> DataFrame:
     log.info("expression ingest: %s", report)
     back = spark.read.parquet(f"{out_dir}/current")
     return back.select("sample_id", "feature", "run_id", "cohort", "value", "loaded_at")
+
+
+# DuckDB statement of the current values: latest load per key, greatest value on ties,
+# kept only when finite.
+EXPRESSION_INGEST_SQL = r"""
+WITH t AS (
+  SELECT sample_id, regexp_replace(feature, '^\s+|\s+$', '', 'g') AS feature, run_id,
+         cohort, value, loaded_at
+  FROM mirna_expression
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY sample_id, feature, run_id
+                               ORDER BY loaded_at DESC, value DESC NULLS LAST) AS rn
+  FROM t
+)
+SELECT sample_id, feature, run_id, cohort, value, loaded_at
+FROM r WHERE rn = 1 AND value IS NOT NULL AND isfinite(value)
+"""
+
+# DuckDB statement of the per-sample mean over runs of the current values.
+SAMPLE_FEATURE_VALUES_SQL = (
+    "SELECT sample_id, feature, avg(value) AS value, CAST(count(*) AS INTEGER) AS n_runs FROM ("
+    + EXPRESSION_INGEST_SQL + ") GROUP BY sample_id, feature"
+)
