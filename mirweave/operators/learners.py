@@ -52,36 +52,57 @@ def mlp(n_features: int, classes: int = 2, hidden: tuple[int, int] = (64, 32)) -
                                           maxIter=200)
 
 
+def trainer(est: Estimator) -> Callable[[DataFrame], Callable[[DataFrame], DataFrame]]:
+    """train(rows) fits ``est`` once and returns predict(rows) -> (seq_id, label, probs)."""
+    def train(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        model = est.fit(_with_label(rows))
+
+        def predict(df: DataFrame) -> DataFrame:
+            out = model.transform(_with_label(df))
+            return out.select("seq_id", "label", vector_to_array("probability").alias("probs"))
+        return predict
+    return train
+
+
 def fit_predict(est: Estimator, train: DataFrame, test: DataFrame) -> DataFrame:
     """(seq_id, label, probs) of ``test`` from a model fitted on ``train``."""
-    model = est.fit(_with_label(train))
-    out = model.transform(_with_label(test))
-    return out.select("seq_id", "label", vector_to_array("probability").alias("probs"))
+    return trainer(est)(train)(test)
 
 
-def svm_fit_predict(train: DataFrame, test: DataFrame, reg: float = 0.01) -> DataFrame:
+def svm_trainer(reg: float = 0.01) -> Callable[[DataFrame], Callable[[DataFrame], DataFrame]]:
     """Linear support vector classifier with Platt-scaled probabilities.
 
     MLlib's SVC is linear; the margin is mapped to a probability by a one-feature
     logistic regression fitted on the training margins.
     """
-    svc = LinearSVC(featuresCol="features", labelCol="y", regParam=reg).fit(_with_label(train))
+    def train(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
+        svc = LinearSVC(featuresCol="features", labelCol="y", regParam=reg).fit(_with_label(rows))
 
-    def margin(df):
-        return svc.transform(_with_label(df)).select(
-            "seq_id", "label", "y",
-            array_to_vector(F.array(F.get(vector_to_array("rawPrediction"), 1))).alias("m"))
+        def margin(df):
+            return svc.transform(_with_label(df)).select(
+                "seq_id", "label", "y",
+                array_to_vector(F.array(F.get(vector_to_array("rawPrediction"), 1))).alias("m"))
 
-    platt = LogisticRegression(featuresCol="m", labelCol="y").fit(margin(train))
-    out = platt.transform(margin(test))
-    return out.select("seq_id", "label", vector_to_array("probability").alias("probs"))
+        platt = LogisticRegression(featuresCol="m", labelCol="y").fit(margin(rows))
+
+        def predict(df: DataFrame) -> DataFrame:
+            out = platt.transform(margin(df))
+            return out.select("seq_id", "label", vector_to_array("probability").alias("probs"))
+        return predict
+    return train
+
+
+def svm_fit_predict(train: DataFrame, test: DataFrame, reg: float = 0.01) -> DataFrame:
+    return svm_trainer(reg)(train)(test)
 
 
-def cross_validate(vectors: DataFrame, fit: Callable[[DataFrame, DataFrame], DataFrame],
-                   folds: int = 5) -> DataFrame:
+def cross_validate(vectors: DataFrame, train_fn: Callable[[DataFrame], Callable[[DataFrame], DataFrame]],
+                   folds: int = 5, independent: bool = True) -> DataFrame:
     """Out-of-fold probabilities of training rows and fold-mean probabilities of the rest.
 
-    Returns (seq_id, set, fold, label, probs); set is 'cv' or 'independent'.
+    Each fold model is fitted once and scores both its held-out fold and the
+    independent rows. Returns (seq_id, set, fold, label, probs); set is 'cv' or
+    'independent'.
     """
     train = vectors.filter(F.col("role") == "training")
     test = vectors.filter(F.coalesce(F.col("role"), F.lit("")) != "training")
@@ -89,20 +110,23 @@ def cross_validate(vectors: DataFrame, fit: Callable[[DataFrame, DataFrame], Dat
     train = train.join(assigned.select("seq_id", "fold"), "seq_id")
     parts, indep = [], []
     for k in range(1, folds + 1):
-        fit_rows = train.filter(F.col("fold") != k)
-        held = fit(fit_rows, train.filter(F.col("fold") == k))
-        parts.append(held.withColumn("fold", F.lit(k)))
-        indep.append(fit(fit_rows, test).withColumn("fold", F.lit(k)))
+        predict = train_fn(train.filter(F.col("fold") != k))
+        parts.append(predict(train.filter(F.col("fold") == k)).withColumn("fold", F.lit(k)))
+        if independent:
+            indep.append(predict(test).withColumn("fold", F.lit(k)))
     cv = parts[0]
     for p in parts[1:]:
         cv = cv.unionByName(p)
+    cv = cv.select("seq_id", F.lit("cv").alias("set"), "fold", "label", "probs")
+    if not independent:
+        return cv
     ind = indep[0]
     for p in indep[1:]:
         ind = ind.unionByName(p)
     dims = ind.select(F.posexplode("probs").alias("c", "p"), "seq_id", "label")
     mean = dims.groupBy("seq_id", "label", "c").agg(F.avg("p").alias("p")).groupBy("seq_id", "label") \
         .agg(F.transform(F.array_sort(F.collect_list(F.struct("c", "p"))), lambda e: e["p"]).alias("probs"))
-    return cv.select("seq_id", F.lit("cv").alias("set"), "fold", "label", "probs").unionByName(
+    return cv.unionByName(
         mean.select("seq_id", F.lit("independent").alias("set"), F.lit(None).cast("int").alias("fold"),
                     "label", "probs"))
 

@@ -109,8 +109,7 @@ def mlp(spark: SparkSession, base: str) -> DataFrame:
 
 def cross_validate(spark: SparkSession, base: str) -> DataFrame:
     """Five-fold out-of-fold forest probabilities and fold-mean independent-set scores."""
-    return ml.cross_validate(_vectors(spark, base),
-                             lambda tr, te: ml.fit_predict(ml.random_forest(), tr, te))
+    return ml.cross_validate(_vectors(spark, base), ml.trainer(ml.random_forest()))
 
 
 def grid_search(spark: SparkSession, base: str, grid=(0.001, 0.01, 0.1, 1.0)) -> DataFrame:
@@ -118,7 +117,7 @@ def grid_search(spark: SparkSession, base: str, grid=(0.001, 0.01, 0.1, 1.0)) ->
     vecs = _vectors(spark, base)
     rows = []
     for reg in grid:
-        cv = ml.cross_validate(vecs, lambda tr, te, reg=reg: ml.svm_fit_predict(tr, te, reg))
+        cv = ml.cross_validate(vecs, ml.svm_trainer(reg), independent=False)
         acc = ml.accuracy_of(cv.filter(F.col("set") == "cv")).first()["accuracy"]
         rows.append((float(reg), float(acc) if acc is not None else None))
     best = max((r for r in rows if r[1] is not None), key=lambda r: r[1], default=(None, None))
