@@ -20,20 +20,28 @@ FEATURE_COLUMNS = ["seq_id", "feature", "value"]
 
 
 class Words:
-    """Words read at start positions ``starts`` (an array<int> column over the row).
+    """A word read at 1-based start i of a row: ``word(i)`` from plain string functions.
 
-    ``word(i)`` builds the word at start i from plain string functions, so after the
-    positions are exploded every word is computed by generated code. ``group`` tags the
-    words with a divisor group (for example the gap size).
+    ``span`` letters are covered from i, and starts are taken every ``step`` positions,
+    so i is valid when i + span - 1 <= length and (i - 1) is a multiple of step.
+    ``group`` tags the words with a divisor group (for example the gap size); ``col``
+    names the text column read.
     """
 
-    def __init__(self, starts: Column, word: Callable[[Column], Column], group: int = 0,
+    def __init__(self, word: Callable[[Column], Column], span: int, step: int = 1, group: int = 0,
                  col: str = "s"):
-        self.starts = starts
         self.word = word
+        self.span = span
+        self.step = step
         self.group = group
         self.col = col
 
+    def valid(self, i: Column) -> Column:
+        ok = i + F.lit(self.span - 1) <= F.length(F.col(self.col))
+        if self.step > 1:
+            ok = ok & (F.pmod(i - 1, F.lit(self.step)) == 0)
+        return ok
+
 
 def span_starts(length: Column, span: int, step: int = 1) -> Column:
     """1-based starts i with i + span - 1 <= length; empty when there are none."""
@@ -53,39 +61,59 @@ def count_words(
     """Count words per sequence: (seq_id, feature, count, divisor).
 
     Words with a gap or null are skipped. ``vocab`` is the dense vocabulary (None keeps
-    the table sparse). ``divisor(group)`` is evaluated per word row before the shuffle
-    and may use the ``carry`` columns; ``names`` renames encoded words to feature names.
+    the table sparse). ``divisor(group)`` may use the ``carry`` columns; ``names``
+    renames encoded words to feature names.
+
+    Plan: word positions are exploded and counted per (seq_id, word) with map-side
+    combining, so only occurring words are shuffled. The counts of a sequence (at most
+    one entry per vocabulary word) are then gathered into one map together with the
+    sequence's carried columns, and the dense rows are generated in place from the
+    vocabulary literal. Zero cells are never shuffled.
     """
     text_cols = sorted({"s", *(w.col for w in words)})
     base = seqs.select("seq_id", *text_cols, *carry)
     extra = [c for c in base.columns if c not in ("seq_id", *text_cols)]
-    parts = []
-    for w in words:
-        exploded = base.select("seq_id", *text_cols, *extra, F.explode(w.starts).alias("_i"))
-        parts.append(exploded.select(
-            "seq_id", w.word(F.col("_i")).alias("feature"), F.lit(1).alias("_c"),
-            F.lit(w.group).alias("_g"), *extra,
-        ).filter(F.col("feature").isNotNull() & ~F.col("feature").contains("-")))
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    # One pass: every start position once, every word definition read from it.
+    longest = F.greatest(*[F.length(F.col(c)) for c in text_cols]) if len(text_cols) > 1 \
+        else F.length(F.col(text_cols[0]))
+    starts = F.when(longest >= 1, F.sequence(F.lit(1), longest)).otherwise(F.array().cast("array<int>"))
+    exploded = base.select("seq_id", *text_cols, F.explode(starts).alias("_i"))
+    i = F.col("_i")
+    defs = F.array(*[F.struct(F.when(w.valid(i), w.word(i)).alias("feature"), F.lit(w.group).alias("_g"))
+                     for w in words])
+    rows = exploded.select("seq_id", F.inline(defs)).filter(
+        F.col("feature").isNotNull() & ~F.col("feature").contains("-"))
+    if names:
+        rename = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
+        rows = rows.withColumn("feature", F.coalesce(F.try_element_at(rename, F.col("feature")),
+                                                     F.col("feature")))
+        if vocab is not None:
+            vocab = list(dict.fromkeys((names.get(v, v), g) for v, g in _vocab_groups(vocab)))
+    sparse = rows.groupBy("seq_id", "feature", "_g").agg(F.count(F.lit(1)).alias("_c"))
+    entry = F.struct("feature", "_g", "_c")
+    keyed = sparse.select("seq_id", entry.alias("_e"), *[F.lit(None).alias(c) for c in extra]) \
+        .unionByName(base.select("seq_id", F.lit(None).cast(sparse.select(entry).schema[0].dataType)
+                                 .alias("_e"), *extra))
+    per_seq = keyed.groupBy("seq_id").agg(
+        F.collect_list("_e").alias("_es"), *[F.first(c, ignorenulls=True).alias(c) for c in extra])
     if vocab is not None:
-        grid = base.select(
-            "seq_id", F.inline(F.array(*[
-                F.struct(F.lit(v).alias("feature"), F.lit(g).alias("_g")) for v, g in _vocab_groups(vocab)
-            ])), F.lit(0).alias("_c"), *extra,
-        )
-        rows = rows.unionByName(grid)
+        # Zero cells: vocabulary keys minus the observed ones (a hash-based set
+        # difference, linear in the vocabulary), appended to the observed counts.
+        sep = "\u0001"
+        entries = _vocab_groups(vocab)
+        grid_keys = F.array(*[F.lit(f"{v}{sep}{g}") for v, g in entries])
+        seen = F.transform("_es", lambda e: F.concat(e["feature"], F.lit(sep), e["_g"].cast("string")))
+        zeros = F.transform(F.array_except(grid_keys, seen), lambda k: F.struct(
+            F.split(k, sep).getItem(0).alias("feature"),
+            F.split(k, sep).getItem(1).cast("int").alias("_g"),
+            F.lit(0).cast("bigint").alias("_c")))
+        out = per_seq.select("seq_id", *extra, F.inline(F.concat("_es", zeros))).filter(
+            F.col("feature").isin([v for v, _ in entries]))
+    else:
+        out = per_seq.select("seq_id", *extra, F.inline("_es"))
     div = divisor(F.col("_g")) if divisor is not None else F.lit(1.0)
-    rows = rows.select("seq_id", "feature", "_c", div.cast("double").alias("_d"))
-    counted = rows.groupBy("seq_id", "feature").agg(
-        F.sum("_c").cast("double").alias("count"), F.max("_d").alias("divisor")
-    )
-    if names:
-        m = F.create_map(*[x for k, v in names.items() for x in (F.lit(k), F.lit(v))])
-        counted = counted.withColumn("feature", F.coalesce(F.try_element_at(m, F.col("feature")),
-                                                           F.col("feature")))
-    return counted
+    return out.select("seq_id", "feature", F.col("_c").cast("double").alias("count"),
+                      div.cast("double").alias("divisor"))
 
 
 def _vocab_groups(vocab):
@@ -103,7 +131,7 @@ def frequency(counted: DataFrame, zero_if_no_divisor: bool = True) -> DataFrame:
 
 def contiguous(k: int, step: int = 1, col: str = "s") -> Words:
     s = F.col(col)
-    return Words(span_starts(F.length(s), k, step), lambda i: F.substring(s, i, k), col=col)
+    return Words(lambda i: F.substring(s, i, k), k, step, col=col)
 
 
 def spaced(offsets: Sequence[int], sep: str = "", suffix: str = "", group: int = 0,
@@ -117,7 +145,7 @@ def spaced(offsets: Sequence[int], sep: str = "", suffix: str = "", group: int =
         w = F.concat_ws(sep, *letters_) if sep else F.concat(*letters_)
         return F.concat(w, F.lit(suffix)) if suffix else w
 
-    return Words(span_starts(F.length(s), span), word, group, col=col)
+    return Words(word, span, 1, group, col=col)
 
 
 # --- nucleotide and protein k-mers -------------------------------------------------
@@ -152,12 +180,10 @@ def _revcomp_word(w: str) -> str:
 def rc_kmer(seqs: DataFrame, k: int = 2) -> DataFrame:
     """k-mer frequencies merging each k-mer with its reverse complement (smaller name kept)."""
     canon = {w: min(w, _revcomp_word(w)) for w in kmers(NUCLEOTIDES, k)}
-    counted = count_words(seqs, [contiguous(k)], sorted(set(canon.values())) + [],
+    counted = count_words(seqs, [contiguous(k)], sorted(set(canon.values())),
                           divisor=lambda g: F.col("_L") - k + 1, carry=[_L()],
                           names={w: c for w, c in canon.items() if w != c})
-    merged = counted.groupBy("seq_id", "feature").agg(
-        F.sum("count").alias("count"), F.max("divisor").alias("divisor"))
-    return frequency(merged)
+    return frequency(counted)
 
 
 def nac(seqs: DataFrame) -> DataFrame:

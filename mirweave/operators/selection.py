@@ -159,13 +159,19 @@ def _shortest_csv(values: pd.Series) -> pd.Series:
 
 
 def wide_values(enc: DataFrame, order: list[str]) -> DataFrame:
-    """(seq_id, values) with values in ``order`` of features; absent features are 0."""
+    """(seq_id, values) with values in ``order`` of features; absent features are 0.
+
+    Entries are sorted by feature position; a complete row is read off directly, and
+    only a row with gaps falls back to a lookup per position.
+    """
     pos = F.create_map(*[x for i, f in enumerate(order) for x in (F.lit(f), F.lit(i))])
     per = enc.select("seq_id", F.try_element_at(pos, F.col("feature")).alias("i"), "value") \
         .filter(F.col("i").isNotNull()) \
-        .groupBy("seq_id").agg(F.map_from_entries(F.collect_list(F.struct("i", "value"))).alias("m"))
-    vals = F.array(*[F.coalesce(F.try_element_at(F.col("m"), F.lit(i)), F.lit(0.0))
-                     for i in range(len(order))])
+        .groupBy("seq_id").agg(F.array_sort(F.collect_list(F.struct("i", "value"))).alias("e"))
+    full = F.transform("e", lambda x: F.coalesce(x["value"], F.lit(0.0)))
+    m = F.map_from_entries("e")
+    gaps = F.array(*[F.coalesce(F.try_element_at(m, F.lit(i)), F.lit(0.0)) for i in range(len(order))])
+    vals = F.when(F.size("e") == len(order), full).otherwise(gaps)
     return per.select("seq_id", vals.alias("values"))
 
 
