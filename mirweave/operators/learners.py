@@ -7,7 +7,8 @@ fold on the other folds; the fold loop is on the driver, each fit is a Spark job
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
@@ -23,8 +24,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirweave.operators.selection import stratified_folds, wide_values
+from mirweave.session import checkpointed
 
 SEED = 17
+# Independent fits submitted at once; Spark schedules their jobs side by side, as
+# MLlib's CrossValidator does with its ``parallelism`` setting.
+PARALLEL_FITS = 5
+# Convergence tolerance of the linear SVC (the customary 1e-4 of liblinear-style solvers).
+SVC_TOL = 1e-4
+
+
+def parallel_map(fn: Callable, items: Iterable, workers: int = PARALLEL_FITS) -> list:
+    """``[fn(x) for x in items]`` with the calls made from a pool of driver threads."""
+    items = list(items)
+    with ThreadPoolExecutor(max_workers=max(1, min(workers, len(items)))) as pool:
+        return list(pool.map(fn, items))
 
 
 def to_vectors(enc: DataFrame, features: Sequence[str], seqs: DataFrame) -> DataFrame:
@@ -52,10 +66,19 @@ def mlp(n_features: int, classes: int = 2, hidden: tuple[int, int] = (64, 32)) -
                                           maxIter=200)
 
 
+def training_input(df: DataFrame) -> DataFrame:
+    """Materialise a training set and keep it in memory for the optimiser's passes.
+
+    Iterative MLlib trainers read their input once per iteration; without this, each
+    pass would recompute the whole upstream plan.
+    """
+    return checkpointed(df).persist()
+
+
 def trainer(est: Estimator) -> Callable[[DataFrame], Callable[[DataFrame], DataFrame]]:
     """train(rows) fits ``est`` once and returns predict(rows) -> (seq_id, label, probs)."""
     def train(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        model = est.fit(_with_label(rows))
+        model = est.fit(training_input(_with_label(rows)))
 
         def predict(df: DataFrame) -> DataFrame:
             out = model.transform(_with_label(df))
@@ -76,14 +99,15 @@ def svm_trainer(reg: float = 0.01) -> Callable[[DataFrame], Callable[[DataFrame]
     logistic regression fitted on the training margins.
     """
     def train(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        svc = LinearSVC(featuresCol="features", labelCol="y", regParam=reg).fit(_with_label(rows))
+        rows = training_input(_with_label(rows))
+        svc = LinearSVC(featuresCol="features", labelCol="y", regParam=reg, tol=SVC_TOL).fit(rows)
 
         def margin(df):
             return svc.transform(_with_label(df)).select(
                 "seq_id", "label", "y",
                 array_to_vector(F.array(F.get(vector_to_array("rawPrediction"), 1))).alias("m"))
 
-        platt = LogisticRegression(featuresCol="m", labelCol="y").fit(margin(rows))
+        platt = LogisticRegression(featuresCol="m", labelCol="y").fit(training_input(margin(rows)))
 
         def predict(df: DataFrame) -> DataFrame:
             out = platt.transform(margin(df))
@@ -104,16 +128,20 @@ def cross_validate(vectors: DataFrame, train_fn: Callable[[DataFrame], Callable[
     independent rows. Returns (seq_id, set, fold, label, probs); set is 'cv' or
     'independent'.
     """
+    vectors = checkpointed(vectors)
     train = vectors.filter(F.col("role") == "training")
     test = vectors.filter(F.coalesce(F.col("role"), F.lit("")) != "training")
     assigned = stratified_folds(train.select("seq_id", "label"), folds)
-    train = train.join(assigned.select("seq_id", "fold"), "seq_id")
-    parts, indep = [], []
-    for k in range(1, folds + 1):
+    train = checkpointed(train.join(assigned.select("seq_id", "fold"), "seq_id"))
+    def fold_run(k):
         predict = train_fn(train.filter(F.col("fold") != k))
-        parts.append(predict(train.filter(F.col("fold") == k)).withColumn("fold", F.lit(k)))
-        if independent:
-            indep.append(predict(test).withColumn("fold", F.lit(k)))
+        held = predict(train.filter(F.col("fold") == k)).withColumn("fold", F.lit(k))
+        ind = predict(test).withColumn("fold", F.lit(k)) if independent else None
+        return held, ind
+
+    runs = parallel_map(fold_run, range(1, folds + 1))
+    parts = [r[0] for r in runs]
+    indep = [r[1] for r in runs if r[1] is not None]
     cv = parts[0]
     for p in parts[1:]:
         cv = cv.unionByName(p)
@@ -140,11 +168,13 @@ def accuracy_of(pred: DataFrame) -> DataFrame:
 # --- unsupervised --------------------------------------------------------------------
 
 def kmeans(vectors: DataFrame, k: int = 3) -> DataFrame:
+    vectors = training_input(vectors)
     model = KMeans(featuresCol="features", k=k, seed=SEED).fit(vectors)
     return model.transform(vectors).select("seq_id", F.col("prediction").cast("int").alias("cluster"))
 
 
 def gaussian_mixture(vectors: DataFrame, k: int = 3) -> DataFrame:
+    vectors = training_input(vectors)
     model = GaussianMixture(featuresCol="features", k=k, seed=SEED).fit(vectors)
     return model.transform(vectors).select(
         "seq_id", F.col("prediction").cast("int").alias("cluster"),
@@ -152,12 +182,14 @@ def gaussian_mixture(vectors: DataFrame, k: int = 3) -> DataFrame:
 
 
 def divisive_clusters(vectors: DataFrame, k: int = 3) -> DataFrame:
+    vectors = training_input(vectors)
     model = BisectingKMeans(featuresCol="features", k=k, seed=SEED).fit(vectors)
     return model.transform(vectors).select("seq_id", F.col("prediction").cast("int").alias("cluster"))
 
 
 def pca(vectors: DataFrame, k: int = 2) -> DataFrame:
     """k principal-component scores of the centred vectors."""
+    vectors = training_input(vectors)
     centred = StandardScaler(inputCol="features", outputCol="centred", withMean=True,
                              withStd=False).fit(vectors).transform(vectors)
     model = PCA(inputCol="centred", outputCol="pc", k=k).fit(centred)
@@ -167,6 +199,7 @@ def pca(vectors: DataFrame, k: int = 2) -> DataFrame:
 
 def topic_reduction(vectors: DataFrame, k: int = 2) -> DataFrame:
     """Topic proportions of a k-topic LDA fitted on the (non-negative) vectors."""
+    vectors = training_input(vectors)
     model = LDA(featuresCol="features", k=k, seed=SEED, maxIter=20).fit(vectors)
     return model.transform(vectors).select(
         "seq_id", vector_to_array("topicDistribution").alias("topics"))

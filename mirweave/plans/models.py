@@ -22,7 +22,7 @@ from mirweave.operators import neighbours as nb
 from mirweave.operators import selection as sel
 from mirweave.operators.corpus import equal_length, proteins
 from mirweave.plans.network import catalog_load
-from mirweave.session import table
+from mirweave.session import checkpointed, table
 from mirweave.sources.properties import pair_values
 
 PEPTIDE_LENGTH = 51
@@ -71,6 +71,11 @@ def dbscan(spark: SparkSession, base: str) -> DataFrame:
     return cl.dbscan(_standardised_aac(spark, base), eps=0.5, min_points=5)
 
 
+def mean_shift(spark: SparkSession, base: str) -> DataFrame:
+    """Mean-shift clusters of standardised peptide compositions."""
+    return cl.mean_shift(_standardised_aac(spark, base), len(RESIDUES))
+
+
 def cluster_summary(spark: SparkSession, base: str) -> DataFrame:
     return cl.cluster_summary(dbscan(spark, base))
 
@@ -114,12 +119,14 @@ def cross_validate(spark: SparkSession, base: str) -> DataFrame:
 
 def grid_search(spark: SparkSession, base: str, grid=(0.001, 0.01, 0.1, 1.0)) -> DataFrame:
     """Cross-validated accuracy of the support vector classifier per regularisation."""
-    vecs = _vectors(spark, base)
-    rows = []
-    for reg in grid:
+    vecs = checkpointed(_vectors(spark, base))
+
+    def score(reg):
         cv = ml.cross_validate(vecs, ml.svm_trainer(reg), independent=False)
-        acc = ml.accuracy_of(cv.filter(F.col("set") == "cv")).first()["accuracy"]
-        rows.append((float(reg), float(acc) if acc is not None else None))
+        acc = ml.accuracy_of(cv).first()["accuracy"]
+        return (float(reg), float(acc) if acc is not None else None)
+
+    rows = ml.parallel_map(score, grid, workers=len(grid))
     best = max((r for r in rows if r[1] is not None), key=lambda r: r[1], default=(None, None))
     out = spark.createDataFrame(rows, "reg_param double, accuracy double")
     return out.withColumn("best", F.col("reg_param") == F.lit(best[0]))
@@ -143,17 +150,19 @@ def stack_models(spark: SparkSession, base: str, folds: int = 5,
         models = sorted(models)
         part = scores.filter((F.col("study") == study) & (F.col("descriptor") == desc))
         wide = part.groupBy("seq_id", "label", "fold").pivot("model", models).agg(F.first("score"))
-        wide = wide.na.fill(0.0, subset=models)
+        wide = checkpointed(wide.na.fill(0.0, subset=models))
         for size in range(min_models or len(models), len(models) + 1):
             for subset in itertools.combinations(models, size):
                 vec = wide.select("seq_id", "label", "fold",
                                   array_to_vector(F.array(*[F.col(m) for m in subset])).alias("features"))
-                for k in range(1, folds + 1):
+                def fold_acc(k, vec=vec, subset=subset, study=study, desc=desc):
                     pred = ml.fit_predict(ml.logistic_regression(), vec.filter(F.col("fold") != k),
                                           vec.filter(F.col("fold") == k))
-                    acc = ml.accuracy_of(pred).select(
+                    return ml.accuracy_of(pred).select(
                         F.lit(study).alias("study"), F.lit(desc).alias("descriptor"),
                         F.lit("+".join(subset)).alias("models"), F.lit(k).alias("fold"), "accuracy")
+
+                for acc in ml.parallel_map(fold_acc, range(1, folds + 1)):
                     results = acc if results is None else results.unionByName(acc)
     return results
 
@@ -190,6 +199,7 @@ def kmer_embedding(spark: SparkSession, base: str, k: int = 3, size: int = 120)
     starts = F.when(n >= 1, F.sequence(F.lit(1), n)).otherwise(F.array().cast("array<int>"))
     toks = seqs.select("mirna_id", F.transform(starts, lambda i: F.substring("sequence", i, k))
                        .alias("tokens"))
+    toks = ml.training_input(toks)
     model = Word2Vec(inputCol="tokens", outputCol="vec", vectorSize=size, minCount=1,
                      windowSize=5, seed=ml.SEED, maxIter=1).fit(toks)
     return model.transform(toks).select("mirna_id", vector_to_array("vec").alias("embedding"))
