@@ -39,8 +39,10 @@ def dense_index(
         Window.unboundedPreceding, -1
     )
     offsets = totals.withColumn("_offset", F.coalesce(F.sum("_n").over(wo), F.lit(0)))
+    # The offset table has one row per (group, bucket); adaptive execution broadcasts
+    # it when it is measured small and shuffles it otherwise.
     return (
-        numbered.join(F.broadcast(offsets.drop("_n")), [*part, "_bucket"])
+        numbered.join(offsets.drop("_n"), [*part, "_bucket"])
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
         .drop("_bucket", "_local", "_offset")
     )

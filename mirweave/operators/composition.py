@@ -406,14 +406,18 @@ def _partition_codes(seqs: DataFrame, partitions: dict[str, dict[str, int]]) ->
     return out
 
 
+def _group_count(groups: dict[str, int]) -> int:
+    return max(groups.values())
+
+
 def ctdc(seqs: DataFrame, partitions: dict[str, dict[str, int]]) -> DataFrame:
-    """Share of each group of every three-group partition: P.G<g> = count / L."""
+    """Share of each group of every partition: P.G<g> = count / L."""
     coded = _partition_codes(seqs.filter(F.length("s") > 0), partitions)
     L = F.length("s")
     feats = []
-    for n, name in enumerate(partitions):
+    for n, (name, groups) in enumerate(partitions.items()):
         p = F.col(f"_p{n}")
-        for g in (1, 2, 3):
+        for g in range(1, _group_count(groups) + 1):
             c = L - F.length(F.replace(p, F.lit(_CODES[g - 1]), F.lit("")))
             feats.append(F.struct(F.lit(f"{name}.G{g}").alias("feature"), (c / L).alias("value")))
     return coded.select("seq_id", F.inline(F.array(*feats)))
@@ -424,13 +428,15 @@ def ctdt(seqs: DataFrame, partitions: dict[str, dict[str, int]]) -> DataFrame:
     coded = _partition_codes(seqs.filter(F.length("s") >= 2), partitions)
     L = F.length("s")
     feats = []
-    for n, name in enumerate(partitions):
+    for n, (name, groups) in enumerate(partitions.items()):
         p = F.col(f"_p{n}")
-        for a, b in ((1, 2), (1, 3), (2, 3)):
-            ca, cb = _CODES[a - 1], _CODES[b - 1]
-            c = F.regexp_count(p, F.lit(f"(?={ca}{cb}|{cb}{ca})"))
-            feats.append(F.struct(F.lit(f"{name}.Tr{a}{b}").alias("feature"),
-                                  (c / (L - 1)).alias("value")))
+        size = _group_count(groups)
+        for a in range(1, size + 1):
+            for b in range(a + 1, size + 1):
+                ca, cb = _CODES[a - 1], _CODES[b - 1]
+                c = F.regexp_count(p, F.lit(f"(?={ca}{cb}|{cb}{ca})"))
+                feats.append(F.struct(F.lit(f"{name}.Tr{a}{b}").alias("feature"),
+                                      (c / (L - 1)).alias("value")))
     return coded.select("seq_id", F.inline(F.array(*feats)))
 
 
@@ -440,21 +446,25 @@ def ctdd(seqs: DataFrame, partitions: dict[str, dict[str, int]]) -> DataFrame:
     coded = _partition_codes(seqs.filter(F.length("s") > 0), partitions)
     L = F.length("s")
     feats = []
-    for n, name in enumerate(partitions):
+    for n, (name, groups) in enumerate(partitions.items()):
         col = f"_p{n}"
-        for g in (1, 2, 3):
+        for g in range(1, _group_count(groups) + 1):
             code = _CODES[g - 1]
             c = L - F.length(F.replace(F.col(col), F.lit(code), F.lit("")))
             for q in (0, 25, 50, 75, 100):
                 k = F.greatest(F.lit(1), F.floor(F.lit(q) * c / 100).cast("int"))
-                before = _substring_index(F.col(col), code, k)
-                pos = F.length(before) + 1
+                pos = F.length(_substring_index(F.col(col), code, k)) + 1
                 val = F.when(c == 0, F.lit(0.0)).otherwise(pos * 100.0 / L)
                 feats.append(F.struct(F.lit(f"{name}.{g}.residue{q}").alias("feature"),
                                       val.cast("double").alias("value")))
     return coded.select("seq_id", F.inline(F.array(*feats)))
 
 
+def ctd_custom(seqs: DataFrame, partitions: dict[str, dict[str, int]]) -> DataFrame:
+    """Composition, transition and distribution for caller-defined partitions of any size."""
+    return ctdc(seqs, partitions).unionByName(ctdt(seqs, partitions)).unionByName(ctdd(seqs, partitions))
+
+
 def _substring_index(col: Column, delim: str, count: Column) -> Column:
     """substring_index with a column count: the text before the count-th ``delim``."""
     return F.call_function("substring_index", col, F.lit(delim), count)

@@ -426,3 +426,30 @@ SELECT study, model, descriptor, fold, CAST(c - 1 AS INTEGER) AS class,
 FROM fold_scores, range(1, len(probs) + 1) t(c)
 GROUP BY ALL
 """
+
+
+def model_fold_summary(report: DataFrame) -> DataFrame:
+    """Mean, sample sd and 95% t-interval over folds of the model-level metrics.
+
+    Metrics: accuracy and the macro and weighted precision, recall and F1 of the
+    classification report. NaN values are dropped; fewer than 2 values leave mean,
+    sd and the interval missing.
+    """
+    from mirweave.session import ship_package
+
+    ship_package(report.sparkSession)
+    rows = report.filter(F.col("class").isin("accuracy", "macro avg", "weighted avg"))
+    prefix = F.when(F.col("class") == "macro avg", F.lit("macro_")).otherwise(F.lit("weighted_"))
+    long = rows.select(*MODEL, F.inline(F.array(
+        *[F.struct(F.when(F.col("class") == "accuracy", F.lit("accuracy") if m == "precision" else F.lit(None))
+                   .otherwise(F.concat(prefix, F.lit(m))).alias("metric"), F.col(m).alias("x"))
+          for m in ("precision", "recall", "f1")]))).filter(
+        F.col("metric").isNotNull() & F.col("x").isNotNull() & ~F.isnan("x"))
+    agg = long.groupBy(*MODEL, "metric").agg(
+        F.count("x").cast("int").alias("n"), F.avg("x").alias("_mean"), F.stddev_samp("x").alias("_sd"))
+    ok = F.col("n") >= 2
+    half = _t975((F.col("n") - 1).cast("double")) * F.col("_sd") / F.sqrt(F.col("n").cast("double"))
+    return agg.select(*MODEL, "metric", "n",
+                      F.when(ok, F.col("_mean")).alias("mean"), F.when(ok, F.col("_sd")).alias("sd"),
+                      F.when(ok, F.col("_mean") - half).alias("lower"),
+                      F.when(ok, F.col("_mean") + half).alias("upper"))

@@ -221,3 +221,17 @@ def stratified_folds(seqs: DataFrame, folds: int = FOLDS, seed: int = 1) -> Data
     keyed = seqs.select("seq_id", "label", F.xxhash64(F.lit(seed), "seq_id").alias("_h"))
     numbered = dense_index(keyed, ["_h", "seq_id"], ["label"], name="_i")
     return numbered.select("seq_id", "label", (F.col("_i") % folds + 1).cast("int").alias("fold"))
+
+
+def labelled_delimited_lines(wide: DataFrame, sep: str = ",") -> DataFrame:
+    """(seq_id, line): label first, then the values, no header and no id."""
+    ship_package(wide.sparkSession)
+    return wide.select("seq_id", F.concat(F.col("label").cast("string"), F.lit(sep),
+                                          F.regexp_replace(_shortest_csv("values"), ",", sep)).alias("line"))
+
+
+def named_tsv_lines(wide: DataFrame) -> DataFrame:
+    """(seq_id, line): the id then the tab-separated values (a header line names the columns)."""
+    ship_package(wide.sparkSession)
+    return wide.select("seq_id", F.concat(F.col("seq_id").cast("string"), F.lit("\t"),
+                                          F.regexp_replace(_shortest_csv("values"), ",", "\t")).alias("line"))

@@ -8,6 +8,8 @@ sequence length and keep only rows of that length ('m5c_sites' at 41, 'peptides'
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ from mirweave.sources.properties import (
     property_values,
 )
 
+log = logging.getLogger(__name__)
+
 SITE_LENGTH = 41
 PEPTIDE_LENGTH = 51
 
@@ -170,6 +174,37 @@ def pc_pse_tnc(spark, base):
     return ac.pseudo_composition(_nt(spark, base), _tri(spark, base), 3, 3, lam=2, w=0.1)
 
 
+# Default dinucleotide properties of the parallel-correlation pseudo composition.
+PC_PSE_DNC_DEFAULT = [
+    "Base stacking", "Protein induced deformability", "B-DNA twist", "A-philicity", "Propeller twist",
+    "Duplex stability:(freeenergy)", "DNA denaturation", "Bending stiffness", "Protein DNA twist",
+    "Aida_BA_transition", "Breslauer_dG", "Breslauer_dH", "Electron_interaction",
+    "Hartman_trans_free_energy", "Helix-Coil_transition", "Lisser_BZ_transition", "Polar_interaction",
+    "SantaLucia_dG", "SantaLucia_dS", "Sarai_flexibility", "Stability", "Sugimoto_dG", "Sugimoto_dH",
+    "Sugimoto_dS", "Duplex tability(disruptenergy)", "Stabilising energy of Z-DNA", "Breslauer_dS",
+    "Ivanov_BA_transition", "SantaLucia_dH", "Stacking_energy", "Watson-Crick_interaction",
+    "Dinucleotide GC Content", "Twist", "Tilt", "Roll", "Shift", "Slide", "Rise",
+]
+
+
+def pc_pse_dnc(spark, base, names=None):
+    """Pseudo dinucleotide composition over the wide default property set.
+
+    Properties of the default list that the property table lacks are skipped and
+    logged; an explicit ``names`` list must be complete.
+    """
+    props = _props(spark, base)
+    if names is None:
+        have = {r["property"] for r in bounded_rows(
+            props.filter(F.col("source") == "di_dna").select("property").distinct())}
+        names = [n for n in PC_PSE_DNC_DEFAULT if n in have]
+        missing = [n for n in PC_PSE_DNC_DEFAULT if n not in have]
+        if missing:
+            log.warning("pc_pse_dnc: %d default properties absent from the table: %s", len(missing), missing)
+    vals = property_values(props, "di_dna", names)
+    return ac.pseudo_composition(_nt(spark, base), vals, 2, 2, lam=2, w=0.1)
+
+
 def sc_pse_dnc(spark, base):
     return ac.pseudo_composition(_nt(spark, base), _di(spark, base), 2, 2, lam=2, w=0.1, series=True)
 
@@ -314,6 +349,24 @@ def ctdd(spark, base):
     return comp.ctdd(_aa(spark, base), _partitions(spark, base))
 
 
+def ctd_custom(spark, base, scheme="1", size=5):
+    """CTD features for one caller-chosen partition (default scheme '1' with 5 groups)."""
+    groups = alphabet_groups(table(spark, base, "reduced_alphabets"), scheme, size)
+    return comp.ctd_custom(_aa(spark, base), {f"{scheme}.G{size}": groups})
+
+
+def combine_descriptors(spark, base, names=("aac", "dpc", "gaac")):
+    """Several protein descriptors side by side: features prefixed with the descriptor name."""
+    jobs = {"aac": comp.aac, "dpc": comp.dpc, "gaac": comp.gaac, "ctriad": comp.ctriad}
+    seqs = _aa(spark, base)
+    out = None
+    for n in names:
+        part = jobs[n](seqs).select("seq_id", F.concat(F.lit(f"{n}."), F.col("feature")).alias("feature"),
+                                    "value")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
 def reduced_alphabet_gap(spark, base, scheme="1", size=5, k=2, g=1):
     groups = alphabet_groups(table(spark, base, "reduced_alphabets"), scheme, size)
     return comp.reduced_alphabet_gap(_aa(spark, base), groups, scheme, size, k, g)

@@ -58,3 +58,7 @@ def class_fold_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def descriptor_leaderboard(spark: SparkSession, base: str) -> DataFrame:
     return m.descriptor_leaderboard(_scores(spark, base))
+
+
+def model_fold_summary(spark: SparkSession, base: str) -> DataFrame:
+    return m.model_fold_summary(m.classification_report(_scores(spark, base)))

@@ -215,3 +215,16 @@ def expression_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     target = run_stream(spark, base, run_dir(spark, "expression_upsert"),
                         glob="mirna_expression.parquet")
     return target.current()
+
+
+def graph_convolution(spark: SparkSession, base: str) -> DataFrame:
+    """Two-layer graph convolution (4 -> 32 -> 512, fixed seeded weights) over the
+    undirected signed graph, from the scaled node features (nodes without a vector
+    start from zeros)."""
+    flagged = _flagged(spark, base)
+    nodes = g.node_dictionary(flagged).select("node")
+    feats = g.scale_node_features(node_vectors(spark, base), flagged)
+    start = nodes.join(feats.select("node", "vec"), "node", "left").select(
+        "node", F.coalesce("vec", F.array(*[F.lit(0.0)] * 4)).alias("vec"))
+    und = g.symmetrise_edges(flagged.select("src", "dst", "weight"))
+    return g.graph_convolution(start, und)

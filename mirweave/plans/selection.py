@@ -107,3 +107,17 @@ def stratified_folds(spark: SparkSession, base: str) -> DataFrame:
     seqs = table(spark, base, "seq_corpus").filter(
         (F.col("corpus") == "m5c_sites") & F.col("label").isNotNull())
     return sel.stratified_folds(seqs)
+
+
+def labelled_csv_export(spark: SparkSession, base: str) -> DataFrame:
+    """Label-first comma-separated lines of the labelled peptides' amino acid composition."""
+    return sel.labelled_delimited_lines(_aac_wide(spark, base), ",")
+
+
+def named_tsv_export(spark: SparkSession, base: str) -> DataFrame:
+    """Id-first tab-separated lines of the labelled peptides' amino acid composition."""
+    return sel.named_tsv_lines(_aac_wide(spark, base))
+
+
+def write_named_tsv(spark: SparkSession, base: str, out: str) -> None:
+    sel.write_lines(named_tsv_export(spark, base), out, ["\t".join(["id", *RESIDUES])])
