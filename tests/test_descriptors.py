@@ -172,3 +172,23 @@ def test_pstnp_leave_one_out(spark):
                 shares.append(c / n if n else 0.0)
             want[(i, str(j + 1))] = shares[0] - shares[1]
     assert_values(got, want)
+
+
+def test_ctd_custom_with_four_groups(spark):
+    seqs = ["ACDEFGHIKLMNPQRSTVWY", "AAAACCCC", "MK"]
+    part = {r: 1 + i % 4 for i, r in enumerate(RESIDUES)}
+    got = collect(comp.ctd_custom(frame(spark, seqs), {"X": part}))
+    want = {}
+    for i, s in enumerate(seqs):
+        codes = [part[r] for r in s]
+        for g in range(1, 5):
+            want[(i, f"X.G{g}")] = codes.count(g) / len(s)
+            where = [j + 1 for j, c in enumerate(codes) if c == g]
+            for q in (0, 25, 50, 75, 100):
+                k = max(1, math.floor(q * len(where) / 100))
+                want[(i, f"X.{g}.residue{q}")] = 100 * where[k - 1] / len(s) if where else 0.0
+        for a in range(1, 5):
+            for b in range(a + 1, 5):
+                c = sum(1 for x, y in zip(codes, codes[1:]) if {x, y} == {a, b})
+                want[(i, f"X.Tr{a}{b}")] = c / (len(s) - 1)
+    assert_values(got, want)

@@ -209,3 +209,22 @@ def test_read_residue_profiles_layouts(spark):
            for r in read_residue_profiles(df).collect()}
     assert got == {("dis", 1): ("M", "D", [0.9]), ("dis", 2): ("K", "O", [0.1]),
                    ("ss2", 1): ("M", "C", [0.9, 0.05, 0.05]), ("ss2", 2): ("K", "H", [0.1, 0.8, 0.1])}
+
+
+def test_model_fold_summary_needs_two_folds(spark):
+    rows = [("s", "m", "d", f, c, p, p, p, 10) for f, p in ((1, 0.5), (2, 0.7))
+            for c in ("accuracy", "macro avg", "weighted avg")]
+    rows += [("s", "m2", "d", 1, c, 0.9, 0.9, 0.9, 10) for c in ("accuracy", "macro avg", "weighted avg")]
+    report = spark.createDataFrame(rows, "study string, model string, descriptor string, fold int, "
+                                         "class string, precision double, recall double, f1 double, "
+                                         "support bigint")
+    got = {(r["model"], r["metric"]): r for r in mt.model_fold_summary(report).collect()}
+    acc = got[("m", "accuracy")]
+    assert acc["n"] == 2 and acc["mean"] == pytest.approx(0.6)
+    assert acc["sd"] == pytest.approx(float(np.std([0.5, 0.7], ddof=1)))
+    assert acc["upper"] - acc["mean"] == pytest.approx(12.706204736 * acc["sd"] / math.sqrt(2), rel=1e-6)
+    assert set(m for (mod, m) in got if mod == "m") == {
+        "accuracy", "macro_precision", "macro_recall", "macro_f1",
+        "weighted_precision", "weighted_recall", "weighted_f1"}
+    single = got[("m2", "accuracy")]
+    assert single["n"] == 1 and single["mean"] is None and single["lower"] is None

@@ -150,3 +150,25 @@ def test_betainc_known_values():
     assert float(betainc(1.0, 1.0, 0.3)) == pytest.approx(0.3)
     assert float(betainc(2.0, 3.0, 0.4)) == pytest.approx(0.5248, abs=1e-4)
     assert math.isclose(float(betainc(0.5, 0.5, 0.5)), 0.5, rel_tol=1e-9)
+
+
+def test_graph_convolution_matches_numpy(spark):
+    feats = [("a", [1.0, 0.0]), ("b", [0.0, 2.0]), ("c", [1.0, 1.0])]
+    edges = [("a", "b", 0.5), ("b", "a", 0.5), ("c", "a", 2.0)]
+    fdf = spark.createDataFrame(feats, "node string, vec array<double>")
+    edf = spark.createDataFrame(edges, "src string, dst string, weight double")
+    got = {r["node"]: np.array(r["embedding"]) for r in g.graph_convolution(fdf, edf, (3, 2), seed=5).collect()}
+    rng = np.random.default_rng(5)
+    h = {n: np.array(v) for n, v in feats}
+    dims = 2
+    for li, width in enumerate((3, 2)):
+        bound = np.sqrt(6.0 / (dims + width))
+        ws = rng.uniform(-bound, bound, (width, dims))
+        wn = rng.uniform(-bound, bound, (width, dims))
+        agg = {n: sum((w * h[s] for s, d, w in edges if d == n), np.zeros(dims)) for n in h}
+        h = {n: ws @ h[n] + wn @ agg[n] for n in h}
+        if li == 0:
+            h = {n: np.maximum(v, 0.0) for n, v in h.items()}
+        dims = width
+    for n in h:
+        assert got[n] == pytest.approx(h[n])
