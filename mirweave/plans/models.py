@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirweave.functions.sequence import RESIDUES
+from mirweave.operators import alignment as al
 from mirweave.operators import clustering as cl
 from mirweave.operators import composition as comp
 from mirweave.operators import learners as ml
@@ -56,6 +57,18 @@ def knn_peptide(spark: SparkSession, base: str) -> DataFrame:
     return nb.knn_peptide(pep, blosum)
 
 
+def knn_protein(spark: SparkSession, base: str) -> DataFrame:
+    """Label shares among the nearest 1..30 percent of training proteins.
+
+    Nearness is the identity share of a global alignment (BLOSUM62, gap open -10,
+    extend -1) of each protein, gaps and unknown symbols removed, with every training
+    protein.
+    """
+    prot = proteins(table(spark, base, "seq_corpus"), ["proteins"], strip=True)
+    blosum = pair_values(table(spark, base, "pair_matrices"), "blosum62")
+    return al.knn_protein(prot, blosum)
+
+
 def _standardised_aac(spark, base):
     """(seq_id, vec): aac of peptides with each feature z-scored (sd 0 gives 0)."""
     enc = comp.aac(_peptides(spark, base))
