@@ -228,3 +228,35 @@ def graph_convolution(spark: SparkSession, base: str) -> DataFrame:
         "node", F.coalesce("vec", F.array(*[F.lit(0.0)] * 4)).alias("vec"))
     und = g.symmetrise_edges(flagged.select("src", "dst", "weight"))
     return g.graph_convolution(start, und)
+
+
+def train_graph_embedding(spark: SparkSession, base: str, dim: int = 512,
+                          epochs: int = 249) -> DataFrame:
+    """512-wide node embeddings learnt by link prediction with the two-layer graph
+    convolution (4 -> 32 -> dim) over the undirected signed graph.
+
+    Positives are the graph's edges in both directions, negatives as many drawn
+    non-edges; full-batch Adam (rate 1e-4, seed 42) with dropout 0.5 on the hidden
+    layer; the weights of the epoch with the lowest loss embed every node.
+    Returns (node, node_id, is_complement, embedding, best_loss).
+    """
+    from mirweave.operators import graph_training as gt
+
+    flagged = _flagged(spark, base)
+    nodes = checkpointed(g.node_dictionary(flagged))
+    n_nodes = nodes.count()
+    feats = g.scale_node_features(node_vectors(spark, base), flagged)
+    in_dim = 4
+    start = nodes.join(feats.select("node", "vec"), "node").select("node_id", "vec")
+    und = g.symmetrise_edges(flagged.select("src", "dst", "weight"))
+    keyed = g.rekey_edges(und, nodes)
+    neg = g.negative_edges(und.select("src", "dst"), nodes)
+    neg_keyed = g.rekey_edges(neg.withColumn("weight", F.lit(0.0)), nodes)
+    pairs = keyed.select("src_id", "dst_id", F.lit(1).alias("label")).unionByName(
+        neg_keyed.select("src_id", "dst_id", F.lit(0).alias("label")))
+    trainer = gt.LinkTrainer(start, keyed, pairs, n_nodes, in_dim)
+    emb, history = gt.train_link_embedding(trainer, in_dim, out_dim=dim, epochs=epochs)
+    log.info("graph embedding: %d epochs, best loss %.6f", len(history), min(history))
+    return nodes.join(emb, "node_id").select(
+        "node", "node_id", "is_complement", "embedding",
+        F.lit(float(min(history))).alias("best_loss"))
