@@ -91,10 +91,15 @@ def property_table(spark: SparkSession, base: str) -> DataFrame:
 # --- study samples and per-sample values ----------------------------------------------
 
 def study_values(spark: SparkSession, base: str) -> DataFrame:
-    """(sample_id, feature, value): mean current value over runs, study samples only."""
+    """(sample_id, feature, value): mean current value over runs, study samples only.
+
+    Every sample with a per-sample value has a current value, so the study samples are
+    the harmonised metadata rows, taken as a semi-join (a repeated metadata row does
+    not repeat values).
+    """
     cur = _current(spark, base)
-    kept = coh.cohort_assembly(table(spark, base, "sample_meta"), cur).select("sample_id")
-    return expr.sample_feature_values(cur).join(kept, "sample_id").select(
+    kept = coh.harmonised_samples(table(spark, base, "sample_meta")).select("sample_id")
+    return expr.sample_feature_values(cur).join(kept, "sample_id", "left_semi").select(
         "sample_id", "feature", "value")
 
 
