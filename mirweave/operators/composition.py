@@ -468,3 +468,49 @@ def ctd_custom(seqs: DataFrame, partitions: dict[str, dict[str, int]]) -> DataFr
 def _substring_index(col: Column, delim: str, count: Column) -> Column:
     """substring_index with a column count: the text before the count-th ``delim``."""
     return F.call_function("substring_index", col, F.lit(delim), count)
+
+
+# DuckDB statement of amino acid composition: each of the 20 residues' count over the
+# gap-free length of peptide and protein sequences; empty sequences give no rows.
+AAC_SQL = r"""
+WITH s AS (
+  SELECT seq_id,
+         replace(regexp_replace(upper(sequence), '[^ACDEFGHIKLMNPQRSTVWY]', '-', 'g'), '-', '') AS s
+  FROM seq_corpus WHERE corpus IN ('peptides', 'proteins')
+), r AS (SELECT unnest(str_split('ACDEFGHIKLMNPQRSTVWY', '')) AS feature)
+SELECT seq_id, feature, (length(s) - length(replace(s, feature, ''))) / length(s) AS value
+FROM s CROSS JOIN r
+WHERE length(s) > 0
+"""
+
+# DuckDB statement of base composition of nucleotide sequences (U read as T).
+NAC_SQL = r"""
+WITH s AS (
+  SELECT seq_id,
+         replace(regexp_replace(replace(upper(sequence), 'U', 'T'), '[^ACGT]', '-', 'g'), '-', '') AS s
+  FROM seq_corpus WHERE corpus IN ('m5c_sites', 'promoters')
+), b AS (SELECT unnest(['A', 'C', 'G', 'T']) AS feature)
+SELECT seq_id, feature, (length(s) - length(replace(s, feature, ''))) / length(s) AS value
+FROM s CROSS JOIN b
+WHERE length(s) > 0
+"""
+
+# DuckDB statement of dipeptide composition: overlapping counts of each of the 400
+# residue pairs over L - 1, all zero below two residues.
+DPC_SQL = r"""
+WITH s AS (
+  SELECT seq_id,
+         replace(regexp_replace(upper(sequence), '[^ACDEFGHIKLMNPQRSTVWY]', '-', 'g'), '-', '') AS s
+  FROM seq_corpus WHERE corpus IN ('peptides', 'proteins')
+), r AS (SELECT unnest(str_split('ACDEFGHIKLMNPQRSTVWY', '')) AS c),
+w AS (SELECT x.c || y.c AS feature FROM r x CROSS JOIN r y),
+p AS (
+  SELECT seq_id, substr(s, i, 2) AS feature, count(*) AS n
+  FROM (SELECT seq_id, s, unnest(range(1, length(s))) AS i FROM s WHERE length(s) >= 2)
+  GROUP BY ALL
+)
+SELECT s.seq_id, w.feature,
+       CASE WHEN length(s.s) < 2 THEN 0.0 ELSE coalesce(p.n, 0) / (length(s.s) - 1) END AS value
+FROM s CROSS JOIN w
+LEFT JOIN p ON p.seq_id = s.seq_id AND p.feature = w.feature
+"""

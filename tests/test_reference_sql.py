@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same, duck
-from mirweave.operators import corpus, metrics
+from mirweave.operators import composition, corpus, metrics
 from mirweave.plans import descriptors, evaluation, network
 from mirweave.sources import catalog, cohort, expression
 
@@ -27,6 +27,9 @@ CASES = {
                         ["study", "model", "descriptor"]),
     "one_vs_rest_accuracy": (evaluation.one_vs_rest_accuracy, metrics.ONE_VS_REST_ACCURACY_SQL,
                              ["study", "model", "descriptor", "fold", "class"]),
+    "aac": (descriptors.aac, composition.AAC_SQL, ["seq_id", "feature"]),
+    "nac": (descriptors.nac, composition.NAC_SQL, ["seq_id", "feature"]),
+    "dpc": (descriptors.dpc, composition.DPC_SQL, ["seq_id", "feature"]),
 }
 
 
