@@ -9,6 +9,7 @@ exploded row before the shuffle, so no join back to per-sequence totals is neede
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -514,3 +515,45 @@ SELECT s.seq_id, w.feature,
 FROM s CROSS JOIN w
 LEFT JOIN p ON p.seq_id = s.seq_id AND p.feature = w.feature
 """
+
+
+def nucleotide_words_sql(k: int) -> str:
+    """DuckDB statement of overlapping k-mer frequencies over ACGT of nucleotide
+    sequences: count over L - k + 1, all zero below k bases."""
+    words = ", ".join(f"'{''.join(w)}'" for w in itertools.product("ACGT", repeat=k))
+    return rf"""
+WITH s AS (
+  SELECT seq_id,
+         replace(regexp_replace(replace(upper(sequence), 'U', 'T'), '[^ACGT]', '-', 'g'), '-', '') AS s
+  FROM seq_corpus WHERE corpus IN ('m5c_sites', 'promoters')
+), w AS (SELECT unnest([{words}]) AS feature),
+p AS (
+  SELECT seq_id, substr(s, i, {k}) AS feature, count(*) AS n
+  FROM (SELECT seq_id, s, unnest(range(1, length(s) - {k} + 2)) AS i FROM s WHERE length(s) >= {k})
+  GROUP BY ALL
+)
+SELECT s.seq_id, w.feature,
+       CASE WHEN length(s.s) < {k} THEN 0.0 ELSE coalesce(p.n, 0) / (length(s.s) - {k} + 1) END AS value
+FROM s CROSS JOIN w
+LEFT JOIN p ON p.seq_id = s.seq_id AND p.feature = w.feature
+"""
+
+
+# DuckDB statements of dinucleotide and trinucleotide frequencies.
+DNC_SQL = nucleotide_words_sql(2)
+TNC_SQL = nucleotide_words_sql(3)
+# Normalised k-mer frequencies at the default k = 2.
+KMER_SQL = nucleotide_words_sql(2)
+
+# DuckDB statement of the five residue-group shares of peptide and protein sequences.
+GAAC_SQL = r"""
+WITH s AS (
+  SELECT seq_id,
+         replace(regexp_replace(upper(sequence), '[^ACDEFGHIKLMNPQRSTVWY]', '-', 'g'), '-', '') AS s
+  FROM seq_corpus WHERE corpus IN ('peptides', 'proteins')
+), g AS (SELECT unnest(['GAVLMI', 'FYW', 'KRH', 'DE', 'STCPNQ']) AS feature)
+SELECT seq_id, feature,
+       (length(s) - length(regexp_replace(s, '[' || feature || ']', '', 'g'))) / length(s) AS value
+FROM s CROSS JOIN g
+WHERE length(s) > 0
+"""

@@ -30,6 +30,10 @@ CASES = {
     "aac": (descriptors.aac, composition.AAC_SQL, ["seq_id", "feature"]),
     "nac": (descriptors.nac, composition.NAC_SQL, ["seq_id", "feature"]),
     "dpc": (descriptors.dpc, composition.DPC_SQL, ["seq_id", "feature"]),
+    "dnc": (descriptors.dnc, composition.DNC_SQL, ["seq_id", "feature"]),
+    "tnc": (descriptors.tnc, composition.TNC_SQL, ["seq_id", "feature"]),
+    "kmer": (descriptors.kmer, composition.KMER_SQL, ["seq_id", "feature"]),
+    "gaac": (descriptors.gaac, composition.GAAC_SQL, ["seq_id", "feature"]),
 }
 
 
