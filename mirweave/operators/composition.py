@@ -557,3 +557,23 @@ SELECT seq_id, feature,
 FROM s CROSS JOIN g
 WHERE length(s) > 0
 """
+
+# DuckDB statement of the three-group composition for every size-3 partition of
+# reduced_alphabets: feature scheme + '.G' + group, residues of the group over L.
+CTDC_SQL = r"""
+WITH s AS (
+  SELECT seq_id,
+         replace(regexp_replace(upper(sequence), '[^ACDEFGHIKLMNPQRSTVWY]', '-', 'g'), '-', '') AS s
+  FROM seq_corpus WHERE corpus IN ('peptides', 'proteins')
+), a AS (SELECT DISTINCT scheme, grp, residue FROM reduced_alphabets WHERE size = 3),
+g AS (SELECT scheme, unnest(range(1, 4)) AS grp FROM (SELECT DISTINCT scheme FROM a)),
+n AS (
+  SELECT s.seq_id, a.scheme, a.grp, sum(length(s.s) - length(replace(s.s, a.residue, ''))) AS n
+  FROM s CROSS JOIN a WHERE length(s.s) > 0 GROUP BY ALL
+)
+SELECT s.seq_id, g.scheme || '.G' || CAST(g.grp AS VARCHAR) AS feature,
+       coalesce(n.n, 0) / length(s.s) AS value
+FROM s CROSS JOIN g
+LEFT JOIN n ON n.seq_id = s.seq_id AND n.scheme = g.scheme AND n.grp = g.grp
+WHERE length(s.s) > 0
+"""

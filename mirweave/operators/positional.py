@@ -125,3 +125,29 @@ def blosum62_encoding(seqs: DataFrame, pairs: dict[str, float]) -> DataFrame:
     """Feature i.Y = matrix value (residue at i, Y) for Y in ARND order; 0 for a gap."""
     table = {a: [pairs.get(a + b, 0.0) for b in RESIDUES_ARND] for a in RESIDUES}
     return lookup_per_position(seqs, table, list(RESIDUES_ARND))
+
+
+# DuckDB statement of the per-position electron-ion interaction values of 41-nt
+# m5C sites (gaps kept, scoring 0).
+EIIP_SQL = r"""
+WITH s AS (
+  SELECT seq_id, regexp_replace(replace(upper(sequence), 'U', 'T'), '[^ACGT]', '-', 'g') AS s
+  FROM seq_corpus WHERE corpus = 'm5c_sites'
+), f AS (SELECT seq_id, s, unnest(range(1, 42)) AS i FROM s WHERE length(s) = 41)
+SELECT seq_id, CAST(i AS VARCHAR) AS feature,
+       CAST(CASE substr(s, i, 1) WHEN 'A' THEN 0.1260 WHEN 'C' THEN 0.1340 WHEN 'G' THEN 0.0806
+                                 WHEN 'T' THEN 0.1335 ELSE 0 END AS DOUBLE) AS value
+FROM f
+"""
+
+# DuckDB statement of the accumulated nucleotide frequency along 41-nt m5C sites: the
+# share of positions 1..i holding the symbol found at i ('-' included).
+ANF_SQL = r"""
+WITH s AS (
+  SELECT seq_id, regexp_replace(replace(upper(sequence), 'U', 'T'), '[^ACGT]', '-', 'g') AS s
+  FROM seq_corpus WHERE corpus = 'm5c_sites'
+), f AS (SELECT seq_id, s, unnest(range(1, 42)) AS i FROM s WHERE length(s) = 41)
+SELECT seq_id, CAST(i AS VARCHAR) AS feature,
+       (i - length(replace(substr(s, 1, i), substr(s, i, 1), ''))) / i AS value
+FROM f
+"""

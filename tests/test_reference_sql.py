@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import assert_same, duck
-from mirweave.operators import composition, corpus, metrics
+from mirweave.operators import composition, corpus, metrics, positional
 from mirweave.plans import descriptors, evaluation, network
 from mirweave.sources import catalog, cohort, expression
 
@@ -34,6 +34,9 @@ CASES = {
     "tnc": (descriptors.tnc, composition.TNC_SQL, ["seq_id", "feature"]),
     "kmer": (descriptors.kmer, composition.KMER_SQL, ["seq_id", "feature"]),
     "gaac": (descriptors.gaac, composition.GAAC_SQL, ["seq_id", "feature"]),
+    "eiip": (descriptors.eiip, positional.EIIP_SQL, ["seq_id", "feature"]),
+    "anf": (descriptors.anf, positional.ANF_SQL, ["seq_id", "feature"]),
+    "ctdc": (descriptors.ctdc, composition.CTDC_SQL, ["seq_id", "feature"]),
 }
 
 
