@@ -151,3 +151,63 @@ SELECT seq_id, CAST(i AS VARCHAR) AS feature,
        (i - length(replace(substr(s, 1, i), substr(s, i, 1), ''))) / i AS value
 FROM f
 """
+
+# DuckDB statement of the per-position base one-hot code of 41-nt m5C sites.
+NUCLEOTIDE_ONE_HOT_SQL = r"""
+WITH s AS (
+  SELECT seq_id, regexp_replace(replace(upper(sequence), 'U', 'T'), '[^ACGT]', '-', 'g') AS s
+  FROM seq_corpus WHERE corpus = 'm5c_sites'
+), f AS (SELECT seq_id, s, unnest(range(1, 42)) AS i FROM s WHERE length(s) = 41),
+b AS (SELECT unnest(['A', 'C', 'G', 'T']) AS x)
+SELECT seq_id, CAST(i AS VARCHAR) || '.' || x AS feature,
+       CASE WHEN substr(s, i, 1) = x THEN 1.0 ELSE 0.0 END AS value
+FROM f CROSS JOIN b
+"""
+
+# DuckDB statement of the nucleotide chemical property code (ring, hydrogen bond,
+# functional group) per position of 41-nt m5C sites.
+NCP_SQL = r"""
+WITH s AS (
+  SELECT seq_id, regexp_replace(replace(upper(sequence), 'U', 'T'), '[^ACGT]', '-', 'g') AS s
+  FROM seq_corpus WHERE corpus = 'm5c_sites'
+), f AS (SELECT seq_id, s, unnest(range(1, 42)) AS i FROM s WHERE length(s) = 41),
+e AS (SELECT unnest([1, 2, 3]) AS j)
+SELECT seq_id, CAST(i AS VARCHAR) || '.' || CAST(j AS VARCHAR) AS feature,
+       CAST((CASE substr(s, i, 1) WHEN 'A' THEN [1, 1, 1] WHEN 'C' THEN [0, 1, 0]
+                                  WHEN 'G' THEN [1, 0, 0] WHEN 'T' THEN [0, 0, 1]
+                                  ELSE [0, 0, 0] END)[j] AS DOUBLE) AS value
+FROM f CROSS JOIN e
+"""
+
+# Cleaned 51-residue peptides with one row per position, shared by the statements below.
+_PEPTIDE_POSITIONS_SQL = r"""
+WITH s AS (
+  SELECT seq_id, regexp_replace(upper(sequence), '[^ACDEFGHIKLMNPQRSTVWY]', '-', 'g') AS s
+  FROM seq_corpus WHERE corpus = 'peptides'
+), f AS (SELECT seq_id, s, unnest(range(1, 52)) AS i FROM s WHERE length(s) = 51),
+r AS (SELECT unnest(str_split('ARNDCQEGHILKMFPSTWYV', '')) AS y)
+"""
+
+# DuckDB statement of the per-position residue one-hot code of 51-residue peptides.
+RESIDUE_ONE_HOT_SQL = _PEPTIDE_POSITIONS_SQL + r"""
+SELECT seq_id, CAST(i AS VARCHAR) || '.' || y AS feature,
+       CASE WHEN substr(s, i, 1) = y THEN 1.0 ELSE 0.0 END AS value
+FROM f CROSS JOIN r
+"""
+
+# DuckDB statement of the per-position BLOSUM62 row of 51-residue peptides (0 for gaps).
+BLOSUM62_ENCODING_SQL = _PEPTIDE_POSITIONS_SQL + r"""
+, m AS (SELECT DISTINCT a, b, value FROM pair_matrices WHERE matrix = 'blosum62')
+SELECT f.seq_id, CAST(f.i AS VARCHAR) || '.' || r.y AS feature, coalesce(m.value, 0.0) AS value
+FROM f CROSS JOIN r
+LEFT JOIN m ON m.a = substr(f.s, f.i, 1) AND m.b = r.y
+"""
+
+# DuckDB statement of the per-position Z-scales of 51-residue peptides (0 for gaps).
+ZSCALE_SQL = _PEPTIDE_POSITIONS_SQL + r"""
+, z AS (SELECT DISTINCT property, token, value FROM phys_properties WHERE source = 'zscale'),
+p AS (SELECT DISTINCT property FROM z)
+SELECT f.seq_id, CAST(f.i AS VARCHAR) || '.' || p.property AS feature, coalesce(z.value, 0.0) AS value
+FROM f CROSS JOIN p
+LEFT JOIN z ON z.property = p.property AND z.token = substr(f.s, f.i, 1)
+"""

@@ -37,6 +37,14 @@ CASES = {
     "eiip": (descriptors.eiip, positional.EIIP_SQL, ["seq_id", "feature"]),
     "anf": (descriptors.anf, positional.ANF_SQL, ["seq_id", "feature"]),
     "ctdc": (descriptors.ctdc, composition.CTDC_SQL, ["seq_id", "feature"]),
+    "nucleotide_one_hot": (descriptors.nucleotide_one_hot, positional.NUCLEOTIDE_ONE_HOT_SQL,
+                           ["seq_id", "feature"]),
+    "ncp": (descriptors.ncp, positional.NCP_SQL, ["seq_id", "feature"]),
+    "residue_one_hot": (descriptors.residue_one_hot, positional.RESIDUE_ONE_HOT_SQL,
+                        ["seq_id", "feature"]),
+    "blosum62_encoding": (descriptors.blosum62_encoding, positional.BLOSUM62_ENCODING_SQL,
+                          ["seq_id", "feature"]),
+    "zscale": (descriptors.zscale, positional.ZSCALE_SQL, ["seq_id", "feature"]),
 }
 
 
