@@ -496,13 +496,15 @@ FROM s CROSS JOIN b
 WHERE length(s) > 0
 """
 
-# DuckDB statement of dipeptide composition: overlapping counts of each of the 400
-# residue pairs over L - 1, all zero below two residues.
-DPC_SQL = r"""
+def dipeptide_sql(where: str) -> str:
+    """DuckDB statement of dipeptide composition of the seq_corpus rows meeting
+    ``where``: overlapping counts of each of the 400 residue pairs over L - 1, all zero
+    below two residues."""
+    return rf"""
 WITH s AS (
   SELECT seq_id,
          replace(regexp_replace(upper(sequence), '[^ACDEFGHIKLMNPQRSTVWY]', '-', 'g'), '-', '') AS s
-  FROM seq_corpus WHERE corpus IN ('peptides', 'proteins')
+  FROM seq_corpus WHERE {where}
 ), r AS (SELECT unnest(str_split('ACDEFGHIKLMNPQRSTVWY', '')) AS c),
 w AS (SELECT x.c || y.c AS feature FROM r x CROSS JOIN r y),
 p AS (
@@ -517,6 +519,10 @@ LEFT JOIN p ON p.seq_id = s.seq_id AND p.feature = w.feature
 """
 
 
+# DuckDB statement of dipeptide composition of peptide and protein sequences.
+DPC_SQL = dipeptide_sql("corpus IN ('peptides', 'proteins')")
+
+
 def nucleotide_words_sql(k: int) -> str:
     """DuckDB statement of overlapping k-mer frequencies over ACGT of nucleotide
     sequences: count over L - k + 1, all zero below k bases."""

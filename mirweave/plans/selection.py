@@ -40,6 +40,29 @@ def aac_labelled(spark: SparkSession, base: str) -> DataFrame:
     return sel.labelled(comp.aac(seqs), seqs)
 
 
+# Dense dipeptide composition of labelled training peptides, as a DuckDB statement.
+_TRAINING_DPC_SQL = comp.dipeptide_sql(
+    "corpus = 'peptides' AND role = 'training' AND label IS NOT NULL")
+
+# DuckDB statement of the per-feature z-score of the training dipeptide composition
+# (population sd; null where the sd is 0).
+ZSCORE_SQL = f"""
+WITH d AS ({_TRAINING_DPC_SQL}),
+st AS (SELECT feature, avg(value) AS mu, stddev_pop(value) AS sd FROM d GROUP BY feature)
+SELECT d.seq_id, d.feature, CASE WHEN st.sd = 0 THEN NULL ELSE (d.value - st.mu) / st.sd END AS value
+FROM d JOIN st USING (feature)
+"""
+
+# DuckDB statement of the per-feature (x - min) / max scaling of the training
+# dipeptide composition (null where the max is 0).
+MINMAX_SQL = f"""
+WITH d AS ({_TRAINING_DPC_SQL}),
+st AS (SELECT feature, min(value) AS lo, max(value) AS hi FROM d GROUP BY feature)
+SELECT d.seq_id, d.feature, CASE WHEN st.hi = 0 THEN NULL ELSE (d.value - st.lo) / st.hi END AS value
+FROM d JOIN st USING (feature)
+"""
+
+
 def zscore(spark: SparkSession, base: str) -> DataFrame:
     return sel.zscore(dpc_training(spark, base))
 

@@ -6,7 +6,7 @@ import pytest
 
 from helpers import assert_same, duck
 from mirweave.operators import composition, corpus, metrics, positional
-from mirweave.plans import descriptors, evaluation, network
+from mirweave.plans import descriptors, evaluation, network, selection
 from mirweave.sources import catalog, cohort, expression
 
 CASES = {
@@ -45,6 +45,8 @@ CASES = {
     "blosum62_encoding": (descriptors.blosum62_encoding, positional.BLOSUM62_ENCODING_SQL,
                           ["seq_id", "feature"]),
     "zscale": (descriptors.zscale, positional.ZSCALE_SQL, ["seq_id", "feature"]),
+    "zscore": (selection.zscore, selection.ZSCORE_SQL, ["seq_id", "feature"]),
+    "minmax": (selection.minmax, selection.MINMAX_SQL, ["seq_id", "feature"]),
 }
 
 
