@@ -47,6 +47,8 @@ CASES = {
     "zscale": (descriptors.zscale, positional.ZSCALE_SQL, ["seq_id", "feature"]),
     "zscore": (selection.zscore, selection.ZSCORE_SQL, ["seq_id", "feature"]),
     "minmax": (selection.minmax, selection.MINMAX_SQL, ["seq_id", "feature"]),
+    "cksnap": (descriptors.cksnap, composition.CKSNAP_SQL, ["seq_id", "feature"]),
+    "gdpc": (descriptors.gdpc, composition.GDPC_SQL, ["seq_id", "feature"]),
 }
 
 
