@@ -625,3 +625,57 @@ SELECT s.seq_id, w.feature,
 FROM s CROSS JOIN w
 LEFT JOIN pg ON pg.seq_id = s.seq_id AND pg.feature = w.feature
 """
+
+# DuckDB statement of tripeptide composition: occurring tripeptides only, overlapping
+# count over L - 2.
+TPC_SQL = r"""
+WITH s AS (
+  SELECT seq_id,
+         replace(regexp_replace(upper(sequence), '[^ACDEFGHIKLMNPQRSTVWY]', '-', 'g'), '-', '') AS s
+  FROM seq_corpus WHERE corpus IN ('peptides', 'proteins')
+), p AS (SELECT seq_id, s, substr(s, i, 3) AS feature
+         FROM (SELECT seq_id, s, unnest(range(1, length(s) - 1)) AS i FROM s WHERE length(s) >= 3))
+SELECT seq_id, feature, count(*) / (length(s) - 2) AS value
+FROM p GROUP BY seq_id, feature, s
+"""
+
+# DuckDB statement of group transitions for every size-3 partition: adjacent residues
+# in groups a and b (either order) over L - 1; fewer than two residues give no rows.
+CTDT_SQL = r"""
+WITH s AS (
+  SELECT seq_id,
+         replace(regexp_replace(upper(sequence), '[^ACDEFGHIKLMNPQRSTVWY]', '-', 'g'), '-', '') AS s
+  FROM seq_corpus WHERE corpus IN ('peptides', 'proteins')
+), a AS (SELECT DISTINCT scheme, grp, residue FROM reduced_alphabets WHERE size = 3),
+sch AS (SELECT DISTINCT scheme FROM a),
+tp AS (SELECT * FROM (VALUES (1, 2), (1, 3), (2, 3)) t(ga, gb)),
+adj AS (SELECT seq_id, substr(s, i, 1) AS x, substr(s, i + 1, 1) AS y
+        FROM (SELECT seq_id, s, unnest(range(1, length(s))) AS i FROM s WHERE length(s) >= 2)),
+lab AS (SELECT adj.seq_id, ax.scheme, ax.grp AS gx, ay.grp AS gy
+        FROM adj JOIN a ax ON ax.residue = adj.x
+        JOIN a ay ON ay.residue = adj.y AND ay.scheme = ax.scheme),
+cnt AS (SELECT seq_id, scheme, least(gx, gy) AS ga, greatest(gx, gy) AS gb, count(*) AS n
+        FROM lab WHERE gx <> gy GROUP BY ALL)
+SELECT s.seq_id, sch.scheme || '.Tr' || CAST(tp.ga AS VARCHAR) || CAST(tp.gb AS VARCHAR) AS feature,
+       coalesce(cnt.n, 0) / (length(s.s) - 1) AS value
+FROM s CROSS JOIN sch CROSS JOIN tp
+LEFT JOIN cnt ON cnt.seq_id = s.seq_id AND cnt.scheme = sch.scheme
+             AND cnt.ga = tp.ga AND cnt.gb = tp.gb
+WHERE length(s.s) >= 2
+"""
+
+# DuckDB statement of dipeptide deviation from expected mean: the dipeptide share's
+# deviation from the codon-based expectation Tm, in units of sqrt(Tm (1 - Tm) / (L - 1)).
+# Codon counts per residue: A4 C2 D2 E2 F2 G4 H2 I3 K2 L6 M1 N2 P4 Q2 R6 S6 T4 V4 W1 Y2.
+_DIPEPTIDE_WITH_LENGTH_SQL = DPC_SQL.replace(
+    "SELECT s.seq_id, w.feature,", "SELECT s.seq_id, w.feature, length(s.s) AS L,", 1)
+DDE_SQL = r"""
+WITH d AS (""" + _DIPEPTIDE_WITH_LENGTH_SQL + r"""),
+c AS (SELECT * FROM (VALUES ('A', 4), ('C', 2), ('D', 2), ('E', 2), ('F', 2), ('G', 4), ('H', 2),
+                            ('I', 3), ('K', 2), ('L', 6), ('M', 1), ('N', 2), ('P', 4), ('Q', 2),
+                            ('R', 6), ('S', 6), ('T', 4), ('V', 4), ('W', 1), ('Y', 2)) t(r, n)),
+t AS (SELECT d.seq_id, d.feature, d.value, d.L, (ca.n / 61.0) * (cb.n / 61.0) AS tm
+      FROM d JOIN c ca ON ca.r = substr(d.feature, 1, 1) JOIN c cb ON cb.r = substr(d.feature, 2, 1)
+      WHERE d.L >= 2)
+SELECT seq_id, feature, (value - tm) / sqrt(tm * (1 - tm) / (L - 1)) AS value FROM t
+"""

@@ -49,6 +49,9 @@ CASES = {
     "minmax": (selection.minmax, selection.MINMAX_SQL, ["seq_id", "feature"]),
     "cksnap": (descriptors.cksnap, composition.CKSNAP_SQL, ["seq_id", "feature"]),
     "gdpc": (descriptors.gdpc, composition.GDPC_SQL, ["seq_id", "feature"]),
+    "tpc": (descriptors.tpc, composition.TPC_SQL, ["seq_id", "feature"]),
+    "ctdt": (descriptors.ctdt, composition.CTDT_SQL, ["seq_id", "feature"]),
+    "dde": (descriptors.dde, composition.DDE_SQL, ["seq_id", "feature"]),
 }
 
 
