@@ -679,3 +679,46 @@ t AS (SELECT d.seq_id, d.feature, d.value, d.L, (ca.n / 61.0) * (cb.n / 61.0) AS
       WHERE d.L >= 2)
 SELECT seq_id, feature, (value - tm) / sqrt(tm * (1 - tm) / (L - 1)) AS value FROM t
 """
+
+# DuckDB statement of the composition of k-spaced residue pairs (gaps 0..5) with gaps
+# kept: pairs XY at distance g + 1 over the gap-free pairs at that distance;
+# sequences shorter than 7 give no rows.
+CKSAAP_SQL = r"""
+WITH s AS (
+  SELECT seq_id, regexp_replace(upper(sequence), '[^ACDEFGHIKLMNPQRSTVWY]', '-', 'g') AS s
+  FROM seq_corpus WHERE corpus IN ('peptides', 'proteins')
+), gg AS (SELECT unnest(range(0, 6)) AS g),
+ix AS (SELECT seq_id, g, s, unnest(range(1, length(s) - g)) AS i
+       FROM s CROSS JOIN gg WHERE length(s) >= 7),
+pos AS (SELECT seq_id, g, substr(s, i, 1) AS x, substr(s, i + g + 1, 1) AS y FROM ix),
+valid AS (SELECT seq_id, g, count(*) FILTER (WHERE x <> '-' AND y <> '-') AS tot
+          FROM pos GROUP BY ALL),
+cnt AS (SELECT seq_id, g, x || y AS pair, count(*) AS n FROM pos
+        WHERE x <> '-' AND y <> '-' GROUP BY ALL),
+b AS (SELECT unnest(str_split('ACDEFGHIKLMNPQRSTVWY', '')) AS c),
+pairs AS (SELECT x.c || y.c AS pair FROM b x CROSS JOIN b y)
+SELECT v.seq_id, p.pair || '.gap' || CAST(v.g AS VARCHAR) AS feature,
+       CASE WHEN v.tot = 0 THEN 0.0 ELSE coalesce(c.n, 0) / v.tot END AS value
+FROM valid v CROSS JOIN pairs p
+LEFT JOIN cnt c ON c.seq_id = v.seq_id AND c.g = v.g AND c.pair = p.pair
+"""
+
+# DuckDB statement of the composition of overlapping residue-group triples (the five
+# groups of GAAC) over L - 2, all zero below three residues.
+GTPC_SQL = r"""
+WITH s AS (
+  SELECT seq_id,
+         replace(regexp_replace(upper(sequence), '[^ACDEFGHIKLMNPQRSTVWY]', '-', 'g'), '-', '') AS s
+  FROM seq_corpus WHERE corpus IN ('peptides', 'proteins')
+), m AS (SELECT unnest(['GAVLMI', 'FYW', 'KRH', 'DE', 'STCPNQ']) AS grp),
+p AS (SELECT seq_id, substr(s, i, 1) AS a, substr(s, i + 1, 1) AS b, substr(s, i + 2, 1) AS c
+      FROM (SELECT seq_id, s, unnest(range(1, length(s) - 1)) AS i FROM s WHERE length(s) >= 3)),
+pg AS (SELECT p.seq_id, ga.grp || '.' || gb.grp || '.' || gc.grp AS feature, count(*) AS n
+       FROM p JOIN m ga ON contains(ga.grp, p.a) JOIN m gb ON contains(gb.grp, p.b)
+       JOIN m gc ON contains(gc.grp, p.c) GROUP BY ALL),
+w AS (SELECT x.grp || '.' || y.grp || '.' || z.grp AS feature FROM m x CROSS JOIN m y CROSS JOIN m z)
+SELECT s.seq_id, w.feature,
+       CASE WHEN length(s.s) < 3 THEN 0.0 ELSE coalesce(pg.n, 0) / (length(s.s) - 2) END AS value
+FROM s CROSS JOIN w
+LEFT JOIN pg ON pg.seq_id = s.seq_id AND pg.feature = w.feature
+"""

@@ -52,6 +52,8 @@ CASES = {
     "tpc": (descriptors.tpc, composition.TPC_SQL, ["seq_id", "feature"]),
     "ctdt": (descriptors.ctdt, composition.CTDT_SQL, ["seq_id", "feature"]),
     "dde": (descriptors.dde, composition.DDE_SQL, ["seq_id", "feature"]),
+    "cksaap": (descriptors.cksaap, composition.CKSAAP_SQL, ["seq_id", "feature"]),
+    "gtpc": (descriptors.gtpc, composition.GTPC_SQL, ["seq_id", "feature"]),
 }
 
 
