@@ -211,3 +211,24 @@ SELECT f.seq_id, CAST(f.i AS VARCHAR) || '.' || p.property AS feature, coalesce(
 FROM f CROSS JOIN p
 LEFT JOIN z ON z.property = p.property AND z.token = substr(f.s, f.i, 1)
 """
+
+# DuckDB statement of enhanced amino acid composition: residue counts in each 5-residue
+# window (starts 1..47) of 51-residue peptides, over 5.
+EAAC_SQL = _PEPTIDE_POSITIONS_SQL + r"""
+, w AS (SELECT unnest(range(1, 48)) AS w)
+SELECT s.seq_id, 'w' || CAST(w.w AS VARCHAR) || '.' || r.y AS feature,
+       (5 - length(replace(substr(s.s, w.w, 5), r.y, ''))) / 5 AS value
+FROM s CROSS JOIN w CROSS JOIN r
+WHERE length(s.s) = 51
+"""
+
+# DuckDB statement of enhanced grouped composition: counts of the five GAAC residue
+# groups in each 5-residue window (starts 1..47) of 51-residue peptides, over 5.
+EGAAC_SQL = _PEPTIDE_POSITIONS_SQL + r"""
+, w AS (SELECT unnest(range(1, 48)) AS w),
+m AS (SELECT unnest(['GAVLMI', 'FYW', 'KRH', 'DE', 'STCPNQ']) AS grp)
+SELECT s.seq_id, 'w' || CAST(w.w AS VARCHAR) || '.' || m.grp AS feature,
+       (5 - length(regexp_replace(substr(s.s, w.w, 5), '[' || m.grp || ']', '', 'g'))) / 5 AS value
+FROM s CROSS JOIN w CROSS JOIN m
+WHERE length(s.s) = 51
+"""

@@ -54,6 +54,8 @@ CASES = {
     "dde": (descriptors.dde, composition.DDE_SQL, ["seq_id", "feature"]),
     "cksaap": (descriptors.cksaap, composition.CKSAAP_SQL, ["seq_id", "feature"]),
     "gtpc": (descriptors.gtpc, composition.GTPC_SQL, ["seq_id", "feature"]),
+    "eaac": (descriptors.eaac, positional.EAAC_SQL, ["seq_id", "feature"]),
+    "egaac": (descriptors.egaac, positional.EGAAC_SQL, ["seq_id", "feature"]),
 }
 
 
