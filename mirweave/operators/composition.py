@@ -722,3 +722,34 @@ SELECT s.seq_id, w.feature,
 FROM s CROSS JOIN w
 LEFT JOIN pg ON pg.seq_id = s.seq_id AND pg.feature = w.feature
 """
+
+# DuckDB statement of the group distribution for every size-3 partition: for the
+# 0/25/50/75/100 % points, 100 x the 1-based position of the k-th residue of the group
+# over L, k = max(1, floor(q c / 100)) of c occurrences; 0 for an absent group.
+CTDD_SQL = r"""
+WITH s AS (
+  SELECT seq_id,
+         replace(regexp_replace(upper(sequence), '[^ACDEFGHIKLMNPQRSTVWY]', '-', 'g'), '-', '') AS s
+  FROM seq_corpus WHERE corpus IN ('peptides', 'proteins')
+), a AS (SELECT DISTINCT scheme, grp, residue FROM reduced_alphabets WHERE size = 3),
+pos AS (SELECT seq_id, s, unnest(range(1, length(s) + 1)) AS i FROM s WHERE length(s) > 0),
+lab AS (SELECT pos.seq_id, a.scheme, a.grp, pos.i,
+               row_number() OVER (PARTITION BY pos.seq_id, a.scheme, a.grp ORDER BY pos.i) AS k
+        FROM pos JOIN a ON a.residue = substr(pos.s, pos.i, 1)),
+cnt AS (SELECT seq_id, scheme, grp, count(*) AS c FROM lab GROUP BY ALL),
+grid AS (SELECT s.seq_id, length(s.s) AS L, sch.scheme, g.grp, q.q
+         FROM s CROSS JOIN (SELECT DISTINCT scheme FROM a) sch
+         CROSS JOIN (SELECT unnest(range(1, 4)) AS grp) g
+         CROSS JOIN (SELECT unnest([0, 25, 50, 75, 100]) AS q) q
+         WHERE length(s.s) > 0),
+want AS (SELECT grid.*, coalesce(cnt.c, 0) AS c,
+                greatest(1, (grid.q * coalesce(cnt.c, 0)) // 100) AS k
+         FROM grid LEFT JOIN cnt ON cnt.seq_id = grid.seq_id AND cnt.scheme = grid.scheme
+                                AND cnt.grp = grid.grp)
+SELECT want.seq_id,
+       want.scheme || '.' || CAST(want.grp AS VARCHAR) || '.residue' || CAST(want.q AS VARCHAR) AS feature,
+       CASE WHEN want.c = 0 THEN 0.0 ELSE 100.0 * lab.i / want.L END AS value
+FROM want
+LEFT JOIN lab ON lab.seq_id = want.seq_id AND lab.scheme = want.scheme AND lab.grp = want.grp
+             AND lab.k = want.k
+"""

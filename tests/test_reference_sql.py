@@ -56,6 +56,7 @@ CASES = {
     "gtpc": (descriptors.gtpc, composition.GTPC_SQL, ["seq_id", "feature"]),
     "eaac": (descriptors.eaac, positional.EAAC_SQL, ["seq_id", "feature"]),
     "egaac": (descriptors.egaac, positional.EGAAC_SQL, ["seq_id", "feature"]),
+    "ctdd": (descriptors.ctdd, composition.CTDD_SQL, ["seq_id", "feature"]),
 }
 
 
