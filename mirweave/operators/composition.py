@@ -753,3 +753,25 @@ FROM want
 LEFT JOIN lab ON lab.seq_id = want.seq_id AND lab.scheme = want.scheme AND lab.grp = want.grp
              AND lab.k = want.k
 """
+
+# DuckDB statement of k-spaced residue-group pairs (the five GAAC groups, gaps 0..5) on
+# gap-free sequences: pairs at distance g + 1 over L - g - 1, all zero where that is 0.
+CKSAAGP_SQL = r"""
+WITH s AS (
+  SELECT seq_id,
+         replace(regexp_replace(upper(sequence), '[^ACDEFGHIKLMNPQRSTVWY]', '-', 'g'), '-', '') AS s
+  FROM seq_corpus WHERE corpus IN ('peptides', 'proteins')
+), m AS (SELECT unnest(['GAVLMI', 'FYW', 'KRH', 'DE', 'STCPNQ']) AS grp),
+gg AS (SELECT unnest(range(0, 6)) AS g),
+ix AS (SELECT seq_id, g, s, unnest(range(1, length(s) - g)) AS i
+       FROM s CROSS JOIN gg WHERE length(s) - g - 1 > 0),
+pg AS (SELECT ix.seq_id, ix.g, ga.grp || '.' || gb.grp AS pair, count(*) AS n
+       FROM ix JOIN m ga ON contains(ga.grp, substr(ix.s, ix.i, 1))
+       JOIN m gb ON contains(gb.grp, substr(ix.s, ix.i + ix.g + 1, 1)) GROUP BY ALL),
+w AS (SELECT x.grp || '.' || y.grp AS pair FROM m x CROSS JOIN m y)
+SELECT s.seq_id, w.pair || '.gap' || CAST(gg.g AS VARCHAR) AS feature,
+       CASE WHEN length(s.s) - gg.g - 1 <= 0 THEN 0.0
+            ELSE coalesce(pg.n, 0) / (length(s.s) - gg.g - 1) END AS value
+FROM s CROSS JOIN gg CROSS JOIN w
+LEFT JOIN pg ON pg.seq_id = s.seq_id AND pg.g = gg.g AND pg.pair = w.pair
+"""

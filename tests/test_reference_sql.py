@@ -57,6 +57,7 @@ CASES = {
     "eaac": (descriptors.eaac, positional.EAAC_SQL, ["seq_id", "feature"]),
     "egaac": (descriptors.egaac, positional.EGAAC_SQL, ["seq_id", "feature"]),
     "ctdd": (descriptors.ctdd, composition.CTDD_SQL, ["seq_id", "feature"]),
+    "cksaagp": (descriptors.cksaagp, composition.CKSAAGP_SQL, ["seq_id", "feature"]),
 }
 
 
