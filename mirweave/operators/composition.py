@@ -775,3 +775,41 @@ SELECT s.seq_id, w.pair || '.gap' || CAST(gg.g AS VARCHAR) AS feature,
 FROM s CROSS JOIN gg CROSS JOIN w
 LEFT JOIN pg ON pg.seq_id = s.seq_id AND pg.g = gg.g AND pg.pair = w.pair
 """
+
+# DuckDB statement of the conjoint triad: counts of the 343 triad-class triples at
+# consecutive positions, min-max normalised per sequence as (n - min) / max. Triad
+# classes: 1 AGV, 2 ILFP, 3 YMTS, 4 HNQW, 5 RK, 6 DE, 7 C.
+CTRIAD_SQL = r"""
+WITH s AS (
+  SELECT seq_id,
+         replace(regexp_replace(upper(sequence), '[^ACDEFGHIKLMNPQRSTVWY]', '-', 'g'), '-', '') AS s
+  FROM seq_corpus WHERE corpus IN ('peptides', 'proteins')
+), cls AS (SELECT * FROM (VALUES ('A', 1), ('G', 1), ('V', 1), ('I', 2), ('L', 2), ('F', 2), ('P', 2),
+                                 ('Y', 3), ('M', 3), ('T', 3), ('S', 3), ('H', 4), ('N', 4), ('Q', 4),
+                                 ('W', 4), ('R', 5), ('K', 5), ('D', 6), ('E', 6), ('C', 7)) t(r, k)),
+ix AS (SELECT seq_id, s, unnest(range(1, length(s) - 1)) AS i FROM s WHERE length(s) >= 3),
+tr AS (SELECT ix.seq_id, CAST(a.k AS VARCHAR) || CAST(b.k AS VARCHAR) || CAST(c.k AS VARCHAR) AS feature,
+              count(*) AS n
+       FROM ix JOIN cls a ON a.r = substr(ix.s, ix.i, 1) JOIN cls b ON b.r = substr(ix.s, ix.i + 1, 1)
+       JOIN cls c ON c.r = substr(ix.s, ix.i + 2, 1) GROUP BY ALL),
+d AS (SELECT unnest(range(1, 8)) AS k),
+w AS (SELECT CAST(x.k AS VARCHAR) || CAST(y.k AS VARCHAR) || CAST(z.k AS VARCHAR) AS feature
+      FROM d x CROSS JOIN d y CROSS JOIN d z),
+cells AS (SELECT s.seq_id, w.feature, coalesce(tr.n, 0) AS n
+          FROM s CROSS JOIN w LEFT JOIN tr ON tr.seq_id = s.seq_id AND tr.feature = w.feature
+          WHERE length(s.s) >= 3),
+mm AS (SELECT seq_id, min(n) AS lo, max(n) AS hi FROM cells GROUP BY seq_id)
+SELECT cells.seq_id, cells.feature, (cells.n - mm.lo) / mm.hi AS value
+FROM cells JOIN mm USING (seq_id)
+"""
+
+# DuckDB statement of pseudo EIIP: trinucleotide frequency times the summed electron-ion
+# interaction values of its bases (A 0.1260, C 0.1340, G 0.0806, T 0.1335).
+PSE_EIIP_SQL = r"""
+WITH f AS (""" + TNC_SQL + r"""),
+v AS (SELECT * FROM (VALUES ('A', 0.1260), ('C', 0.1340), ('G', 0.0806), ('T', 0.1335)) t(b, e))
+SELECT f.seq_id, f.feature,
+       f.value * (CAST(x.e AS DOUBLE) + CAST(y.e AS DOUBLE) + CAST(z.e AS DOUBLE)) AS value
+FROM f JOIN v x ON x.b = substr(f.feature, 1, 1) JOIN v y ON y.b = substr(f.feature, 2, 1)
+JOIN v z ON z.b = substr(f.feature, 3, 1)
+"""

@@ -58,6 +58,8 @@ CASES = {
     "egaac": (descriptors.egaac, positional.EGAAC_SQL, ["seq_id", "feature"]),
     "ctdd": (descriptors.ctdd, composition.CTDD_SQL, ["seq_id", "feature"]),
     "cksaagp": (descriptors.cksaagp, composition.CKSAAGP_SQL, ["seq_id", "feature"]),
+    "ctriad": (descriptors.ctriad, composition.CTRIAD_SQL, ["seq_id", "feature"]),
+    "pse_eiip": (descriptors.pse_eiip, composition.PSE_EIIP_SQL, ["seq_id", "feature"]),
 }
 
 
