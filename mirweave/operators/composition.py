@@ -813,3 +813,8 @@ SELECT f.seq_id, f.feature,
 FROM f JOIN v x ON x.b = substr(f.feature, 1, 1) JOIN v y ON y.b = substr(f.feature, 2, 1)
 JOIN v z ON z.b = substr(f.feature, 3, 1)
 """
+
+# DuckDB statement of the k-spaced conjoint triad at its default gap 0: the conjoint
+# triad with features named 'abc.gap0'.
+KSCTRIAD_SQL = ("SELECT seq_id, feature || '.gap0' AS feature, value FROM ("
+                + CTRIAD_SQL + ")")

@@ -232,3 +232,17 @@ SELECT s.seq_id, 'w' || CAST(w.w AS VARCHAR) || '.' || m.grp AS feature,
 FROM s CROSS JOIN w CROSS JOIN m
 WHERE length(s.s) = 51
 """
+
+# DuckDB statement of enhanced nucleotide composition: base counts in each 5-base window
+# (starts 1..37) of 41-nt m5C sites, over 5 (gaps kept, counting in the divisor).
+ENAC_SQL = r"""
+WITH s AS (
+  SELECT seq_id, regexp_replace(replace(upper(sequence), 'U', 'T'), '[^ACGT]', '-', 'g') AS s
+  FROM seq_corpus WHERE corpus = 'm5c_sites'
+), w AS (SELECT unnest(range(1, 38)) AS w),
+b AS (SELECT unnest(['A', 'C', 'G', 'T']) AS x)
+SELECT s.seq_id, 'w' || CAST(w.w AS VARCHAR) || '.' || b.x AS feature,
+       (5 - length(replace(substr(s.s, w.w, 5), b.x, ''))) / 5 AS value
+FROM s CROSS JOIN w CROSS JOIN b
+WHERE length(s.s) = 41
+"""

@@ -60,6 +60,8 @@ CASES = {
     "cksaagp": (descriptors.cksaagp, composition.CKSAAGP_SQL, ["seq_id", "feature"]),
     "ctriad": (descriptors.ctriad, composition.CTRIAD_SQL, ["seq_id", "feature"]),
     "pse_eiip": (descriptors.pse_eiip, composition.PSE_EIIP_SQL, ["seq_id", "feature"]),
+    "ksctriad": (descriptors.ksctriad, composition.KSCTRIAD_SQL, ["seq_id", "feature"]),
+    "enac": (descriptors.enac, positional.ENAC_SQL, ["seq_id", "feature"]),
 }
 
 
