@@ -818,3 +818,8 @@ JOIN v z ON z.b = substr(f.feature, 3, 1)
 # triad with features named 'abc.gap0'.
 KSCTRIAD_SQL = ("SELECT seq_id, feature || '.gap0' AS feature, value FROM ("
                 + CTRIAD_SQL + ")")
+
+# DuckDB statement of reverse-complement k-mer frequencies at k = 2: the k-mer
+# frequencies summed onto the lexically smaller of each k-mer and its reverse complement.
+RC_KMER_SQL = ("SELECT seq_id, least(feature, reverse(translate(feature, 'ACGT', 'TGCA'))) AS feature, "
+               "sum(value) AS value FROM (" + KMER_SQL + ") GROUP BY ALL")

@@ -203,15 +203,22 @@ FROM f CROSS JOIN r
 LEFT JOIN m ON m.a = substr(f.s, f.i, 1) AND m.b = r.y
 """
 
-# DuckDB statement of the per-position Z-scales of 51-residue peptides (0 for gaps).
-ZSCALE_SQL = _PEPTIDE_POSITIONS_SQL + r"""
-, z AS (SELECT DISTINCT property, token, value FROM phys_properties WHERE source = 'zscale'),
+def position_property_sql(source: str) -> str:
+    """DuckDB statement of the per-position property values (phys_properties rows of
+    ``source``) of 51-residue peptides, 0 for gaps."""
+    return _PEPTIDE_POSITIONS_SQL + rf"""
+, z AS (SELECT DISTINCT property, token, value FROM phys_properties WHERE source = '{source}'),
 p AS (SELECT DISTINCT property FROM z)
 SELECT f.seq_id, CAST(f.i AS VARCHAR) || '.' || p.property AS feature, coalesce(z.value, 0.0) AS value
 FROM f CROSS JOIN p
 LEFT JOIN z ON z.property = p.property AND z.token = substr(f.s, f.i, 1)
 """
 
+
+# DuckDB statements of the per-position Z-scales and AAindex properties of peptides.
+ZSCALE_SQL = position_property_sql("zscale")
+AAINDEX_SQL = position_property_sql("aaindex")
+
 # DuckDB statement of enhanced amino acid composition: residue counts in each 5-residue
 # window (starts 1..47) of 51-residue peptides, over 5.
 EAAC_SQL = _PEPTIDE_POSITIONS_SQL + r"""

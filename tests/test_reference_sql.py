@@ -62,6 +62,8 @@ CASES = {
     "pse_eiip": (descriptors.pse_eiip, composition.PSE_EIIP_SQL, ["seq_id", "feature"]),
     "ksctriad": (descriptors.ksctriad, composition.KSCTRIAD_SQL, ["seq_id", "feature"]),
     "enac": (descriptors.enac, positional.ENAC_SQL, ["seq_id", "feature"]),
+    "rc_kmer": (descriptors.rc_kmer, composition.RC_KMER_SQL, ["seq_id", "feature"]),
+    "aaindex": (descriptors.aaindex, positional.AAINDEX_SQL, ["seq_id", "feature"]),
 }
 
 
