@@ -80,6 +80,17 @@ def token_ids(spark: SparkSession, base: str) -> DataFrame:
         "mirna_id", F.concat("_t", pad).cast("array<int>").alias("tokens"))
 
 
+# DuckDB statement of the token arrays: A 2, U 3, G 4, C 5, any other letter 0, right-
+# padded with 0 to 440 and never cut.
+TOKEN_IDS_SQL = (
+    "WITH c AS (" + cat.CATALOG_LOAD_SQL + "), "
+    "t AS (SELECT mirna_id, [CASE ch WHEN 'A' THEN 2 WHEN 'U' THEN 3 WHEN 'G' THEN 4 "
+    "WHEN 'C' THEN 5 ELSE 0 END FOR ch IN str_split(sequence, '') IF ch <> ''] AS t FROM c) "
+    "SELECT mirna_id, CAST(list_concat(t, [0 FOR x IN range(greatest(440 - len(t), 0))]) "
+    "AS INTEGER[]) AS tokens FROM t"
+)
+
+
 def read_fasta(spark: SparkSession, base: str) -> DataFrame:
     return _read_fasta(table(spark, base, "fasta_lines"))
 

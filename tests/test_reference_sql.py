@@ -64,6 +64,7 @@ CASES = {
     "enac": (descriptors.enac, positional.ENAC_SQL, ["seq_id", "feature"]),
     "rc_kmer": (descriptors.rc_kmer, composition.RC_KMER_SQL, ["seq_id", "feature"]),
     "aaindex": (descriptors.aaindex, positional.AAINDEX_SQL, ["seq_id", "feature"]),
+    "token_ids": (network.token_ids, network.TOKEN_IDS_SQL, ["mirna_id"]),
 }
 
 
