@@ -63,6 +63,20 @@ FROM d JOIN st USING (feature)
 """
 
 
+# DuckDB statement of the 10 equal-width bins per feature of the training dipeptide
+# composition: 1 + the inner edges lo + j (hi - lo) / 10 (j = 1..9) strictly below the
+# value; a constant feature puts every row in bin 1.
+EQUAL_WIDTH_BINS_SQL = f"""
+WITH d AS ({_TRAINING_DPC_SQL}),
+st AS (SELECT feature, min(value) AS lo, max(value) AS hi FROM d GROUP BY feature)
+SELECT d.seq_id, d.feature,
+       CAST(CASE WHEN st.hi = st.lo THEN 1 ELSE 1 + {" + ".join(
+           f"(CASE WHEN st.lo + {j} * (st.hi - st.lo) / 10 < d.value THEN 1 ELSE 0 END)"
+           for j in range(1, 10))} END AS INTEGER) AS bin
+FROM d JOIN st USING (feature)
+"""
+
+
 def zscore(spark: SparkSession, base: str) -> DataFrame:
     return sel.zscore(dpc_training(spark, base))
 

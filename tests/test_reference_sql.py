@@ -65,6 +65,8 @@ CASES = {
     "rc_kmer": (descriptors.rc_kmer, composition.RC_KMER_SQL, ["seq_id", "feature"]),
     "aaindex": (descriptors.aaindex, positional.AAINDEX_SQL, ["seq_id", "feature"]),
     "token_ids": (network.token_ids, network.TOKEN_IDS_SQL, ["mirna_id"]),
+    "equal_width_bins": (selection.equal_width_bins, selection.EQUAL_WIDTH_BINS_SQL,
+                         ["seq_id", "feature"]),
 }
 
 
