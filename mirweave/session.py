@@ -47,23 +47,22 @@ def materialise(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers (once per SparkContext).
+    """Make this package importable in Python workers (once per application).
 
-    Pandas UDFs of this package refer to its modules by name, so executors need the
-    package on their path. It is zipped into the work folder and added with
-    ``addPyFile``, the same way ``--py-files`` ships a library to a cluster.
+    Python functions of this package refer to its modules by name, so executors need the
+    package on their path. It is zipped in a temporary folder of the driver and added with
+    ``addPyFile``, which sends it to every executor, the same way ``--py-files`` ships a
+    library to a cluster.
     """
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(importlib.util.find_spec("mirweave").origin)
-    target = os.path.join(work_dir(spark), "_pkg", uuid.uuid4().hex)
-    os.makedirs(target, exist_ok=True)
-    path = os.path.join(target, "mirweave.zip")
+    path = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="mirweave-")), "mirweave.zip")
     with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(root):
             for f in files:
@@ -71,7 +70,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     sc.addPyFile(path)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
