@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirweave.llm import jaccard_join, language_spans, toxicity
+from mirweave.llm import jaccard_join, language_spans, mixing, toxicity
 from mirweave.session import table
 
 
@@ -34,3 +34,8 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.similar_documents(table(spark, base, "documents"), words_each=3, percent=90)
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Words of every document in a mix whose sources weigh 5, 2, 1, 5, 2, 1 and so on."""
+    return mixing.mix_sources(table(spark, base, "documents"), mixing.cycle_weights([5, 2, 1]))
