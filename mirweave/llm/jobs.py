@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirweave.llm import jaccard_join, language_spans, mixing, toxicity
+from mirweave.llm import jaccard_join, language_spans, mixing, subwords, toxicity
 from mirweave.session import table
 
 
@@ -39,3 +39,10 @@ def similar_documents(spark: SparkSession, base: str) -> DataFrame:
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Words of every document in a mix whose sources weigh 5, 2, 1, 5, 2, 1 and so on."""
     return mixing.mix_sources(table(spark, base, "documents"), mixing.cycle_weights([5, 2, 1]))
+
+
+def subword_ids(spark: SparkSession, base: str) -> DataFrame:
+    """Piece ids of every document, and the text that they decode to."""
+    vocabulary = subwords.load_vocabulary()
+    encoded = subwords.encode_texts(table(spark, base, "documents").select("doc_id", "text"), vocabulary)
+    return subwords.decode_texts(encoded.drop("text"), vocabulary)
