@@ -62,7 +62,7 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(first)
 
 
-def block_keys(row: np.ndarray, gram: np.ndarray, size: np.ndarray, percent: int
+def block_keys(row: np.ndarray, gram: np.ndarray, size: np.ndarray, percent: int, least: int = 1
                ) -> tuple[np.ndarray, np.ndarray]:
     """(row, key) for every block of every set.
 
@@ -70,7 +70,8 @@ def block_keys(row: np.ndarray, gram: np.ndarray, size: np.ndarray, percent: int
     n-grams. A set is cut for its own size class and for the next one, so that two linked
     sets have a class in common. Blocks outnumber the differences by a few, because two
     sets may also agree on an empty block. Such a block gets a key only if a set has so few
-    other blocks that one of them need not be shared.
+    other blocks that one of them need not be shared. Blocks of fewer than ``least`` n-grams
+    get none, in sets large enough to have many others (60 n-grams for each one asked for).
     """
     classes = size_classes(percent, int(size.max(initial=1)) + 1)
     own = np.searchsorted(classes, size, "right") - 1
@@ -87,11 +88,12 @@ def block_keys(row: np.ndarray, gram: np.ndarray, size: np.ndarray, percent: int
         slot = first[r] + ((g >> np.uint64(32)) * blocks[r].astype(np.uint64) >> np.uint64(32)).astype(np.int64)
         total = np.zeros(int(blocks.sum()), np.uint64)
         np.add.at(total, slot, mix(g ^ np.uint64(ODD[2])))
-        filled = np.bincount(slot, minlength=len(total)) > 0
         of = np.repeat(np.arange(len(size)), blocks)
+        count = np.bincount(slot, minlength=len(total))
+        filled = count > 0
         enough = np.bincount(of, filled, len(size)) > differences
         place = np.arange(len(total)) - first[of]
-        emit = filled | ~enough[of]
+        emit = (count >= np.clip(size[of] // 60, 1, least)) | (~filled & ~enough[of])
         name = (group[of] << 32 | place).astype(np.uint64)
         rows.append(of[emit])
         keys.append(mix(total + mix(name + np.uint64(1)))[emit])
@@ -177,7 +179,7 @@ def _compare(percent: int):
 
 
 def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text",
-                      words_each: int = 5, percent: int = 80) -> DataFrame:
+                      words_each: int = 5, percent: int = 80, least: int = 5) -> DataFrame:
     """(key, n_shingles, component_id, n_links) of every document.
 
     Words are lower-cased (A-Z). Documents link when the Jaccard similarity of their sets of
@@ -186,6 +188,11 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     nothing. ``component_id`` is the smallest key that links lead to, the document's own
     included, and ``n_links`` counts the other documents that it links with. Keys should be
     unique integers; other columns of ``documents`` are not used.
+
+    With ``least`` = 1 the join is exact. Blocks get smaller as ``percent`` falls, and then
+    texts that only have a common passage agree on blocks of one or two n-grams. A higher
+    ``least`` passes over these. At 5 and 80 percent, about one in 50,000 pairs that just
+    reach the threshold is missed, and fewer of the closer ones.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -202,7 +209,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
         for batch in pieces(batches, "text"):
             row, gram = ngram_sets(batch.column("text"), words_each)
             size, node = _node_ids(row, gram, batch.num_rows)
-            of, list_key = block_keys(row, gram, size, percent)
+            of, list_key = block_keys(row, gram, size, percent, least)
             list_key, of = distinct_pairs(list_key.view(np.int64), node[of])
             yield pa.RecordBatch.from_pydict({"key": pa.array(list_key), "node": pa.array(of)})
 

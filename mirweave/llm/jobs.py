@@ -33,7 +33,7 @@ def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
 
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return jaccard_join.similar_documents(table(spark, base, "documents"), words_each=3, percent=90)
+    return jaccard_join.similar_documents(table(spark, base, "documents"), words_each=3, percent=90, least=1)
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
