@@ -70,8 +70,9 @@ def block_keys(row: np.ndarray, gram: np.ndarray, size: np.ndarray, percent: int
     n-grams. A set is cut for its own size class and for the next one, so that two linked
     sets have a class in common. Blocks outnumber the differences by a few, because two
     sets may also agree on an empty block. Such a block gets a key only if a set has so few
-    other blocks that one of them need not be shared. Blocks of fewer than ``least`` n-grams
-    get none, in sets large enough to have many others (60 n-grams for each one asked for).
+    other blocks that one of them need not be shared. With ``least`` above 1, empty blocks get
+    none, nor do blocks of fewer than ``least`` n-grams in sets large enough to have many
+    others (60 n-grams for each one asked for).
     """
     classes = size_classes(percent, int(size.max(initial=1)) + 1)
     own = np.searchsorted(classes, size, "right") - 1
@@ -93,7 +94,7 @@ def block_keys(row: np.ndarray, gram: np.ndarray, size: np.ndarray, percent: int
         filled = count > 0
         enough = np.bincount(of, filled, len(size)) > differences
         place = np.arange(len(total)) - first[of]
-        emit = (count >= np.clip(size[of] // 60, 1, least)) | (~filled & ~enough[of])
+        emit = (count >= np.clip(size[of] // 60, 1, least)) | ((least == 1) & ~filled & ~enough[of])
         name = (group[of] << 32 | place).astype(np.uint64)
         rows.append(of[emit])
         keys.append(mix(total + mix(name + np.uint64(1)))[emit])
