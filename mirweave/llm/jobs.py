@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirweave.llm import jaccard_join, language_spans, mixing, subwords, toxicity
+from mirweave.llm import jaccard_join, language_spans, mixing, page_text, sharding, subwords, toxicity
 from mirweave.session import table
 
 
@@ -46,3 +46,15 @@ def subword_ids(spark: SparkSession, base: str) -> DataFrame:
     vocabulary = subwords.load_vocabulary()
     encoded = subwords.encode_texts(table(spark, base, "documents").select("doc_id", "text"), vocabulary)
     return subwords.decode_texts(encoded.drop("text"), vocabulary)
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Shard of every document among 64, with its length in characters."""
+    documents = table(spark, base, "documents").select("doc_id", "source", F.length("text").alias("n_chars"))
+    return sharding.assign_shards(documents, [f"shard-{i:03d}" for i in range(64)])
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """Main text of every page."""
+    pages = table(spark, base, "pages").select("page_id", "url", "html")
+    return page_text.extract_text(pages).select("page_id", "url", "text", "n_chars")
