@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirweave.llm import jaccard_join, language_spans, mixing, page_text, sharding, subwords, toxicity
+from mirweave.llm import jaccard_join, language_spans, mixing, page_text, quality_rules, sharding, subwords, toxicity
 from mirweave.session import table
 
 
@@ -58,3 +58,8 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """Main text of every page."""
     pages = table(spark, base, "pages").select("page_id", "url", "html")
     return page_text.extract_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Which documents pass the quality rules, with the counts behind the verdict."""
+    return quality_rules.check_quality(table(spark, base, "documents"))
