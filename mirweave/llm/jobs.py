@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mirweave.llm import jaccard_join, language_spans, mixing, page_text, quality_rules, sharding, subwords, toxicity
+from mirweave.llm import (
+    jaccard_join,
+    language_spans,
+    mixing,
+    page_text,
+    quality_rules,
+    sharding,
+    spot_signatures,
+    subwords,
+    toxicity,
+)
 from mirweave.session import table
 
 
@@ -63,3 +73,22 @@ def page_texts(spark: SparkSession, base: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Which documents pass the quality rules, with the counts behind the verdict."""
     return quality_rules.check_quality(table(spark, base, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
+    """Fingerprint of every document, and how it changes under a large edit.
+
+    The edit replaces the second half of a text by the beginning of the next document.
+    """
+    documents = table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")) \
+        .withColumn("spots", spot_signatures.signatures(F.col("text")))
+    half = F.expr("cast(length(text) div 2 as int)")
+    edited = F.concat(F.expr("left(text, length(text) - cast(length(text) div 2 as int))"), F.left("next_text", half))
+    return spot_signatures.with_next(documents, "doc_id", ["text", "spots"]) \
+        .select("doc_id", F.length("text").cast("long").alias("n_chars"), "spots", "next_spots", edited.alias("edited")) \
+        .withColumn("edited_spots", spot_signatures.signatures(F.col("edited"))) \
+        .select("doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
+                spot_signatures.fingerprint(F.col("spots")).alias("fingerprint"),
+                spot_signatures.fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
+                spot_signatures.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
+                spot_signatures.likeness(F.col("spots"), F.col("next_spots")).alias("near_next"))
