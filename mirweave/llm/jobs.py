@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirweave.llm import (
+    backoff_model,
     jaccard_join,
     language_spans,
     mixing,
@@ -92,3 +93,12 @@ def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
                 spot_signatures.fingerprint(F.col("edited_spots")).alias("edited_fingerprint"),
                 spot_signatures.likeness(F.col("spots"), F.col("edited_spots")).alias("near_edited"),
                 spot_signatures.likeness(F.col("spots"), F.col("next_spots")).alias("near_next"))
+
+
+def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Log probability of every document, by a model of those outside fold 2 of 7."""
+    documents = table(spark, base, "documents")
+    model = backoff_model.fit(documents.filter(fold(7) != 2))
+    return backoff_model.score_texts(documents, model).select(
+        "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
