@@ -9,7 +9,7 @@ rejected. Outliers do not distort these estimates, however far off they are.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -86,7 +86,10 @@ def _estimates(rows: DataFrame) -> DataFrame:
         *[F.covar_pop(names[i], names[j]).alias(f"s{i}{j}") for i in range(len(names)) for j in range(i + 1)])
     for i, least in enumerate(LEAST_SPREAD.values()):
         out = out.withColumn(f"s{i}{i}", F.col(f"s{i}{i}") + least**2)
-    total = lambda terms: sum(terms, F.lit(0.0))
+
+    def total(terms: Iterable[Column]) -> Column:
+        return sum(terms, F.lit(0.0))
+
     for i in range(len(names)):
         for j in range(i):
             out = out.withColumn(f"l{i}{j}", (F.col(f"s{i}{j}") - total(
@@ -116,7 +119,7 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 
 def check_quality(documents: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
-                  source: str = "source", core: float = 0.75, steps: int = 3, cutoff: float = 1 - 1e-9,
+                  source: str = "source", core: float = 0.75, steps: int = 3, cutoff: float = 1 - 1e-6,
                   fewest: int = 200) -> DataFrame:
     """(key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, distance, kept).
 
@@ -130,7 +133,10 @@ def check_quality(documents: DataFrame, key: str = "doc_id", text: str = "text",
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "quality_rules")
-    store = lambda df, name: materialise(df, os.path.join(folder, name))
+
+    def store(df: DataFrame, name: str) -> DataFrame:
+        return materialise(df, os.path.join(folder, name))
+
     names = list(LEAST_SPREAD)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     counted = store(measure(documents, key, text, language, source).withColumn("base_failed", failed), "counts")
