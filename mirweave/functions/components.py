@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mirweave.session import checkpointed
+from mirweave.session import materialise, run_dir
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
@@ -16,19 +16,23 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     until no label changes. A node without edges is its own component; edges whose ends
     are missing from ``nodes`` or null are ignored.
     """
+    # Written and read back, so that a round's plan does not carry what earlier rounds implied.
+    def stored(df: DataFrame) -> DataFrame:
+        return materialise(df, run_dir(df.sparkSession, "components"))
+
     both = edges.filter(F.col("u") != F.col("v")).select("u", "v")
-    both = checkpointed(both.unionByName(both.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
+    both = stored(both.unionByName(both.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct())
     everyone = nodes.select("id").distinct()
     linked = everyone.join(both.select(F.col("u").alias("id")).distinct(), "id", "left_semi")
-    labels = checkpointed(linked.select("id", F.col("id").alias("comp")))
+    labels = stored(linked.select("id", F.col("id").alias("comp")))
     changed = labels.limit(1).count()
     while changed:
         offers = both.join(labels.select(F.col("id").alias("u"), "comp"), "u") \
             .groupBy(F.col("v").alias("id")).agg(F.min("comp").alias("offer"))
-        hooked = checkpointed(labels.join(offers, "id", "left").select(
+        hooked = stored(labels.join(offers, "id", "left").select(
             "id", F.least("comp", "offer").alias("comp"), F.col("comp").alias("old")))
         above = hooked.select(F.col("id").alias("comp"), F.col("comp").alias("next"))
-        labels = checkpointed(hooked.join(above, "comp").select("id", F.col("next").alias("comp"), "old"))
+        labels = stored(hooked.join(above, "comp").select("id", F.col("next").alias("comp"), "old"))
         changed = labels.filter(F.col("comp") != F.col("old")).limit(1).count()
     return everyone.join(labels.select("id", "comp"), "id", "left").select(
         "id", F.coalesce("comp", "id").alias("comp"))
