@@ -29,8 +29,7 @@ def _identity(docs: DataFrame) -> Column:
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labels table, scores below one half."""
-    labels = table(spark, base, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, table(spark, base, "labels"))
     return toxicity.score_toxicity(_packed(docs), model).filter("predicted = 0").select("document.*")
 
 

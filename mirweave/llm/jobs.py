@@ -36,8 +36,7 @@ def language_labels(spark: SparkSession, base: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
     """Toxicity of every document, by a model of the labelled ones outside fold 0 of 5."""
     documents = table(spark, base, "documents")
-    labels = table(spark, base, "labels").select("doc_id", F.col("toxic").alias("label"))
-    model = toxicity.fit(documents.filter(fold(5) != 0).select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(documents, table(spark, base, "labels").filter(fold(5) != 0))
     rows = documents.select("doc_id", (fold(5) == 0).alias("held_out"), "text")
     return toxicity.score_toxicity(rows, model).drop("text")
 

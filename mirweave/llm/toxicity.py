@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mirweave.llm.words import Words, distinct_pairs, pieces, with_fields
-from mirweave.session import ship_package
+from mirweave.session import materialise, run_dir, ship_package
 
 #: Words that name a group of people, in the languages the model is used for.
 IDENTITY_TERMS = (
@@ -79,19 +79,25 @@ def _term_features(terms: Sequence[str]) -> list[np.ndarray]:
     return [np.unique(value[row == i]) for i in range(len(terms))]
 
 
-def fit(labelled: DataFrame, text: str = "text", label: str = "label",
+def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic",
         identity_terms: Sequence[str] = IDENTITY_TERMS, features: int = 1000,
         max_rows: int = 20_000, penalty: float = 1.0, seed: int = 7) -> ToxicityModel:
-    """Learn from rows with a text and a 0/1 label; other rows are ignored.
+    """Learn from the documents that ``labels`` marks with 0 or 1; others are ignored.
 
-    Spark counts every feature of every labelled row in both classes, and the ``features``
-    strongest signs of label 1 stay. The weights are fitted on the driver over at most
-    ``max_rows`` rows, taken by hash, of which it gets only the chosen features. If one of
-    the classes is missing, the model scores every text with the share of label 1.
+    At most ``max_rows`` labels are used, taken by the hash of their key, so that they can be
+    sent to all documents. Spark counts every feature of their texts in both classes, and the
+    ``features`` strongest signs of label 1 stay. The weights are fitted on the driver, which
+    gets only these features of each text. If one of the classes is missing, the model scores
+    every text with the share of label 1.
     """
-    ship_package(labelled.sparkSession)
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")) \
-        .filter(F.col("text").isNotNull() & F.col("label").isin(0, 1))
+    spark = documents.sparkSession
+    ship_package(spark)
+    marked = labels.select(F.col(key).alias("_key"), F.col(label).cast("int").alias("label")) \
+        .filter(F.col("_key").isNotNull() & F.col("label").isin(0, 1)) \
+        .orderBy(F.xxhash64("_key"), "_key", "label").limit(max_rows)
+    rows = documents.select(F.col(key).alias("_key"), F.col(text).alias("text")).filter(F.col("text").isNotNull()) \
+        .join(F.broadcast(marked), "_key").select("text", "label")
+    rows = materialise(rows, run_dir(spark, "toxicity"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text", 4_000_000):
@@ -126,8 +132,6 @@ def fit(labelled: DataFrame, text: str = "text", label: str = "label",
                 [batch.column("label"), pa.ListArray.from_arrays(pa.array(offsets), pa.array(at, pa.int32()))],
                 names=["label", "features"])
 
-    if total > max_rows:
-        rows = rows.orderBy(F.xxhash64("text"), "label").limit(max_rows)
     sample = rows.mapInArrow(reduce, "label int, features array<int>").collect()
     return _train(known, [np.array(r.features, int) for r in sample], np.array([r.label for r in sample]),
                   [np.searchsorted(known, t) for t in terms], penalty, seed)
