@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from mirweave.functions.components import connected_components
 from mirweave.llm.words import Words, distinct_pairs, first_of_row, mix, pieces
-from mirweave.session import checkpointed, ship_package
+from mirweave.session import materialise, run_dir, ship_package
 
 #: A family is compared in blocks of at most so many sets and about so many n-grams.
 BLOCK_SETS = 1000
@@ -197,6 +197,10 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     """
     spark = documents.sparkSession
     ship_package(spark)
+
+    def stored(df: DataFrame) -> DataFrame:
+        return materialise(df, run_dir(spark, "jaccard_join"))
+
     source = documents.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,19 +227,20 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
                  pa.ListArray.from_arrays(pa.array(offsets), pa.array(gram.view(np.int64)))],
                 names=["family", "node", "copies", "grams"])
 
-    described = checkpointed(source.mapInArrow(describe, "id long, n_shingles long, node long"))
+    described = stored(source.mapInArrow(describe, "id long, n_shingles long, node long"))
     nodes = described.filter("node is not null").groupBy("node").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"))
     met = source.mapInArrow(index, "key long, node long") \
         .repartition("key").sortWithinPartitions("key", "node") \
         .mapInArrow(_same_list, "u long, v long").distinct()
-    met = checkpointed(met)
+    met = stored(met)
     ends = met.select(F.explode(F.array("u", "v")).alias("id")).distinct()
     families = connected_components(ends, met).select(F.col("id").alias("node"), F.col("comp").alias("family"))
-    members = checkpointed(families.join(nodes, "node"))
+    members = stored(families.join(nodes, "node"))
     parts = members.groupBy("family").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_NGRAMS)).cast("int").alias("parts"))
-    sets = members.select("id", "node", "copies", "family").join(source, "id") \
+    # Members grow with the documents, so they are never sent to all of them.
+    sets = source.join(members.select("id", "node", "copies", "family").hint("merge"), "id") \
         .select("family", "node", "copies", "text") \
         .mapInArrow(read_sets, "family long, node long, copies long, grams array<long>")
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
@@ -244,14 +249,14 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
         .withColumn("i", F.least("part", "other")).withColumn("j", F.greatest("part", "other")) \
         .select("family", "i", "j", "part", "node", "copies", "grams") \
         .groupBy("family", "i", "j").applyInArrow(_compare(percent), "u long, v long, links long")
-    found = checkpointed(found)
+    found = stored(found)
     links = found.groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("links"))
     joined = connected_components(links.select(F.col("node").alias("id")), found) \
         .select(F.col("id").alias("node"), "comp")
     known = nodes.join(joined, "node", "left").join(links, "node", "left").select(
         "node", "id", F.coalesce("comp", "node").alias("comp"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    known = checkpointed(known)
+    known = stored(known)
     smallest = known.groupBy("comp").agg(F.min("id").alias("component_id"))
     classes = known.join(smallest, "comp").select("node", "component_id", "n_links")
     return described.join(classes, "node", "left").select(

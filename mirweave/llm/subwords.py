@@ -25,7 +25,7 @@ from mirweave.session import ship_package
 MARK = "▁"
 WORD = re.compile(f"{MARK}+[^{MARK}]*")
 #: Distinct words that a task remembers before it starts afresh, and the longest of them.
-REMEMBERED, LONGEST = 300_000, 64
+REMEMBERED, LONGEST = 100_000, 64
 
 
 @dataclass(frozen=True)
@@ -136,7 +136,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary, text: str = "text
         number: dict[str, int] = {}
         ids: list[np.ndarray] = []
         lengths: list[np.ndarray] = []
-        for batch in pieces(batches, "_text", 4_000_000):
+        for batch in pieces(batches, "_text", 1_000_000):
             if len(number) > REMEMBERED:
                 number, ids, lengths = {}, [], []
             texts = batch.column("_text").to_pylist()
