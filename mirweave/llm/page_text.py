@@ -192,12 +192,14 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", share:
     found = pages.select(host(F.col(url)).alias("host"), F.col(page).alias("page")).dropna() \
         .mapInArrow(list_subtrees, "host string, subtree long, title long") \
         .distinct().groupBy("host", "subtree").count()
+    folder = run_dir(spark, "page_text")
+    found = materialise(found, os.path.join(folder, "subtrees"))
     titles = found.filter("subtree is null").select("host", F.col("count").alias("titles"))
     templates = found.filter("subtree is not null").join(titles, "host") \
         .filter((F.col("count") >= fewest) & (F.col("count") >= share * F.col("titles"))) \
         .groupBy("host").agg(F.collect_list("subtree").alias("_template"))
     # Written and read back, so that Spark knows its size and broadcasts it only while small.
-    templates = materialise(templates, os.path.join(run_dir(spark, "page_text"), "templates"))
+    templates = materialise(templates, os.path.join(folder, "templates"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "_page"):
