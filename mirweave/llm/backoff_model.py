@@ -104,7 +104,7 @@ def fit(documents: DataFrame, key: str = "doc_id", text: str = "text", buckets:
     pairs = token_pairs(texts).groupBy("context", "word").agg(F.sum("n").alias("count"))
     counted = os.path.join(folder, "pair_counts")
     pairs.withColumn("bucket", F.pmod("context", F.lit(buckets))).write.partitionBy("bucket").parquet(counted)
-    pairs = spark.read.parquet(counted).drop("bucket")
+    pairs = spark.read.schema(pairs.schema).parquet(counted)
     words = materialise(pairs.groupBy("word").agg(F.sum("count").alias("count")), os.path.join(folder, "word_counts"))
     total, vocabulary = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     kinds = _kinds(words)

@@ -144,27 +144,31 @@ def _train(known: np.ndarray, rows: list[np.ndarray], label: np.ndarray, terms:
     n, k = len(rows), len(known)
     row = np.repeat(np.arange(n), [len(r) for r in rows])
     at = np.concatenate(rows) if rows else np.zeros(0, int)
-    # One swap for each document and identity term in it: its features go, another term's come.
+    # Two swaps for each document and identity term in it: its features go, and those of another
+    # term come, or none, as for a neutral noun.
     swap_row, swap_at, swap_sign, swaps = [], [], [], 0
     for features in rows:
         present = set(features.tolist())
         for i, term in enumerate(terms):
             if len(terms) > 1 and set(term.tolist()) <= present:
-                other = terms[(i + int(random.integers(1, len(terms)))) % len(terms)]
-                change = [(f, -1) for f in np.setdiff1d(term, other)] + [(f, 1) for f in np.setdiff1d(other, term)]
-                swap_row += [swaps] * len(change)
-                swap_at += [f for f, _ in change]
-                swap_sign += [s for _, s in change]
-                swaps += 1
+                for other in (terms[(i + int(random.integers(1, len(terms)))) % len(terms)], term[:0]):
+                    change = [(f, -1) for f in np.setdiff1d(term, other)] + [(f, 1) for f in np.setdiff1d(other, term)]
+                    swap_row += [swaps] * len(change)
+                    swap_at += [f for f, _ in change]
+                    swap_sign += [s for _, s in change]
+                    swaps += 1
     swap_row, swap_at = np.array(swap_row, int), np.array(swap_at, int)
     swap_sign = np.array(swap_sign, float)
     weight, bias = np.zeros(k), 0.0
     balance = np.where(label == 1, 0.5 / max(label.sum(), 1), 0.5 / max((1 - label).sum(), 1))
     moment, square = np.zeros(k + 1), np.zeros(k + 1)
     for step in range(1, steps + 1):
-        logit = bias + np.bincount(row, weight[at], n)
+        # Hiding half of the features each time makes any one of a word's beginnings suffice, so
+        # that forms of a stem which the labels do not hold count as much as the known ones.
+        shown = random.random(len(at)) < 0.5
+        logit = bias + np.bincount(row[shown], weight[at[shown]], n)
         error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - label) * balance
-        slope = np.bincount(at, error[row], k) + 1e-5 * weight
+        slope = np.bincount(at[shown], error[row[shown]], k) + 1e-5 * weight
         if swaps:
             change = np.bincount(swap_row, swap_sign * weight[swap_at], swaps)
             slope += 2 * penalty / swaps * np.bincount(swap_at, swap_sign * change[swap_row], k)
