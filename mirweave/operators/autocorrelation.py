@@ -168,7 +168,8 @@ def residue_autocorrelation(seqs: DataFrame, values: dict[str, dict[str, float]]
             xp = x[p]
             mean = xp.mean()
             c = xp - mean
-            ss = float(np.dot(c, c))
+            # A rounded sum of squares need not be 0 when all values are equal.
+            ss = float(np.dot(c, c)) if xp.min() < xp.max() else 0.0
             for d in range(1, nlag + 1):
                 if kind == "nmbroto":
                     out.append(float(np.dot(xp[: n - d], xp[d:])) / (n - d))

@@ -258,12 +258,12 @@ def pr_curve(scores: DataFrame) -> DataFrame:
     return rows.join(_area(pts), GROUP)
 
 
-def _interpolate_on_grid(seg: DataFrame, points: int = GRID_POINTS) -> DataFrame:
+def _interpolate_on_grid(seg: DataFrame, points: int = GRID_POINTS, highest: bool = True) -> DataFrame:
     """Linear interpolation of y(x) at ``points`` evenly spaced x in [0, 1], per group.
 
     ``seg`` holds curve segments (x0, y0) to (x1, y1). Each segment emits the grid
-    points it covers; where segments share a grid point the largest value is kept (the
-    top of a vertical step). Rows are bounded by grid points per segment, so nothing
+    points it covers; where segments share a grid point the highest or the lowest value is
+    kept (the top or the foot of a vertical step). Rows are bounded by grid points per segment, so nothing
     gathers a whole curve into one task.
     """
     seg = seg.filter(F.col("x0").isNotNull() & F.col("x1").isNotNull()
@@ -275,9 +275,9 @@ def _interpolate_on_grid(seg: DataFrame, points: int = GRID_POINTS) -> DataFrame
     ex = seg.filter(k_hi >= k_lo).select(
         *GROUP, "x0", "x1", "y0", "y1", F.explode(F.sequence(k_lo, k_hi)).alias("k"))
     g = F.col("k") / F.lit(points - 1)
-    val = F.when(F.col("x1") == F.col("x0"), F.greatest("y0", "y1")).otherwise(
+    val = F.when(F.col("x1") == F.col("x0"), F.greatest("y0", "y1") if highest else F.least("y0", "y1")).otherwise(
         F.col("y0") + (F.col("y1") - F.col("y0")) * (g - F.col("x0")) / (F.col("x1") - F.col("x0")))
-    return ex.groupBy(*GROUP, "k").agg(F.max(val).alias("y"))
+    return ex.groupBy(*GROUP, "k").agg((F.max(val) if highest else F.min(val)).alias("y"))
 
 
 def _mean_curve(grid: DataFrame, xname: str, yname: str, fold_auc: DataFrame,
@@ -319,11 +319,14 @@ def mean_roc(scores: DataFrame, points: int = GRID_POINTS) -> DataFrame:
 
 
 def mean_pr(scores: DataFrame, points: int = GRID_POINTS) -> DataFrame:
-    """Mean precision-recall curve over folds on an evenly spaced recall grid."""
+    """Mean precision-recall curve over folds on an evenly spaced recall grid.
+
+    Where thresholds share a recall, the lowest one, with the lowest precision, counts.
+    """
     pts = _pr_points(scores)
     seg = pts.select(*GROUP, F.col("prev_recall").alias("x0"), F.col("prev_precision").alias("y0"),
                      F.col("recall").alias("x1"), F.col("precision").alias("y1"))
-    grid = _interpolate_on_grid(seg, points)
+    grid = _interpolate_on_grid(seg, points, highest=False)
     fold_auc = _area(pts)
     return _mean_curve(grid, "recall", "precision", fold_auc, points)
 

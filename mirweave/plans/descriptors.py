@@ -8,8 +8,6 @@ sequence length and keep only rows of that length ('m5c_sites' at 41, 'peptides'
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +31,6 @@ from mirweave.sources.properties import (
     property_values,
 )
 
-log = logging.getLogger(__name__)
 
 SITE_LENGTH = 41
 PEPTIDE_LENGTH = 51
@@ -190,17 +187,11 @@ PC_PSE_DNC_DEFAULT = [
 def pc_pse_dnc(spark, base, names=None):
     """Pseudo dinucleotide composition over the wide default property set.
 
-    Properties of the default list that the property table lacks are skipped and
-    logged; an explicit ``names`` list must be complete.
+    The wide set is spread over the two property tables; a name that neither holds is an
+    error.
     """
-    props = _props(spark, base)
-    if names is None:
-        have = {r["property"] for r in bounded_rows(
-            props.filter(F.col("source") == "di_dna").select("property").distinct())}
-        names = [n for n in PC_PSE_DNC_DEFAULT if n in have]
-        missing = [n for n in PC_PSE_DNC_DEFAULT if n not in have]
-        if missing:
-            log.warning("pc_pse_dnc: %d default properties absent from the table: %s", len(missing), missing)
+    props = _props(spark, base).unionByName(table(spark, base, "wide_properties"))
+    names = PC_PSE_DNC_DEFAULT if names is None else names
     vals = property_values(props, "di_dna", names)
     return ac.pseudo_composition(_nt(spark, base), vals, 2, 2, lam=2, w=0.1)
 

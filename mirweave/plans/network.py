@@ -9,6 +9,7 @@ correlation -> FDR -> significant edges -> signed edges -> undirected graph / no
 from __future__ import annotations
 
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -228,11 +229,21 @@ def expression_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     from mirweave.session import run_dir
     from mirweave.streaming.upsert import run_stream
 
-    target = run_stream(spark, base, run_dir(spark, "expression_upsert"),
-                        glob="mirna_expression.parquet")
+    # The pattern matches the table itself, whether it is one file or a folder of part files.
+    target = run_stream(spark, os.path.join(base, "mirna_expression.parque[t]"),
+                        run_dir(spark, "expression_upsert"))
     return target.current()
 
 
+def run_quality(spark: SparkSession, base: str) -> DataFrame:
+    """Completeness of every array run's loads, and the drift of its pooled reference.
+
+    ``reference_shift`` is the mean difference between the run's values of the pooled reference
+    samples and the mean of the same sample and feature over all runs.
+    """
+    return expr.run_quality(_raw(spark, base), _current(spark, base), table(spark, base, "sample_meta"))
+
+
 def graph_convolution(spark: SparkSession, base: str) -> DataFrame:
     """Two-layer graph convolution (4 -> 32 -> 512, fixed seeded weights) over the
     undirected signed graph, from the scaled node features (nodes without a vector

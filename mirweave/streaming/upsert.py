@@ -114,7 +114,7 @@ class ExpressionUpsert:
             F.col("load.value").alias("value"), F.col("load.loaded_at").alias("loaded_at"))
 
 
-def run_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = 1,
+def run_stream(spark: SparkSession, source: str, root: str, files_per_batch: int = 1000,
                glob: str | None = None, buckets: int = BUCKETS) -> ExpressionUpsert:
     """Stream raw loads from the Parquet folder ``source`` into the target at ``root``
     until every file present has been processed (restartable from ``root/_checkpoint``)."""
