@@ -52,8 +52,9 @@ def _with_label(df: DataFrame) -> DataFrame:
     return df.withColumn("y", F.col("label").cast("double"))
 
 
-def random_forest(trees: int = 100) -> Estimator:
-    return RandomForestClassifier(featuresCol="features", labelCol="y", numTrees=trees, seed=SEED)
+def random_forest(trees: int = 100, depth: int = 12) -> Estimator:
+    """Forest of trees that are deep enough to separate the classes of small leaves."""
+    return RandomForestClassifier(featuresCol="features", labelCol="y", numTrees=trees, maxDepth=depth, seed=SEED)
 
 
 def logistic_regression(reg: float = 0.01) -> Estimator:

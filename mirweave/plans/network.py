@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from mirweave.operators import correlation as corr
 from mirweave.operators import graph as g
+from mirweave.operators import group_difference
 from mirweave.session import checkpointed, table
 from mirweave.sources import catalog as cat
 from mirweave.sources import cohort as coh
@@ -235,6 +236,11 @@ def expression_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     return target.current()
 
 
+def differential_expression(spark: SparkSession, base: str) -> DataFrame:
+    """Features whose expression differs between AD and control samples, cohort by cohort."""
+    return group_difference.differential_expression(sample_feature_values(spark, base), cohort_assembly(spark, base))
+
+
 def run_quality(spark: SparkSession, base: str) -> DataFrame:
     """Completeness of every array run's loads, and the drift of its pooled reference.
 

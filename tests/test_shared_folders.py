@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirweave.functions.components import connected_components
-from mirweave.operators import autocorrelation, graph, metrics
+from mirweave.operators import autocorrelation, graph, group_difference, metrics
 from mirweave.plans import descriptors, network
 
 
@@ -78,3 +78,20 @@ def test_run_quality_adds_up(spark, data_root):
     assert found["n_duplicates"].sum() == raw.count() - raw.distinct().count()
     assert found["n_measured"].sum() == network.expression_ingest(spark, base).count()
     assert (found["n_measured"] <= found["n_expected"]).all() and (found["n_expected"] <= found["n_rows"]).all()
+
+
+def test_differential_expression_of_worked_example(spark):
+    values = {"f": ([1.0, 2.0, 3.0], [4.0, 6.0]), "same": ([1.1, 1.1], [2.2, 2.2]), "few": ([1.0], [1.0, 2.0]),
+              "g": ([1.0, 2.0], [1.0, 2.0])}
+    rows = [(f"{label}{i}", feature, v) for feature, groups in values.items()
+            for label, group in zip(("AD", "NC"), groups, strict=True) for i, v in enumerate(group)]
+    samples = [(f"{label}{i}", "c", label) for label in ("AD", "NC") for i in range(3)]
+    found = {r.feature: r for r in group_difference.differential_expression(
+        spark.createDataFrame(rows, "sample_id string, feature string, value double"),
+        spark.createDataFrame(samples, "sample_id string, cohort string, label string")).collect()}
+    assert set(found) == {"f", "same", "g"}
+    assert found["same"].t is None and found["same"].p is None and found["same"].q is None
+    # t = -3 / sqrt(1/3 + 1) with (4/3)^2 / ((1/3)^2 / 2 + 1) = 1.684 degrees of freedom.
+    assert math.isclose(found["f"].t, -3 / math.sqrt(4 / 3))
+    assert 0.1 < found["f"].p < 0.2 and math.isclose(found["f"].q, 2 * found["f"].p)
+    assert found["g"].t == 0 and found["g"].p == found["g"].q == 1.0
