@@ -19,13 +19,13 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
-from mirweave.functions.ordering import dense_index, running_min, running_sums
+from mirweave.functions.ordering import dense_index
 from mirweave.functions.stats import pearson_pvalue
-from mirweave.session import checkpointed, ship_package
+from mirweave.session import checkpointed, materialise, run_dir, ship_package
 
 BLOCK = 128
 SAMPLES_PER_CHUNK = 20_000
@@ -157,23 +157,37 @@ def pairwise_correlation(values: DataFrame, block: int = BLOCK) -> DataFrame:
     return pearson_from_sums(pair_sums(values, block))
 
 
-def fdr_adjust(pairs: DataFrame) -> DataFrame:
+def fdr_adjust(pairs: DataFrame, bucket_rows: int = 500_000) -> DataFrame:
     """Benjamini-Hochberg q for every pair; null p gives null q.
 
-    Works on the distinct p values: the rank of the last copy of a value is the running
-    count up to it, m p / rank is its step-up value, and q is the running minimum of
-    that from the largest p down, capped at 1. Both running steps are bucketed, so a
-    whole p column never lands in one task.
+    Most pairs of a sparse study share p = 0 or p = 1, whose q is the same. The others are cut
+    by p into ranges of about ``bucket_rows`` pairs and ranked inside their range. The driver
+    gets one count and one minimum per range, from which each range knows what comes before
+    and after it. No pair is joined with another table.
     """
-    pairs = checkpointed(pairs)
-    tested = pairs.filter(F.col("p").isNotNull())
-    m = tested.count()
-    per_p = tested.groupBy("p").agg(F.count(F.lit(1)).alias("cnt"))
-    ranked = running_sums(per_p, [], "p", ["cnt"])
-    ranked = ranked.select("p", (F.lit(float(m)) * F.col("p") / F.col("cum_cnt")).alias("step"))
-    q = running_min(ranked, "p", "step", descending=True).select(
-        "p", F.least(F.lit(1.0), F.col("min_step")).alias("q"))
-    return pairs.join(q, "p", "left").select("a", "b", "r", "p", "q")
+    spark = pairs.sparkSession
+    pairs = materialise(pairs.select("a", "b", "r", "p"), run_dir(spark, "fdr_adjust"))
+    counts = pairs.agg(F.count("p"), F.count_if(F.col("p") <= 0), F.count_if((F.col("p") > 0) & (F.col("p") < 1))).first()
+    tested, zeros, between = counts
+    inside = pairs.filter("p > 0 and p < 1")
+    ranges = max(8, between // bucket_rows)
+    bounds = sorted(set(inside.approxQuantile("p", [i / ranges for i in range(1, ranges)], 0.1 / ranges)))
+    bound_list = F.array(*map(F.lit, bounds)).cast("array<double>")
+    ranged = inside.withColumn("range", F.size(F.filter(bound_list, lambda bound: bound < F.col("p"))))
+    before = {row["range"]: row["count"] for row in ranged.groupBy("range").count().collect()}
+    smaller = [zeros + sum(n for i, n in before.items() if i < k) for k in range(len(bounds) + 1)]
+    own = Window.partitionBy("range")
+    rising = own.orderBy("p").rangeBetween(Window.unboundedPreceding, 0)
+    falling = own.orderBy(F.desc("p")).rangeBetween(Window.unboundedPreceding, 0)
+    rank = F.count("*").over(rising) + F.get(F.array(*map(F.lit, smaller)), F.col("range"))
+    stepped = ranged.withColumn("step", F.lit(float(tested)) * F.col("p") / rank) \
+        .withColumn("least", F.min("step").over(falling))
+    stepped = materialise(stepped, run_dir(spark, "fdr_adjust"))
+    lowest = {row["range"]: row["step"] for row in stepped.groupBy("range").agg(F.min("step").alias("step")).collect()}
+    above = [min([1.0, *(v for i, v in lowest.items() if i > k)]) for k in range(len(bounds) + 1)]
+    adjusted = stepped.select("a", "b", "r", "p", F.least("least", F.get(F.array(*map(F.lit, above)), F.col("range"))).alias("q"))
+    # p = 0 gives q = 0, and p = 1 comes last and gives q = 1.
+    return adjusted.unionByName(pairs.filter("p is null or p <= 0 or p >= 1").withColumn("q", F.col("p")))
 
 
 def significant_edges(adjusted: DataFrame, alpha: float = 0.05, corrected: bool = True) -> DataFrame:

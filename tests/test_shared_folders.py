@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mirweave.functions.components import connected_components
-from mirweave.operators import autocorrelation, graph, group_difference, metrics
+from mirweave.operators import autocorrelation, correlation, graph, group_difference, metrics
 from mirweave.plans import descriptors, network
 
 
@@ -95,3 +95,15 @@ def test_differential_expression_of_worked_example(spark):
     assert math.isclose(found["f"].t, -3 / math.sqrt(4 / 3))
     assert 0.1 < found["f"].p < 0.2 and math.isclose(found["f"].q, 2 * found["f"].p)
     assert found["g"].t == 0 and found["g"].p == found["g"].q == 1.0
+
+
+def test_adjusted_p_values_over_many_ranges(spark):
+    ps = [0.0, 0.0, None, 1.0, 1.0, 0.5, 0.5, *[i**2 / 10_000 for i in range(1, 100)], 1e-9, 0.2, 0.2]
+    rows = [(str(i), "b", 0.1, p) for i, p in enumerate(ps)]
+    found = correlation.fdr_adjust(spark.createDataFrame(rows, "a string, b string, r double, p double"), bucket_rows=5)
+    tested = sorted(p for p in ps if p is not None)
+    expected = {p: min(1.0, *(len(tested) * x / j for j, x in enumerate(tested, 1) if x >= p), 1.0) for p in tested}
+    rows = found.collect()
+    assert len(rows) == len(ps)
+    for row in rows:
+        assert row.q is None if row.p is None else math.isclose(row.q, expected[row.p], abs_tol=1e-15), row
