@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mirweave.operators import correlation as corr
 from mirweave.operators import graph as g
-from mirweave.operators import group_difference
+from mirweave.operators import graph_training, group_difference
 from mirweave.session import checkpointed, table
 from mirweave.sources import catalog as cat
 from mirweave.sources import cohort as coh
@@ -273,22 +273,18 @@ def train_graph_embedding(spark: SparkSession, base: str, dim: int = 512,
     layer; the weights of the epoch with the lowest loss embed every node.
     Returns (node, node_id, is_complement, embedding, best_loss).
     """
-    from mirweave.operators import graph_training as gt
-
-    flagged = _flagged(spark, base)
+    flagged = checkpointed(_flagged(spark, base))
     nodes = checkpointed(g.node_dictionary(flagged))
-    n_nodes = nodes.count()
     feats = g.scale_node_features(node_vectors(spark, base), flagged)
     in_dim = 4
-    start = nodes.join(feats.select("node", "vec"), "node").select("node_id", "vec")
-    und = g.symmetrise_edges(flagged.select("src", "dst", "weight"))
-    keyed = g.rekey_edges(und, nodes)
-    neg = g.negative_edges(und.select("src", "dst"), nodes)
-    neg_keyed = g.rekey_edges(neg.withColumn("weight", F.lit(0.0)), nodes)
-    pairs = keyed.select("src_id", "dst_id", F.lit(1).alias("label")).unionByName(
-        neg_keyed.select("src_id", "dst_id", F.lit(0).alias("label")))
-    trainer = gt.LinkTrainer(start, keyed, pairs, n_nodes, in_dim)
-    emb, history = gt.train_link_embedding(trainer, in_dim, out_dim=dim, epochs=epochs)
+    start = nodes.join(feats.select("node", "vec"), "node", "left").select("node_id", "vec")
+    und = checkpointed(g.symmetrise_edges(flagged.select("src", "dst", "weight")))
+    keyed = checkpointed(g.rekey_edges(und, nodes))
+    neg = g.rekey_edges(g.negative_edges(und.select("src", "dst"), nodes).withColumn("weight", F.lit(0.0)), nodes)
+    pairs = checkpointed(keyed.select("src_id", "dst_id", F.lit(1).alias("label")).unionByName(
+        neg.select("src_id", "dst_id", F.lit(0).alias("label"))))
+    trainer = graph_training.LinkTrainer(graph_training.neighbourhoods(start, keyed, in_dim), pairs)
+    emb, history = graph_training.train_link_embedding(trainer, in_dim, out_dim=dim, epochs=epochs)
     log.info("graph embedding: %d epochs, best loss %.6f", len(history), min(history))
     return nodes.join(emb, "node_id").select(
         "node", "node_id", "is_complement", "embedding",
