@@ -116,6 +116,12 @@ def pearson_pvalue(r: Column, n: Column) -> Column:
     return _pearson_pvalue_udf(r.cast("double"), n.cast("double"))
 
 
+@F.pandas_udf(DoubleType())
+def normal_pvalue(z: pd.Series) -> pd.Series:
+    """Two-sided p-value of z under the standard normal distribution; null z gives null."""
+    return z.map(lambda x: math.erfc(abs(x) / math.sqrt(2)), na_action="ignore").astype(float)
+
+
 def student_t_cdf(t: float, df: float) -> float:
     x = df / (df + t * t)
     tail = 0.5 * float(betainc(df / 2.0, 0.5, x))

@@ -16,6 +16,8 @@ no task holds more than one chunk of samples for two blocks.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from mirweave.functions.ordering import dense_index
-from mirweave.functions.stats import pearson_pvalue
+from mirweave.functions.stats import normal_pvalue, pearson_pvalue
 from mirweave.session import checkpointed, materialise, run_dir, ship_package
 
 BLOCK = 128
@@ -85,17 +87,20 @@ def _block_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def pair_sums(values: DataFrame, block: int = BLOCK,
-              samples_per_chunk: int = SAMPLES_PER_CHUNK) -> DataFrame:
+def pair_sums(values: DataFrame, block: int = BLOCK, samples_per_chunk: int = SAMPLES_PER_CHUNK,
+              groups: Sequence[str] = ()) -> DataFrame:
     """(a, b, n, sa, sb, saa, sbb, sab) for every feature pair a < b sharing a sample.
 
+    With ``groups``, columns of ``values`` that say to which group of samples a value belongs,
+    every group has its own pairs. A sample may be in several groups.
+
     ``values`` has (sample_id, feature, value), one finite value per sample and
     feature. Values are centred on each feature's overall mean first; the Pearson
     statistics are shift invariant and centring keeps the sums well conditioned.
     """
     spark = values.sparkSession
     ship_package(spark)
-    values = checkpointed(values.select("sample_id", "feature", "value"))
+    values = checkpointed(values.select("sample_id", "feature", "value", *groups))
     feats = values.groupBy("feature").agg(F.avg("value").alias("_mu"))
     feats = dense_index(feats, ["feature"], name="_idx")
     n_feats = feats.count()
@@ -105,13 +110,13 @@ def pair_sums(values: DataFrame, block: int = BLOCK,
 
     rows = (
         values.join(feats, "feature")
-        .select("sample_id", "feature",
+        .select("sample_id", "feature", *groups,
                 (F.col("_idx") / block).cast("int").alias("block"),
                 (F.col("_idx") % block).cast("int").alias("pos"),
                 (F.col("value") - F.col("_mu")).alias("x"))
-        .groupBy("sample_id", "block")
+        .groupBy("sample_id", "block", *groups)
         .agg(F.collect_list(F.struct("pos", "x", "feature")).alias("_vals"))
-        .select("sample_id", "block",
+        .select("sample_id", "block", *groups,
                 F.transform("_vals", lambda v: v["pos"]).alias("pos"),
                 F.transform("_vals", lambda v: v["x"]).alias("x"),
                 F.transform("_vals", lambda v: v["feature"]).alias("fname"),
@@ -119,17 +124,22 @@ def pair_sums(values: DataFrame, block: int = BLOCK,
     )
     others = F.sequence(F.lit(0), F.lit(n_blocks - 1))
     sent = rows.select("*", F.explode(others).alias("_other")).select(
-        "sample_id", "block", "pos", "x", "fname", "chunk",
+        "sample_id", "block", "pos", "x", "fname", "chunk", *groups,
         F.least("block", "_other").alias("bi"), F.greatest("block", "_other").alias("bj"))
-    partial = sent.groupBy("bi", "bj", "chunk").applyInPandas(_block_pair_sums, _SUMS)
+
+    def sums(pdf: pd.DataFrame) -> pd.DataFrame:
+        return _block_pair_sums(pdf).assign(**{name: pdf[name].iloc[0] for name in groups})
+
+    schema = StructType([*(values.schema[name] for name in groups), *_SUMS.fields])
+    partial = sent.groupBy("bi", "bj", "chunk", *groups).applyInPandas(sums, schema)
     if chunks == 1:
         return partial
-    return partial.groupBy("a", "b").agg(
+    return partial.groupBy(*groups, "a", "b").agg(
         F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in ("sa", "sb", "saa", "sbb", "sab")])
 
 
 def pearson_from_sums(sums: DataFrame) -> DataFrame:
-    """(a, b, n, r, p) from pair sums.
+    """(a, b, n, r, p) from pair sums, after the columns of their group.
 
     n < 2 gives r = 0, p = 1. Otherwise zero variance on either side gives null r and
     p; n = 2 gives p = 1; else p is the two-sided t-test p-value of r.
@@ -144,7 +154,8 @@ def pearson_from_sums(sums: DataFrame) -> DataFrame:
     r = (F.when(F.col("n") < 2, F.lit(0.0))
          .when(flat_a | flat_b | (va <= 0) | (vb <= 0), F.lit(None).cast("double"))
          .otherwise(r_raw))
-    out = sums.select("a", "b", F.col("n").cast("bigint").alias("n"), r.alias("r"))
+    groups = [name for name in sums.columns if name not in _SUMS.names]
+    out = sums.select(*groups, "a", "b", F.col("n").cast("bigint").alias("n"), r.alias("r"))
     p = (F.when(F.col("n") < 2, F.lit(1.0))
          .when(F.col("r").isNull(), F.lit(None).cast("double"))
          .when(F.col("n") == 2, F.lit(1.0))
@@ -152,13 +163,13 @@ def pearson_from_sums(sums: DataFrame) -> DataFrame:
     return out.withColumn("p", p)
 
 
-def pairwise_correlation(values: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Pearson r and two-sided p for every feature pair a < b sharing a sample."""
-    return pearson_from_sums(pair_sums(values, block))
+def pairwise_correlation(values: DataFrame, block: int = BLOCK, groups: Sequence[str] = ()) -> DataFrame:
+    """Pearson r and two-sided p for every feature pair a < b sharing a sample, group by group."""
+    return pearson_from_sums(pair_sums(values, block, groups=groups))
 
 
 def fdr_adjust(pairs: DataFrame, bucket_rows: int = 500_000) -> DataFrame:
-    """Benjamini-Hochberg q for every pair; null p gives null q.
+    """Add q, the Benjamini-Hochberg adjusted p, to every pair; null p gives null q.
 
     Most pairs of a sparse study share p = 0 or p = 1, whose q is the same. The others are cut
     by p into ranges of about ``bucket_rows`` pairs and ranked inside their range. The driver
@@ -166,7 +177,7 @@ def fdr_adjust(pairs: DataFrame, bucket_rows: int = 500_000) -> DataFrame:
     and after it. No pair is joined with another table.
     """
     spark = pairs.sparkSession
-    pairs = materialise(pairs.select("a", "b", "r", "p"), run_dir(spark, "fdr_adjust"))
+    pairs = materialise(pairs, run_dir(spark, "fdr_adjust"))
     counts = pairs.agg(F.count("p"), F.count_if(F.col("p") <= 0), F.count_if((F.col("p") > 0) & (F.col("p") < 1))).first()
     tested, zeros, between = counts
     inside = pairs.filter("p > 0 and p < 1")
@@ -185,11 +196,71 @@ def fdr_adjust(pairs: DataFrame, bucket_rows: int = 500_000) -> DataFrame:
     stepped = materialise(stepped, run_dir(spark, "fdr_adjust"))
     lowest = {row["range"]: row["step"] for row in stepped.groupBy("range").agg(F.min("step").alias("step")).collect()}
     above = [min([1.0, *(v for i, v in lowest.items() if i > k)]) for k in range(len(bounds) + 1)]
-    adjusted = stepped.select("a", "b", "r", "p", F.least("least", F.get(F.array(*map(F.lit, above)), F.col("range"))).alias("q"))
+    adjusted = stepped.select(*pairs.columns, F.least("least", F.get(F.array(*map(F.lit, above)), F.col("range"))).alias("q"))
     # p = 0 gives q = 0, and p = 1 comes last and gives q = 1.
     return adjusted.unionByName(pairs.filter("p is null or p <= 0 or p >= 1").withColumn("q", F.col("p")))
 
 
+def fdr_adjust_each(pairs: DataFrame, group: str) -> DataFrame:
+    """``fdr_adjust`` within every group of pairs, such as the folds or cohorts of a study."""
+    pairs = materialise(pairs, run_dir(pairs.sparkSession, "fdr_adjust"))
+    names = sorted(row[group] for row in pairs.select(group).distinct().collect())
+    adjusted = [fdr_adjust(pairs.filter(F.col(group) == name)) for name in names]
+    return reduce(DataFrame.unionByName, adjusted, pairs.limit(0).withColumn("q", F.col("p")))
+
+
+def correlation_change(values: DataFrame, samples: DataFrame) -> DataFrame:
+    """Feature pairs whose correlation differs between AD and NC samples, cohort by cohort.
+
+    ``values`` holds (sample_id, feature, value), ``samples`` (sample_id, cohort, label). A pair is
+    compared if both groups have four samples or more with both features and neither is constant.
+    z is the difference of Fisher's transforms over its standard error. Where a correlation is
+    perfect, z, p and q are null. q is adjusted over the pairs of the cohort.
+    """
+    groups = samples.filter(F.col("label").isin("AD", "NC")).select("sample_id", "cohort", "label").distinct()
+    found = pairwise_correlation(values.select("sample_id", "feature", "value").join(groups, "sample_id"),
+                                 groups=["cohort", "label"]).filter("n >= 4 and r is not null")
+    # One row per group, brought side by side by an aggregate.
+    sides = [F.max(F.when(F.col("label") == label, F.col(x))).alias(f"{x}_{label.lower()}")
+             for x in ("n", "r") for label in ("AD", "NC")]
+    both = found.groupBy("cohort", "a", "b").agg(*sides).filter("n_ad is not null and n_nc is not null")
+    error = F.sqrt(1 / (F.col("n_ad") - 3) + 1 / (F.col("n_nc") - 3))
+    perfect = F.greatest(F.abs("r_ad"), F.abs("r_nc")) > 1 - 1e-9
+    z = F.when(~perfect, (F.atanh("r_ad") - F.atanh("r_nc")) / error)
+    return fdr_adjust_each(both.withColumn("z", z).withColumn("p", normal_pvalue(F.col("z"))), "cohort")
+
+
+def deal_folds(samples: DataFrame, folds: int = 5) -> DataFrame:
+    """(sample_id, label, fold): each label's samples, by id, get folds 0, 1, 2 and so on in turn.
+
+    Samples are sorted into ranges, numbered inside them, and shifted by what earlier ranges hold.
+    """
+    spark = samples.sparkSession
+    ranged = samples.select("sample_id", "label").distinct().repartitionByRange("label", "sample_id") \
+        .withColumn("range", F.spark_partition_id())
+    # Written, as the ranges could fall elsewhere if they were computed again.
+    ranged = materialise(ranged, run_dir(spark, "sample_ranges"))
+    sizes = ranged.groupBy("label", "range").count()
+    earlier = F.sum("count").over(Window.partitionBy("label").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
+    before = sizes.select("label", "range", F.coalesce(earlier, F.lit(0)).alias("before"))
+    place = F.row_number().over(Window.partitionBy("label", "range").orderBy("sample_id")) - 1
+    return ranged.withColumn("place", place).join(before, ["label", "range"]) \
+        .select("sample_id", "label", ((F.col("before") + F.col("place")) % folds).cast("int").alias("fold"))
+
+
+def fold_networks(values: DataFrame, dealt: DataFrame, folds: int = 5, alpha: float = 0.05) -> DataFrame:
+    """For every fold, the significant correlations among the samples of the other folds.
+
+    ``values`` holds (sample_id, feature, value), ``dealt`` (sample_id, fold). Returns
+    (fold, a, b, n, r, q) with q, adjusted within the fold, at most ``alpha``.
+    """
+    others = F.array_remove(F.array(*(F.lit(fold) for fold in range(folds))), F.col("fold"))
+    trains = dealt.select("sample_id", F.explode(others).alias("fold"))
+    pairs = pairwise_correlation(values.join(trains, "sample_id"), groups=["fold"])
+    return fdr_adjust_each(pairs, "fold").filter((F.col("q") <= alpha) & (F.col("r") != 0)) \
+        .select("fold", "a", "b", "n", "r", "q")
+
+
 def significant_edges(adjusted: DataFrame, alpha: float = 0.05, corrected: bool = True) -> DataFrame:
     """Pairs whose q (or p when not corrected) is at most ``alpha`` with r non-null and non-zero.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from mirweave.operators import correlation as corr
 from mirweave.operators import graph as g
 from mirweave.operators import graph_training, group_difference
-from mirweave.session import checkpointed, table
+from mirweave.session import checkpointed, materialise, run_dir, table
 from mirweave.sources import catalog as cat
 from mirweave.sources import cohort as coh
 from mirweave.sources import expression as expr
@@ -154,7 +154,24 @@ def pairwise_correlation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fdr_adjust(spark: SparkSession, base: str) -> DataFrame:
-    return corr.fdr_adjust(pairwise_correlation(spark, base))
+    return corr.fdr_adjust(pairwise_correlation(spark, base).select("a", "b", "r", "p"))
+
+
+def disease_network_change(spark: SparkSession, base: str) -> DataFrame:
+    """Feature pairs whose correlation differs between AD and control samples, cohort by cohort."""
+    return corr.correlation_change(sample_feature_values(spark, base), cohort_assembly(spark, base)).select(
+        "cohort", "a", "b", "n_ad", "n_nc", "r_ad", "r_nc", "z", "p", "q")
+
+
+def fold_networks(spark: SparkSession, base: str) -> DataFrame:
+    """The network of significant feature correlations in every fold's training samples.
+
+    The fold of every sample is written to the work folder, so that later steps hold out the
+    same samples.
+    """
+    dealt = materialise(corr.deal_folds(cohort_assembly(spark, base)), run_dir(spark, "sample_folds"))
+    values = sample_feature_values(spark, base).select("sample_id", "feature", "value")
+    return corr.fold_networks(values, dealt.select("sample_id", "fold"))
 
 
 def significant_edges(spark: SparkSession, base: str) -> DataFrame:
@@ -227,7 +244,6 @@ def link_loss(spark: SparkSession, base: str) -> DataFrame:
 
 def expression_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Stream the raw loads into a keyed target table and return its current values."""
-    from mirweave.session import run_dir
     from mirweave.streaming.upsert import run_stream
 
     # The pattern matches the table itself, whether it is one file or a folder of part files.

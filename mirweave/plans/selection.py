@@ -7,6 +7,9 @@ composition (20 features) of labelled peptides.
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +17,8 @@ from mirweave.functions.sequence import RESIDUES
 from mirweave.operators import composition as comp
 from mirweave.operators import selection as sel
 from mirweave.operators.corpus import proteins
-from mirweave.session import table
+from mirweave.session import checkpointed, run_dir, table
+from mirweave.sources.encodings import read_encodings
 
 
 def training_peptides(spark: SparkSession, base: str) -> DataFrame:
@@ -158,3 +162,23 @@ def named_tsv_export(spark: SparkSession, base: str) -> DataFrame:
 
 def write_named_tsv(spark: SparkSession, base: str, out: str) -> None:
     sel.write_lines(named_tsv_export(spark, base), out, ["\t".join(["id", *RESIDUES])])
+
+
+def import_encodings(spark: SparkSession, base: str) -> DataFrame:
+    """Amino acid composition of the labelled peptides, written in every text format and read back.
+
+    Returns (format, id, label, features), a row for every data line of the files.
+    """
+    wide, folder = checkpointed(_aac_wide(spark, base)), run_dir(spark, "encodings")
+    files = {
+        "libsvm": (sel.libsvm_lines(wide), None),
+        "csv": (sel.labelled_delimited_lines(wide, ","), None),
+        "tsv": (sel.labelled_delimited_lines(wide, "\t"), None),
+        "arff": (sel.arff_lines(wide), sel.arff_header("aac", list(RESIDUES))),
+        "named_tsv": (sel.named_tsv_lines(wide), ["\t".join(["id", *RESIDUES])]),
+    }
+    for kind, (lines, header) in files.items():
+        sel.write_lines(lines, os.path.join(folder, kind), header)
+    return reduce(DataFrame.unionByName, (
+        read_encodings(spark, os.path.join(folder, kind), kind).withColumn("format", F.lit(kind)) for kind in files
+    )).select("format", "id", "label", "features")
