@@ -10,6 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Estimator
 from pyspark.ml.classification import (
     LinearSVC,
@@ -22,9 +24,10 @@ from pyspark.ml.feature import PCA, StandardScaler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from mirweave.operators.selection import stratified_folds, wide_values
-from mirweave.session import checkpointed
+from mirweave.session import checkpointed, ship_package
 
 SEED = 17
 # Independent fits submitted at once; Spark schedules their jobs side by side, as
@@ -79,7 +82,9 @@ def training_input(df: DataFrame) -> DataFrame:
 def trainer(est: Estimator) -> Callable[[DataFrame], Callable[[DataFrame], DataFrame]]:
     """train(rows) fits ``est`` once and returns predict(rows) -> (seq_id, label, probs)."""
     def train(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        model = est.fit(training_input(_with_label(rows)))
+        rows = training_input(_with_label(rows))
+        model = est.fit(rows)
+        rows.unpersist()
 
         def predict(df: DataFrame) -> DataFrame:
             out = model.transform(_with_label(df))
@@ -93,25 +98,56 @@ def fit_predict(est: Estimator, train: DataFrame, test: DataFrame) -> DataFrame:
     return trainer(est)(train)(test)
 
 
-def svm_trainer(reg: float = 0.01) -> Callable[[DataFrame], Callable[[DataFrame], DataFrame]]:
-    """Linear support vector classifier with Platt-scaled probabilities.
+def kernel_map(rows: DataFrame, width: float | None = None, landmarks: int = 100) -> Callable[[DataFrame], DataFrame]:
+    """Map ``features`` so that their dot products approach the kernel exp(-width * distance^2).
+
+    The map compares a row with at most ``landmarks`` rows, drawn by a seeded hash, and turns the
+    similarities by the inverse root of the landmarks' own kernel matrix (Nystrom's method).
+    Without ``width``, it is one over the number of features times their variance.
+    """
+    ship_package(rows.sparkSession)
+    drawn = rows.orderBy(F.xxhash64(F.lit(SEED), "seq_id"), "seq_id").limit(landmarks).select("features").collect()
+    marks = np.array([row["features"].toArray() for row in drawn])
+    spread = width or 1 / (marks.shape[1] * max(float(marks.var()), 1e-12))
+
+    def similarity(x: np.ndarray) -> np.ndarray:
+        distance = (x**2).sum(1)[:, None] + (marks**2).sum(1) - 2 * x @ marks.T
+        return np.exp(-spread * np.maximum(distance, 0))
+
+    values, axes = np.linalg.eigh(similarity(marks))
+    kept = values > 1e-9 * values.max()
+    turn = axes[:, kept] / np.sqrt(values[kept])
 
-    MLlib's SVC is linear; the margin is mapped to a probability by a one-feature
-    logistic regression fitted on the training margins.
+    @F.pandas_udf(ArrayType(DoubleType()))
+    def mapped(features: pd.Series) -> pd.Series:
+        return pd.Series(list(similarity(np.stack(features)) @ turn)) if len(features) else features
+
+    return lambda df: df.withColumn("features", array_to_vector(mapped(vector_to_array("features"))))
+
+
+def svm_trainer(reg: float = 0.01, width: float | None = None) -> Callable[[DataFrame], Callable[[DataFrame], DataFrame]]:
+    """Support vector classifier with a Gaussian kernel and Platt-scaled probabilities.
+
+    The kernel is given by ``kernel_map``, on which a linear classifier is fitted. Its margin
+    becomes a probability by a one-feature logistic regression over the training margins.
     """
     def train(rows: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        rows = training_input(_with_label(rows))
+        lift = kernel_map(rows, width)
+        rows = training_input(_with_label(lift(rows)))
         svc = LinearSVC(featuresCol="features", labelCol="y", regParam=reg, tol=SVC_TOL).fit(rows)
 
-        def margin(df):
-            return svc.transform(_with_label(df)).select(
+        def margin(df: DataFrame) -> DataFrame:
+            return svc.transform(df).select(
                 "seq_id", "label", "y",
                 array_to_vector(F.array(F.get(vector_to_array("rawPrediction"), 1))).alias("m"))
 
-        platt = LogisticRegression(featuresCol="m", labelCol="y").fit(training_input(margin(rows)))
+        margins = training_input(margin(rows))
+        platt = LogisticRegression(featuresCol="m", labelCol="y").fit(margins)
+        rows.unpersist()
+        margins.unpersist()
 
         def predict(df: DataFrame) -> DataFrame:
-            out = platt.transform(margin(df))
+            out = platt.transform(margin(_with_label(lift(df))))
             return out.select("seq_id", "label", vector_to_array("probability").alias("probs"))
         return predict
     return train

@@ -130,19 +130,18 @@ def cross_validate(spark: SparkSession, base: str) -> DataFrame:
     return ml.cross_validate(_vectors(spark, base), ml.trainer(ml.random_forest()))
 
 
-def grid_search(spark: SparkSession, base: str, grid=(0.001, 0.01, 0.1, 1.0)) -> DataFrame:
-    """Cross-validated accuracy of the support vector classifier per regularisation."""
+def grid_search(spark: SparkSession, base: str, regs=(0.001, 0.01, 0.1), widths=(1.0, 10.0, 100.0)) -> DataFrame:
+    """Cross-validated accuracy of the support vector classifier per regularisation and kernel width."""
     vecs = checkpointed(_vectors(spark, base))
 
-    def score(reg):
-        cv = ml.cross_validate(vecs, ml.svm_trainer(reg), independent=False)
-        acc = ml.accuracy_of(cv).first()["accuracy"]
-        return (float(reg), float(acc) if acc is not None else None)
+    def score(setting):
+        cv = ml.cross_validate(vecs, ml.svm_trainer(*setting), independent=False)
+        return (*setting, ml.accuracy_of(cv).first()["accuracy"])
 
-    rows = ml.parallel_map(score, grid, workers=len(grid))
-    best = max((r for r in rows if r[1] is not None), key=lambda r: r[1], default=(None, None))
-    out = spark.createDataFrame(rows, "reg_param double, accuracy double")
-    return out.withColumn("best", F.col("reg_param") == F.lit(best[0]))
+    rows = ml.parallel_map(score, itertools.product(regs, widths))
+    best = max((r for r in rows if r[2] is not None), key=lambda r: r[2], default=(None, None))
+    out = spark.createDataFrame(rows, "reg_param double, kernel_width double, accuracy double")
+    return out.withColumn("best", (F.col("reg_param") == F.lit(best[0])) & (F.col("kernel_width") == F.lit(best[1])))
 
 
 def stack_models(spark: SparkSession, base: str, folds: int = 5,
