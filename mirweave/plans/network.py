@@ -285,7 +285,7 @@ def train_graph_embedding(spark: SparkSession, base: str, dim: int = 512,
     convolution (4 -> 32 -> dim) over the undirected signed graph.
 
     Positives are the graph's edges in both directions, negatives as many drawn
-    non-edges; full-batch Adam (rate 1e-4, seed 42) with dropout 0.5 on the hidden
+    non-edges; full-batch Adam (rate 1e-3, seed 42) with dropout 0.5 on the hidden
     layer; the weights of the epoch with the lowest loss embed every node.
     Returns (node, node_id, is_complement, embedding, best_loss).
     """
