@@ -7,7 +7,8 @@ Set relations save most of the work:
   and cut into more blocks than two linked sets can have differences, so linked sets agree
   on at least one whole block. Index lists are kept per block; a set opens only the lists of
   its own blocks and skips all others.
-* Sets that meet in a list form a family. Inside a family one set is compared in full. The
+* Linked sets meet in several lists, while texts that only have a passage in common meet in
+  few. Sets that meet often enough, or in a long list, form a family. Inside a family one set is compared in full. The
   others keep their differences from it, and the similarity of any two of them follows from
   these differences, without reading the sets again.
 """
@@ -28,6 +29,10 @@ from mirweave.session import materialise, run_dir, ship_package
 #: A family is compared in blocks of at most so many sets and about so many n-grams.
 BLOCK_SETS = 1000
 BLOCK_NGRAMS = 400_000
+#: In index lists of up to so many sets, the lists that each pair has in common are counted.
+SHORT_LIST = 16
+#: One block in so many is added to those that differences can reach.
+SPARE = 8
 ODD = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
@@ -62,27 +67,27 @@ def size_classes(percent: int, largest: int) -> np.ndarray:
     return np.array(first)
 
 
-def block_keys(row: np.ndarray, gram: np.ndarray, size: np.ndarray, percent: int, least: int = 1
-               ) -> tuple[np.ndarray, np.ndarray]:
-    """(row, key) for every block of every set.
+def block_keys(row: np.ndarray, gram: np.ndarray, size: np.ndarray, percent: int
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, key, need) for every block of every set.
 
     Sets of size a and b with similarity s differ in at most (1 - s) / (1 + s) x (a + b)
     n-grams. A set is cut for its own size class and for the next one, so that two linked
-    sets have a class in common. Blocks outnumber the differences by a few, because two
-    sets may also agree on an empty block. Such a block gets a key only if a set has so few
-    other blocks that one of them need not be shared. With ``least`` above 1, empty blocks get
-    none, nor do blocks of fewer than ``least`` n-grams in sets large enough to have many
-    others (60 n-grams for each one asked for).
+    sets have a class in common. Blocks outnumber the differences, so linked sets agree on
+    several. They may agree on empty ones, and such a block gets a key only if a set has so
+    few other blocks that one of them need not be shared. ``need`` is the number of keys of
+    the class by which a set outnumbers the differences: two linked sets have at least the
+    smaller one of their needs in common. The upper half of ``need`` names the class.
     """
     classes = size_classes(percent, int(size.max(initial=1)) + 1)
     own = np.searchsorted(classes, size, "right") - 1
     classes = np.append(classes, [classes[-1] * 100 // percent + 1, 0])
-    rows, keys = [], []
+    found = []
     for extra in (0, 1):
         group = own + extra
         largest = classes[group + 1] - 1
         differences = 2 * largest * (100 - percent) // (100 + percent)
-        blocks = np.where((differences > 0) & (size > 0), differences + 3 + differences // 50, 0)
+        blocks = np.where((differences > 0) & (size > 0), differences + 3 + differences // SPARE, 0)
         first = first_of_row(blocks)
         use = blocks[row] > 0
         r, g = row[use], gram[use]
@@ -90,31 +95,63 @@ def block_keys(row: np.ndarray, gram: np.ndarray, size: np.ndarray, percent: int
         total = np.zeros(int(blocks.sum()), np.uint64)
         np.add.at(total, slot, mix(g ^ np.uint64(ODD[2])))
         of = np.repeat(np.arange(len(size)), blocks)
-        count = np.bincount(slot, minlength=len(total))
-        filled = count > 0
+        filled = np.bincount(slot, minlength=len(total)) > 0
         enough = np.bincount(of, filled, len(size)) > differences
         place = np.arange(len(total)) - first[of]
-        emit = (count >= np.clip(size[of] // 60, 1, least)) | ((least == 1) & ~filled & ~enough[of])
+        emit = filled | ~enough[of]
         name = (group[of] << 32 | place).astype(np.uint64)
-        rows.append(of[emit])
-        keys.append(mix(total + mix(name + np.uint64(1)))[emit])
-    return np.concatenate(rows), np.concatenate(keys)
+        need = np.bincount(of, emit, len(size)).astype(np.int64) - differences
+        of, key = of[emit], mix(total + mix(name + np.uint64(1)))[emit]
+        found.append((of, key, (group << 32 | need)[of]))
+    return tuple(np.concatenate(c) for c in zip(*found, strict=True))
 
 
-def _same_list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Edges from each node to the first node of its index list; rows come sorted by list."""
-    last_key = last_leader = None
+def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Which nodes meet in an index list, one row for each list; rows come sorted by list.
+
+    In a list of up to ``SHORT_LIST`` nodes every pair meets. In a longer one each node only
+    meets the first, with a need of 0, which joins them all whatever else they share.
+    """
+    names = ("key", "node", "need")
+    held = [np.zeros(0, np.int64)] * 3
+    long_before = False
+
+    def meet(key: np.ndarray, node: np.ndarray, need: np.ndarray, long_first: bool) -> pa.RecordBatch:
+        group, need = need >> 32, need & 0xFFFFFFFF
+        new = np.concatenate(([True], key[1:] != key[:-1]))
+        start = np.flatnonzero(new)[np.cumsum(new) - 1]
+        many = np.bincount(start, minlength=len(key))[start] > SHORT_LIST
+        many |= long_first & (start == 0)
+        star = np.flatnonzero(many & ~new)
+        found = [(node[star], node[start[star]], group[star], np.zeros(len(star), np.int64))]
+        for step in range(1, SHORT_LIST):
+            a = np.flatnonzero((key[step:] == key[:-step]) & ~many[step:])
+            if not len(a):
+                break
+            found.append((node[a], node[a + step], group[a], np.minimum(need[a], need[a + step])))
+        u, v, group, need = (np.concatenate(c) for c in zip(*found, strict=True))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.minimum(u, v)), pa.array(np.maximum(u, v)), pa.array(group), pa.array(need)],
+            names=["u", "v", "class", "need"])
+
     for batch in batches:
         if not batch.num_rows:
             continue
-        key, node = np.asarray(batch.column("key")), np.asarray(batch.column("node"))
-        new = np.concatenate(([True], key[1:] != key[:-1]))
-        leader = node[np.maximum.accumulate(np.where(new, np.arange(len(key)), 0))]
-        if key[0] == last_key:
-            leader = np.where(key == last_key, last_leader, leader)
-        last_key, last_leader = key[-1], leader[-1]
-        edges = np.unique(np.stack((node, leader))[:, node != leader], axis=1)
-        yield pa.RecordBatch.from_pydict({"u": pa.array(edges[0]), "v": pa.array(edges[1])})
+        rows = [np.concatenate((h, np.asarray(batch.column(n)))) for h, n in zip(held, names, strict=True)]
+        # Copies of a set come from several batches of texts.
+        once = np.concatenate(([True], (rows[0][1:] != rows[0][:-1]) | (rows[1][1:] != rows[1][:-1])))
+        rows = [r[once] for r in rows]
+        key = rows[0]
+        # The last list may go on in the next batch. A long one is passed on by its first node.
+        last = int(np.searchsorted(key, key[-1]))
+        long_last = len(key) - last > SHORT_LIST or long_before and last == 0
+        end = len(key) if long_last else last
+        if end:
+            yield meet(*[r[:end] for r in rows], long_before)
+        held = [r[last:last + 1] if long_last else r[last:] for r in rows]
+        long_before = long_last
+    if len(held[0]) > 1:
+        yield meet(*held, False)
 
 
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -180,7 +217,7 @@ def _compare(percent: int):
 
 
 def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "text",
-                      words_each: int = 5, percent: int = 80, least: int = 5) -> DataFrame:
+                      words_each: int = 5, percent: int = 80) -> DataFrame:
     """(key, n_shingles, component_id, n_links) of every document.
 
     Words are lower-cased (A-Z). Documents link when the Jaccard similarity of their sets of
@@ -188,12 +225,8 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     its whole word sequence as its only n-gram. Null and empty texts have none and link with
     nothing. ``component_id`` is the smallest key that links lead to, the document's own
     included, and ``n_links`` counts the other documents that it links with. Keys should be
-    unique integers; other columns of ``documents`` are not used.
-
-    With ``least`` = 1 the join is exact. Blocks get smaller as ``percent`` falls, and then
-    texts that only have a common passage agree on blocks of one or two n-grams. A higher
-    ``least`` passes over these. At 5 and 80 percent, about one in 50,000 pairs that just
-    reach the threshold is missed, and fewer of the closer ones.
+    unique integers; other columns of ``documents`` are not used. The join is exact at every
+    size of text.
     """
     spark = documents.sparkSession
     ship_package(spark)
@@ -214,9 +247,12 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
         for batch in pieces(batches, "text"):
             row, gram = ngram_sets(batch.column("text"), words_each)
             size, node = _node_ids(row, gram, batch.num_rows)
-            of, list_key = block_keys(row, gram, size, percent, least)
-            list_key, of = distinct_pairs(list_key.view(np.int64), node[of])
-            yield pa.RecordBatch.from_pydict({"key": pa.array(list_key), "node": pa.array(of)})
+            once = np.zeros(len(node), bool)
+            once[np.unique(node, return_index=True)[1]] = True
+            row, gram = row[once[row]], gram[once[row]]
+            of, list_key, need = block_keys(row, gram, np.where(once, size, 0), percent)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list_key.view(np.int64)), pa.array(node[of]), pa.array(need)], names=["key", "node", "need"])
 
     def read_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "text"):
@@ -230,9 +266,11 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     described = stored(source.mapInArrow(describe, "id long, n_shingles long, node long"))
     nodes = described.filter("node is not null").groupBy("node").agg(
         F.min("id").alias("id"), F.count("*").alias("copies"), F.first("n_shingles").alias("size"))
-    met = source.mapInArrow(index, "key long, node long") \
+    met = source.mapInArrow(index, "key long, node long, need long") \
         .repartition("key").sortWithinPartitions("key", "node") \
-        .mapInArrow(_same_list, "u long, v long").distinct()
+        .mapInArrow(_meetings, "u long, v long, class long, need long") \
+        .groupBy("u", "v", "class").agg(F.count("*").alias("lists"), F.min("need").alias("need")) \
+        .filter("lists >= need").select("u", "v")
     met = stored(met)
     ends = met.select(F.explode(F.array("u", "v")).alias("id")).distinct()
     families = connected_components(ends, met).select(F.col("id").alias("node"), F.col("comp").alias("family"))

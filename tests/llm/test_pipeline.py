@@ -33,3 +33,12 @@ def test_stages_take_odd_rows(spark, data_root):
     for table in (docs, docs.limit(0)):
         for name, stage in corpus_pipeline.STAGES:
             assert stage(spark, table, base).count() <= 3 * len(rows), name
+
+
+def test_one_of_each_pair_at_the_threshold_stays(spark, data_root):
+    # Made-up texts: 8 and 9 words have 4 and 5 sequences of five words, of which 4 are shared.
+    pairs = [[f"w{i}x{k}" for k in range(9)] for i in range(3000)]
+    rows = [(2 * i + more, " ".join(words[:8 + more]), "en", "s") for i, words in enumerate(pairs) for more in (0, 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, data_root).select("doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(0, 6000, 2))

@@ -69,7 +69,7 @@ def test_jaccard_join_equals_brute_force(spark, each, percent):
             low, high = sorted((label[a], label[b]))
             label = [low if x == high else x for x in label]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = jaccard_join.similar_documents(rows, words_each=each, percent=percent, least=1).collect()
+    found = jaccard_join.similar_documents(rows, words_each=each, percent=percent).collect()
     assert {(r.doc_id, r.n_shingles, r.component_id, r.n_links) for r in found} == {
         (i, len(sets[i]), label[i], links[i]) for i in range(len(texts))}
 
@@ -77,9 +77,9 @@ def test_jaccard_join_equals_brute_force(spark, each, percent):
 def test_jaccard_join_compares_large_families_in_blocks(spark, monkeypatch):
     texts = near_copies(1, 6)
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    whole = jaccard_join.similar_documents(rows, words_each=3, percent=90, least=1).collect()
+    whole = jaccard_join.similar_documents(rows, words_each=3, percent=90).collect()
     monkeypatch.setattr(jaccard_join, "BLOCK_SETS", 2)
-    parts = jaccard_join.similar_documents(rows, words_each=3, percent=90, least=1).collect()
+    parts = jaccard_join.similar_documents(rows, words_each=3, percent=90).collect()
     assert sorted(whole) == sorted(parts)
 
 
