@@ -92,11 +92,37 @@ def parse(page: str) -> Node:
 
 
 def _aside(node: Node, inside: bool) -> bool:
-    if node.name in ASIDE or node.name == "header" and not inside:
-        return True
+    return node.name in ASIDE or node.name == "header" and not inside
+
+
+def _marked(node: Node) -> bool:
     return bool(node.marks) and not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", node.marks.lower()))
 
 
+def content_holders(root: Node) -> set[int]:
+    """Ids of the elements that hold the page's content, whatever their marks say.
+
+    These are html, body, main and article, what is around them, and elements with more than
+    half of the page's text outside links and side elements. If there is a main or article
+    element, only the text inside counts.
+    """
+    nodes, above, inside = [root], [0], [False]
+    for at, node in enumerate(nodes):
+        for child in node.children:
+            if not isinstance(child, str) and child.name != "a" and child.name not in ASIDE:
+                nodes.append(child)
+                above.append(at)
+                inside.append(inside[at] or child.name in ("main", "article"))
+    everywhere = not any(inside)
+    length = [sum(len(c.strip()) for c in node.children if isinstance(c, str)) if everywhere or within else 0
+              for node, within in zip(nodes, inside, strict=True)]
+    holds = [node.name in ("html", "body", "main", "article") for node in nodes]
+    for at in range(len(nodes) - 1, 0, -1):
+        length[above[at]] += length[at]
+        holds[above[at]] |= holds[at]
+    return {id(node) for node, n, h in zip(nodes, length, holds, strict=True) if h or 2 * n > length[0]}
+
+
 def subtrees(root: Node) -> Iterator[tuple[int, Node]]:
     """(hash, element) of every subtree that can be template, parents after their children."""
     path = [(root, iter(root.children), False, [root.name])]
@@ -125,6 +151,7 @@ def main_text(page: str, template: set[int]) -> str:
     """Text of the blocks that are left when template and side elements are gone."""
     root = parse(page)
     drop = {id(node) for value, node in subtrees(root) if value in template} if template else set()
+    holders: set[int] | None = None
     blocks: list[str] = []
     line: list[str] = []
 
@@ -143,9 +170,15 @@ def main_text(page: str, template: set[int]) -> str:
             if node.name not in INLINE:
                 end_block()
             path.pop()
-        elif isinstance(child, str):
+            continue
+        if isinstance(child, str):
             line.append(child)
-        elif id(child) in drop or _aside(child, inside):
+            continue
+        gone = id(child) in drop or _aside(child, inside)
+        if not gone and _marked(child):
+            holders = content_holders(root) if holders is None else holders
+            gone = id(child) not in holders
+        if gone:
             if child.name not in INLINE:
                 end_block()
         else:

@@ -230,6 +230,16 @@ def test_page_text_drops_what_a_site_repeats(spark):
     assert [found[i] for i in (10, 11, 12, 13)] == ["", "", "cut off", "deep"]
 
 
+@pytest.mark.parametrize("page", [
+    "<body class='has-sidebar'><p>{}</p>{}</body>",
+    "<body><div class='content no-sidebar'><p>{}</p>{}</div></body>",
+    "<body><div class='ad'>An advertisement that is longer than the article</div><article><p>{}</p></article>{}</body>",
+    "<body><div id='social-page'><article class='post comments-open'><p>{}</p></article>{}</div></body>"])
+def test_marks_around_the_content_do_not_remove_it(page):
+    side = "<div class='sidebar'>Other news</div>"
+    assert page_text.main_text(page.format("The text of the article.", side), set()) == "The text of the article."
+
+
 def test_fingerprints_compare_neighbours(spark):
     texts = ["the house and a red door of the old mill", "the house and a red door of the new mill", None, "", "no spots there"]
     rows = spark.createDataFrame([(10 * i, t) for i, t in enumerate(texts)], "doc_id long, text string")
