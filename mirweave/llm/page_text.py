@@ -1,8 +1,8 @@
 """Main text of web pages, by removing what a site repeats on its pages.
 
 Every element of a page outside running text gets a hash of its whole subtree. Spark counts
-on how many differently titled pages of a host each hash occurs. Subtrees that recur on many
-of them are the site's template and are deleted, and so are elements that say themselves that
+on how many pages of a host with different content each hash occurs. Subtrees that recur on
+several of them are the site's template and are deleted, and so are elements that say themselves that
 they are no part of the article. What is left is joined block by block.
 """
 
@@ -150,7 +150,11 @@ def stable_hash(text: str) -> int:
 def main_text(page: str, template: set[int]) -> str:
     """Text of the blocks that are left when template and side elements are gone."""
     root = parse(page)
-    drop = {id(node) for value, node in subtrees(root) if value in template} if template else set()
+    return remaining_text(root, {id(node) for value, node in subtrees(root) if value in template} if template else set())
+
+
+def remaining_text(root: Node, drop: set[int]) -> str:
+    """Text of the blocks outside side elements and those whose ids are in ``drop``."""
     holders: set[int] | None = None
     blocks: list[str] = []
     line: list[str] = []
@@ -195,43 +199,41 @@ def host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
-def extract_text(pages: DataFrame, url: str = "url", page: str = "html", share: float = 0.1,
-                 fewest: int = 3) -> DataFrame:
+def extract_text(pages: DataFrame, url: str = "url", page: str = "html", fewest: int = 3) -> DataFrame:
     """Add text and n_chars to every page; columns of these names are replaced.
 
-    A subtree is template if it occurs under at least ``share`` of a host's different titles
-    and under ``fewest`` of them. Copies of one article have one title, so they do not make
-    its text a template. A host has at most 1 / ``share`` times as many template subtrees as
-    an average page has elements. Pages without a URL count as one host. A null or empty
-    page gives an empty text.
+    A subtree is template if it occurs on at least ``fewest`` pages of a host that differ in
+    the text outside their side elements, however many pages the host has. Copies of one
+    article count once, so they do not make its text a template. Pages without a URL count as
+    one host. A null or empty page gives an empty text.
     """
     spark = pages.sparkSession
     ship_package(spark)
     kept = [c for c in pages.columns if c not in ("text", "n_chars")]
+    identity = F.xxhash64(host(F.col(url)), F.col(page))
 
     def list_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in pieces(batches, "page"):
-            rows = set()
-            for site, content in zip(batch["host"].to_pylist(), batch["page"].to_pylist(), strict=True):
-                title = re.search(r"<title\b[^>]*>(.*?)<", content, re.IGNORECASE | re.DOTALL)
-                title = stable_hash(title[1] if title else content)
-                rows.update((site, value, title) for value, _ in subtrees(parse(content)))
-                rows.add((site, None, title))
-            columns = zip(*rows, strict=True)
+            rows = []
+            for site, name, content in zip(*[batch[c].to_pylist() for c in ("host", "id", "page")], strict=True):
+                root = parse(content)
+                text = stable_hash(remaining_text(root, set()))
+                rows += [(site, name, text, value) for value in {value for value, _ in subtrees(root)}]
+            columns = list(zip(*rows, strict=True)) or [()] * 4
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.int64()), strict=True)],
-                names=["host", "subtree", "title"])
+                [pa.array(c, t) for c, t in zip(columns, (pa.string(), *[pa.int64()] * 3), strict=True)],
+                names=["host", "id", "content", "subtree"])
 
-    found = pages.select(host(F.col(url)).alias("host"), F.col(page).alias("page")).dropna() \
-        .mapInArrow(list_subtrees, "host string, subtree long, title long") \
-        .distinct().groupBy("host", "subtree").count()
     folder = run_dir(spark, "page_text")
+    found = pages.select(host(F.col(url)).alias("host"), identity.alias("id"), F.col(page).alias("page")).dropna() \
+        .mapInArrow(list_subtrees, "host string, id long, content long, subtree long")
     found = materialise(found, os.path.join(folder, "subtrees"))
-    titles = found.filter("subtree is null").select("host", F.col("count").alias("titles"))
-    templates = found.filter("subtree is not null").join(titles, "host") \
-        .filter((F.col("count") >= fewest) & (F.col("count") >= share * F.col("titles"))) \
-        .groupBy("host").agg(F.collect_list("subtree").alias("_template"))
+    repeated = found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count() \
+        .filter(F.col("count") >= fewest).select("host", "subtree")
     # Written and read back, so that Spark knows its size and broadcasts it only while small.
+    repeated = materialise(repeated, os.path.join(folder, "repeated"))
+    templates = found.join(repeated, ["host", "subtree"], "left_semi") \
+        .groupBy(F.col("id").alias("_id")).agg(F.collect_set("subtree").alias("_template"))
     templates = materialise(templates, os.path.join(folder, "templates"))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -243,6 +245,6 @@ def extract_text(pages: DataFrame, url: str = "url", page: str = "html", share:
                 names=[*kept, "text", "n_chars"])
 
     schema = with_fields(pages.select(*kept).schema, "text string, n_chars long")
-    return pages.select(*kept, host(F.col(url)).alias("_host"), F.col(page).alias("_page")) \
-        .join(templates.withColumnRenamed("host", "_host"), "_host", "left") \
+    return pages.select(*kept, identity.alias("_id"), F.col(page).alias("_page")) \
+        .join(templates, "_id", "left") \
         .select(*kept, "_page", "_template").mapInArrow(extract, schema)

@@ -230,6 +230,20 @@ def test_page_text_drops_what_a_site_repeats(spark):
     assert [found[i] for i in (10, 11, 12, 13)] == ["", "", "cut off", "deep"]
 
 
+def test_page_text_drops_menus_of_few_pages_and_of_pages_with_one_title(spark):
+    page = "<title>{}</title><div>{}</div><div><p>Text {}</p></div>"
+    # A section of 4 among 100 pages has its own menu. On the other host all pages have one title.
+    rows = [(i, "http://large/", page.format(i, "Section menu" if i < 4 else f"Own {i}", i)) for i in range(100)]
+    rows += [(100 + i, "http://single/", page.format("Site", "Menu", i)) for i in range(4)]
+    # Copies of one article do not make it a template.
+    rows += [(200 + i, "http://copies/", page.format("Copy", "Intro", 0)) for i in range(4)]
+    found = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[i] for i in (0, 3, 4)] == ["Text 0", "Text 3", "Own 4\nText 4"]
+    assert [found[100 + i] for i in range(4)] == [f"Text {i}" for i in range(4)]
+    assert [found[200 + i] for i in range(4)] == ["Intro\nText 0"] * 4
+
+
 @pytest.mark.parametrize("page", [
     "<body class='has-sidebar'><p>{}</p>{}</body>",
     "<body><div class='content no-sidebar'><p>{}</p>{}</div></body>",
