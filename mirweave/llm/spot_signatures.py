@@ -1,7 +1,8 @@
 """Document fingerprints from the words that follow common words.
 
 Common words are spread over running text, but rare in menus and lists. A signature is a
-chain of content words behind such an anchor. A text's fingerprint is the set of its
+chain of content words behind such an anchor. Where no anchor is near, as in lists, a chain
+starts at every word, so that a fingerprint covers the whole text. A text's fingerprint is the set of its
 signatures, and two texts are as alike as these sets. Sets of very different lengths cannot
 be alike, so only sets whose lengths allow the least likeness are compared at all.
 """
@@ -27,21 +28,26 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int = 2) -> Column:
+def signatures(text: Column, anchors: Sequence[str] = ANCHORS, chain: int = 2, reach: int = 5) -> Column:
     """Sorted distinct signatures of a text, as an array of integers.
 
-    Words are runs of letters and digits in lower case. In a text where no anchor stands
-    before a content word, a chain starts at every word. The last chains may be shorter. A
+    Words are runs of letters and digits in lower case. A chain starts behind every
+    anchor, and at every content word without an anchor among the ``reach`` words before it. In
+    a text of nothing but anchors, a chain starts at every word. The last chains may be shorter. A
     null text, or one without words, has no signatures.
     """
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
 
     def chains(found: Column) -> Column:
+        return _let(F.transform(found, lambda w: w.isin(*anchors)), lambda flags: spots(found, flags))
+
+    def spots(found: Column, flags: Column) -> Column:
         marked = F.transform(found, lambda w, i: F.struct(
-            w.alias("word"), w.isin(*anchors).alias("anchor"),
-            F.coalesce(F.get(found, i - 1).isin(*anchors), F.lit(False)).alias("after")))
+            w.alias("word"), F.get(flags, i).alias("anchor"),
+            (F.coalesce(F.get(flags, i - 1), F.lit(False)) | ~F.array_contains(
+                F.slice(flags, F.greatest(i - reach, F.lit(0)) + 1, F.least(i, F.lit(reach))), True)).alias("starts")))
         return _let(F.filter(marked, lambda w: ~w.anchor), lambda content: F.filter(
-            F.transform(content, lambda w, i: F.when(w.after, F.hash(
+            F.transform(content, lambda w, i: F.when(w.starts, F.hash(
                 w.word, *[F.get(content, i + k).word for k in range(1, chain)]))), lambda h: h.isNotNull()))
 
     def every_word(found: Column) -> Column:

@@ -266,6 +266,14 @@ def test_fingerprints_compare_neighbours(spark):
     assert near[1].near == 0.0 and near[2].near == 1.0
 
 
+def test_fingerprints_cover_lists_with_a_stray_anchor(spark):
+    kept = [f"item{i}" for i in range(40)]
+    texts = [" ".join([*kept, *[f"{end}{i}" for i in range(20)], "a", "last", end]) for end in ("old", "new")]
+    a, b = [F.lit(t) for t in texts]
+    near = spark.range(1).select(spot_signatures.likeness(spot_signatures.signatures(a), spot_signatures.signatures(b))).first()[0]
+    assert near > 0.4
+
+
 def test_edited_texts_of_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.001")
     documents = spark.read.parquet(f"{base}/documents.parquet").orderBy("doc_id").collect()
