@@ -11,6 +11,7 @@ from mirweave.llm import (
     language_spans,
     mixing,
     page_text,
+    passage_quality,
     quality_rules,
     sharding,
     spot_signatures,
@@ -101,3 +102,11 @@ def language_model_scores(spark: SparkSession, base: str) -> DataFrame:
     return backoff_model.score_texts(documents, model).select(
         "doc_id", (fold(7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def passage_quality_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Quality of every document, by a model of the labelled ones outside fold 0 of 5."""
+    documents = table(spark, base, "documents")
+    model = passage_quality.fit(documents, table(spark, base, "labels").filter(fold(5) != 0))
+    rows = documents.select("doc_id", (fold(5) == 0).alias("held_out"), "text")
+    return passage_quality.score_quality(rows, model).drop("text")
