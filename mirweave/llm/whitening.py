@@ -28,6 +28,8 @@ from mirweave.session import ship_package
 NOTHING = 1e-10
 #: Share of a number that may be lost when the mean is taken from it.
 ROUNDING = 1e-14
+#: Bytes of vectors that one task of a step goes through, where there are enough for all cores.
+TASK_BYTES = 64_000_000
 
 
 @dataclass(frozen=True)
@@ -63,8 +65,14 @@ def _rows(vectors: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return usable, rows[finite]
 
 
-def _blocks(vectors: DataFrame, column: str, width: int) -> RDD:
-    """The usable vectors as matrices, kept in the executors' memory or on their disks."""
+def _blocks(vectors: DataFrame, column: str, width: int, count: int) -> RDD:
+    """The usable vectors as matrices, kept in the executors' memory or on their disks.
+
+    Every step runs a task for each partition, so small ones are put together. ``count`` is about
+    the number of vectors.
+    """
+    tasks = max(vectors.sparkSession.sparkContext.defaultParallelism, -(-count * width * 8 // TASK_BYTES))
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _rows(batch.column(0), width)[1]
@@ -72,7 +80,7 @@ def _blocks(vectors: DataFrame, column: str, width: int) -> RDD:
                 yield pa.RecordBatch.from_pydict({"rows": [rows.tobytes()]})
 
     return vectors.select(column).mapInArrow(pack, "rows binary").rdd \
-        .map(lambda row: np.frombuffer(row["rows"]).reshape(-1, width)).persist(StorageLevel.MEMORY_AND_DISK)
+        .map(lambda row: np.frombuffer(row["rows"]).reshape(-1, width)).coalesce(tasks).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _total(blocks: RDD, part: Callable[[np.ndarray], np.ndarray], zero: np.ndarray) -> np.ndarray:
@@ -129,7 +137,7 @@ def fit(vectors: DataFrame, column: str = "embedding", components: int = 32) ->
     sizes = vectors.groupBy(F.size(column).alias("size")).count().filter("size > 0") \
         .orderBy(F.desc("count"), F.desc("size")).first()
     width = sizes["size"] if sizes else 0
-    blocks = _blocks(vectors, column, width)
+    blocks = _blocks(vectors, column, width, sizes["count"] if sizes else 0)
     count, *sums = _total(blocks, lambda rows: np.append(len(rows), rows.sum(0)), np.zeros(width + 1))
     if not count:
         return Whitening(0, np.zeros(width), np.zeros((width, 0)), np.zeros(0), 0.0)
@@ -173,11 +181,10 @@ def whiten(vectors: DataFrame, model: Whitening, column: str = "embedding") -> D
 
 def identity_error(whitened: DataFrame, column: str = "whitened") -> float:
     """Largest difference between the covariance of whitened vectors and the identity matrix."""
-    size = whitened.filter(F.col(column).isNotNull()).select(F.size(column).alias("size")).first()
-    width = size["size"] if size else 0
-    if not width:
+    width, count = whitened.agg(F.max(F.size(column)), F.count(column)).first()
+    if not count or not width:
         return 0.0
-    blocks = _blocks(whitened, column, width)
+    blocks = _blocks(whitened, column, width, count)
     count, *sums = _total(blocks, lambda rows: np.append(len(rows), rows.sum(0)), np.zeros(width + 1))
     mean = np.array(sums) / count
     found = _total(blocks, lambda rows: (rows - mean).T @ (rows - mean), np.zeros((width, width))) / count
