@@ -84,8 +84,9 @@ def _blocks(vectors: DataFrame, column: str, width: int, count: int) -> RDD:
 
 
 def _total(blocks: RDD, part: Callable[[np.ndarray], np.ndarray], zero: np.ndarray) -> np.ndarray:
-    """Sum of ``part`` over all blocks, added up in a tree."""
-    return blocks.treeAggregate(zero, lambda total, rows: total + part(rows), np.add)
+    """Sum of ``part`` over all blocks. Those of many partitions are first added up in tasks."""
+    depth = 1 if blocks.getNumPartitions() <= 500 else 2
+    return blocks.treeAggregate(zero, lambda total, rows: total + part(rows), np.add, depth)
 
 
 def bidiagonalise(step: Callable[[np.ndarray], np.ndarray], width: int, seed: int = 7
