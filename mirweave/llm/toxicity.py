@@ -189,13 +189,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     kept = [c for c in documents.columns if c not in ("score", "predicted")]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "_text", 4_000_000):
-            row, at = _hits(Words(batch.column("_text")), model.features)
+        for batch in pieces(batches, text, 1_000_000):
+            row, at = _hits(Words(batch.column(text)), model.features)
             logit = model.bias + np.bincount(row, model.weights[at], batch.num_rows)
             value = 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], pa.array(value), pa.array(value >= 0.5).cast(pa.int32())],
+                [*batch.columns, pa.array(value), pa.array(value >= 0.5).cast(pa.int32())],
                 names=[*kept, "score", "predicted"])
 
     schema = with_fields(documents.select(*kept).schema, "score double, predicted int")
-    return documents.select(*kept, F.col(text).alias("_text")).mapInArrow(score, schema)
+    return documents.select(*kept).mapInArrow(score, schema)
