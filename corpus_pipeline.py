@@ -18,8 +18,13 @@ from mirweave.session import materialise, run_dir, table
 
 
 def _packed(docs: DataFrame) -> DataFrame:
-    """The whole row as one column beside its text, so that no added column can clash."""
-    return docs.select(F.struct(*docs.columns).alias("document"), "text")
+    """The text and, as one column, the rest of the row, so that no added column can clash."""
+    return docs.select(F.struct(*(c for c in docs.columns if c != "text")).alias("rest"), "text")
+
+
+def _unpacked(packed: DataFrame, columns: list[str]) -> DataFrame:
+    """The rows as they were before ``_packed``."""
+    return packed.select(*(F.col("text") if c == "text" else F.col("rest")[c].alias(c) for c in columns))
 
 
 def _identity(docs: DataFrame) -> Column:
@@ -30,7 +35,7 @@ def _identity(docs: DataFrame) -> Column:
 def remove_toxic(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labels table, scores below one half."""
     model = toxicity.fit(docs, table(spark, base, "labels"))
-    return toxicity.score_toxicity(_packed(docs), model).filter("predicted = 0").select("document.*")
+    return _unpacked(toxicity.score_toxicity(_packed(docs), model).filter("predicted = 0"), docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
@@ -42,8 +47,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, base: str) -> Dat
     model = language_spans.fit(docs)
     if not model.languages:
         return docs
-    return language_spans.label_languages(_packed(docs), model) \
-        .filter("lang_pred != 'und' and score >= 0.5").select("document.*")
+    found = language_spans.label_languages(_packed(docs), model).filter("lang_pred != 'und' and score >= 0.5")
+    return _unpacked(found, docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
