@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mirweave.functions.stats import pearson_pvalue
+from mirweave.functions.stats import normal_pvalue, pearson_pvalue
+from mirweave.operators.correlation import fdr_adjust
 
 
-def differential_expression(values: DataFrame, samples: DataFrame) -> DataFrame:
+def welch_tests(values: DataFrame, samples: DataFrame) -> DataFrame:
     """Welch's t-test of AD against NC samples for every cohort and feature.
 
     ``values`` holds (sample_id, feature, value), ``samples`` (sample_id, cohort, label). A
     feature is tested in a cohort if each group has two values or more. Where all values are
     equal within both groups, t, p and q are null. q is the Benjamini-Hochberg adjusted p over
-    the cohort's tests.
+    the cohort's tests, and u_ad and u_nc are the squared errors of the two means.
     """
     known = samples.filter(F.col("label").isin("AD", "NC")).select("sample_id", "cohort", "label")
     stats = []
@@ -39,4 +42,37 @@ def differential_expression(values: DataFrame, samples: DataFrame) -> DataFrame:
     ranked = tested.withColumn("_scaled", F.col("p") * tests / (tests - F.rank().over(falling) + 1))
     q = F.least(F.lit(1.0), F.min("_scaled").over(falling.rangeBetween(Window.unboundedPreceding, 0)))
     return ranked.withColumn("q", F.when(F.col("p").isNotNull(), q)).select(
-        "cohort", "feature", "n_ad", "n_nc", "mean_ad", "mean_nc", "difference", "t", "p", "q")
+        "cohort", "feature", "n_ad", "n_nc", "mean_ad", "mean_nc", "u_ad", "u_nc", "difference", "t", "p", "q")
+
+
+def differential_expression(values: DataFrame, samples: DataFrame) -> DataFrame:
+    """The results of ``welch_tests`` without the errors of the means."""
+    return welch_tests(values, samples).drop("u_ad", "u_nc")
+
+
+def replicated_markers(tests: DataFrame) -> DataFrame:
+    """One difference per feature from the ``welch_tests`` of two or more cohorts, whatever their p.
+
+    Cohorts weigh by the inverse of their squared error, to which tau2 is added: the variance
+    between cohorts beyond what their errors explain (a random-effects model by DerSimonian and Laird).
+    ``same_direction`` tells whether all cohorts differ in the same direction.
+    """
+    each = tests.filter("t is not null").select("feature", F.col("difference").alias("d"), (F.col("u_ad") + F.col("u_nc")).alias("u"))
+    # A feature has one row per cohort, so its tests fit into one row.
+    found = each.groupBy("feature").agg(F.array_sort(F.collect_list(F.struct("u", "d"))).alias("tests"), F.count("*").cast("int").alias("n_cohorts")) \
+        .filter("n_cohorts > 1")
+
+    def total(value: Callable[[Column], Column]) -> Column:
+        return F.aggregate(F.transform("tests", value), F.lit(0.0), lambda a, b: a + b)
+
+    found = found.select("*", total(lambda t: 1 / t["u"]).alias("w"), total(lambda t: 1 / t["u"] ** 2).alias("w2"),
+                         total(lambda t: t["d"] / t["u"]).alias("wd"))
+    found = found.withColumn("excess", total(lambda t: (t["d"] - F.col("wd") / F.col("w")) ** 2 / t["u"]) - F.col("n_cohorts") + 1)
+    found = found.withColumn("tau2", F.greatest(F.lit(0.0), F.col("excess") / (F.col("w") - F.col("w2") / F.col("w"))))
+    found = found.withColumn("v", total(lambda t: 1 / (t["u"] + F.col("tau2"))))
+    found = found.withColumn("difference", total(lambda t: t["d"] / (t["u"] + F.col("tau2"))) / F.col("v")) \
+        .withColumn("std_error", 1 / F.sqrt("v")).withColumn("z", F.col("difference") / F.col("std_error"))
+    same = F.forall("tests", lambda t: t["d"] > 0) | F.forall("tests", lambda t: t["d"] < 0)
+    return fdr_adjust(found.select("feature", "n_cohorts", "difference", "std_error", "tau2", "z",
+                                   normal_pvalue(F.col("z")).alias("p"), same.alias("same_direction"))).select(
+        "feature", "n_cohorts", "difference", "std_error", "tau2", "z", "p", "q", "same_direction")

@@ -456,3 +456,46 @@ def model_fold_summary(report: DataFrame) -> DataFrame:
                       F.when(ok, F.col("_mean")).alias("mean"), F.when(ok, F.col("_sd")).alias("sd"),
                       F.when(ok, F.col("_mean") - half).alias("lower"),
                       F.when(ok, F.col("_mean") + half).alias("upper"))
+
+
+def fold_metrics(report: DataFrame) -> DataFrame:
+    """(study, model, descriptor, fold, metric, value): accuracy and the averages of a classification report."""
+    prefix = F.when(F.col("class") == "macro avg", "macro_").otherwise("weighted_")
+    averages = F.array(*(F.struct(F.concat(prefix, F.lit(m)).alias("metric"), F.col(m).alias("value"))
+                         for m in ("precision", "recall", "f1")))
+    accuracy = F.array(F.struct(F.lit("accuracy").alias("metric"), F.col("precision").alias("value")))
+    return report.filter(F.col("class").isin("accuracy", "macro avg", "weighted avg")) \
+        .select(*GROUP, F.inline(F.when(F.col("class") == "accuracy", accuracy).otherwise(averages)))
+
+
+def missing_folds(report: DataFrame) -> DataFrame:
+    """(study, model, descriptor, fold) of every fold that the study has, but not this model."""
+    folds = report.select("study", "fold").distinct()
+    return report.select(*MODEL).distinct().join(folds, "study").join(report.select(*GROUP), GROUP, "left_anti").select(*GROUP)
+
+
+def compare_models(report: DataFrame) -> DataFrame:
+    """Every two models of a study against each other, metric by metric, over the folds that both have.
+
+    Returns (study, model_a, descriptor_a, model_b, descriptor_b, metric, n, missing, difference, sd,
+    lower, upper, wins_a, wins_b), where a comes before b by name. ``missing`` counts folds that only one
+    of them has. The difference is a's value less b's, with a 95% t-interval; one below 1e-9 is a draw.
+    """
+    from mirweave.session import ship_package
+
+    ship_package(report.sparkSession)
+    values = fold_metrics(report)
+    sizes = values.groupBy(*MODEL, "metric").agg(F.count("*").alias("folds"))
+    values = values.join(sizes, [*MODEL, "metric"])
+    a, b = (values.select("study", "fold", "metric", *(F.col(c).alias(f"{c}_{side}") for c in ("model", "descriptor", "value", "folds")))
+            for side in "ab")
+    before = F.struct("model_a", "descriptor_a") < F.struct("model_b", "descriptor_b")
+    apart = F.col("value_a") - F.col("value_b")
+    both = a.join(b, ["study", "fold", "metric"]).filter(before).withColumn("d", F.when(F.abs(apart) < 1e-9, 0.0).otherwise(apart))
+    found = both.groupBy("study", "model_a", "descriptor_a", "model_b", "descriptor_b", "metric").agg(
+        F.count("*").cast("int").alias("n"), (F.first("folds_a") + F.first("folds_b") - 2 * F.count("*")).cast("int").alias("missing"),
+        F.avg("d").alias("difference"), F.coalesce(F.stddev_samp("d"), F.lit(0.0)).alias("sd"),
+        F.count_if(F.col("d") > 0).cast("int").alias("wins_a"), F.count_if(F.col("d") < 0).cast("int").alias("wins_b"))
+    half = F.when(F.col("n") > 1, _t975((F.col("n") - 1).cast("double")) * F.col("sd") / F.sqrt("n")).otherwise(0.0)
+    return found.select("study", "model_a", "descriptor_a", "model_b", "descriptor_b", "metric", "n", "missing", "difference", "sd",
+                        (F.col("difference") - half).alias("lower"), (F.col("difference") + half).alias("upper"), "wins_a", "wins_b")

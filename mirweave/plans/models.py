@@ -10,7 +10,7 @@ import itertools
 
 from pyspark.ml.feature import Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mirweave.functions.sequence import RESIDUES
@@ -21,8 +21,8 @@ from mirweave.operators import learners as ml
 from mirweave.operators import metrics as mt
 from mirweave.operators import neighbours as nb
 from mirweave.operators import selection as sel
-from mirweave.operators.corpus import equal_length, proteins
-from mirweave.plans.network import catalog_load
+from mirweave.operators.corpus import equal_length, nucleotides, proteins
+from mirweave.plans.network import catalog_load, read_fasta
 from mirweave.session import checkpointed, table
 from mirweave.sources.properties import pair_values
 
@@ -125,6 +125,40 @@ def mlp(spark: SparkSession, base: str) -> DataFrame:
     return ml.fit_predict(ml.mlp(len(RESIDUES)), train, test)
 
 
+def one_hot(sequence: Column, letters: str, length: int) -> Column:
+    """Vector with a 1 for the letter at each of ``length`` positions; other letters have none."""
+    return array_to_vector(F.array(*(F.when(F.substring(sequence, i, 1) == letter, 1.0).otherwise(0.0)
+                                     for i in range(1, length + 1) for letter in letters)))
+
+
+def score_sites(windows: DataFrame, examples: DataFrame, length: int = 41) -> DataFrame:
+    """Add probability and predicted to ``windows``: whether each ``sequence`` holds a modification site.
+
+    ``examples`` is (sequence, label). Sequences are cleaned nucleotides; those that are not ``length``
+    symbols long are no examples and get null. So do all windows if the examples lack a label.
+    """
+    known = examples.filter((F.length("sequence") == length) & F.col("label").isin(0, 1)) \
+        .select(one_hot(F.col("sequence"), "ACGT", length).alias("features"), F.col("label").cast("double").alias("y"))
+    known = ml.training_input(known)
+    fits = F.length("sequence") == length
+    if known.select("y").distinct().count() < 2:
+        return windows.withColumns({"probability": F.lit(None).cast("double"), "predicted": F.lit(None).cast("int")})
+    model = ml.logistic_regression().fit(known)
+    known.unpersist()
+    scored = model.transform(windows.withColumn("features", one_hot(F.col("sequence"), "ACGT", length)))
+    value = F.when(fits, F.get(vector_to_array("probability"), 1))
+    return scored.select(*windows.columns, value.alias("probability")) \
+        .withColumn("predicted", (F.col("probability") >= 0.5).cast("int"))
+
+
+def score_uploads(spark: SparkSession, base: str) -> DataFrame:
+    """Predicted modification sites among the RNA windows of all uploads, by the labelled corpus."""
+    corpus = nucleotides(table(spark, base, "seq_corpus"), ["m5c_sites"], strip=False).filter("role = 'training'")
+    uploads = read_fasta(spark, base).filter(F.col("file_name").contains(".rna."))
+    return score_sites(uploads, corpus.select(F.col("s").alias("sequence"), "label")) \
+        .select("file_name", "record_no", "name", "probability", "predicted")
+
+
 def cross_validate(spark: SparkSession, base: str) -> DataFrame:
     """Five-fold out-of-fold forest probabilities and fold-mean independent-set scores."""
     return ml.cross_validate(_vectors(spark, base), ml.trainer(ml.random_forest()))

@@ -11,16 +11,20 @@ from __future__ import annotations
 import logging
 import os
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from mirweave.operators import correlation as corr
 from mirweave.operators import graph as g
-from mirweave.operators import graph_training, group_difference
+from mirweave.operators import graph_training, group_difference, similarity
 from mirweave.session import checkpointed, materialise, run_dir, table
 from mirweave.sources import catalog as cat
 from mirweave.sources import cohort as coh
 from mirweave.sources import expression as expr
+from mirweave.sources.fasta import empty_records
 from mirweave.sources.fasta import read_fasta as _read_fasta
 from mirweave.sources.properties import bounded_rows
 from mirweave.sources.properties import property_table as _property_table
@@ -31,6 +35,10 @@ TARGET_COHORT = "coast_2023"
 # Tokens of the sequence encoder: the four RNA bases; every other letter is 0.
 TOKEN_CODES = {"A": 2, "U": 3, "G": 4, "C": 5}
 TOKEN_LENGTH = 440
+#: Length of the node vectors that training starts from: the shares of the four bases.
+NODE_FEATURES = 4
+#: Length of the learnt node vectors.
+VECTOR_LENGTH = 512
 
 
 def _raw(spark, base):
@@ -257,6 +265,35 @@ def differential_expression(spark: SparkSession, base: str) -> DataFrame:
     return group_difference.differential_expression(sample_feature_values(spark, base), cohort_assembly(spark, base))
 
 
+def replicated_markers(spark: SparkSession, base: str) -> DataFrame:
+    """One AD-control difference per feature from all cohorts, to find markers that hold beyond one of them."""
+    tests = group_difference.welch_tests(sample_feature_values(spark, base), cohort_assembly(spark, base))
+    return group_difference.replicated_markers(tests)
+
+
+def similar_patients(spark: SparkSession, base: str) -> DataFrame:
+    """The ten samples with the most similar expression profile for every study sample."""
+    return similarity.similar_samples(sample_feature_values(spark, base), cohort_assembly(spark, base))
+
+
+def sample_table(spark: SparkSession, base: str) -> DataFrame:
+    """The harmonised samples of all cohorts, written to the work folder.
+
+    Beside them lies a count of samples that lack metadata, and of metadata without expression.
+    """
+    folder, current = run_dir(spark, "samples"), _current(spark, base)
+    coh.metadata_coverage(table(spark, base, "sample_meta"), current).write.parquet(os.path.join(folder, "coverage"))
+    return materialise(cohort_assembly(spark, base), os.path.join(folder, "samples"))
+
+
+def sequence_table(spark: SparkSession, base: str) -> DataFrame:
+    """The records of all FASTA uploads, written to the work folder, with a list of those without a sequence."""
+    folder = run_dir(spark, "fasta_records")
+    records = materialise(read_fasta(spark, base), os.path.join(folder, "records"))
+    empty_records(records).write.parquet(os.path.join(folder, "empty"))
+    return records
+
+
 def run_quality(spark: SparkSession, base: str) -> DataFrame:
     """Completeness of every array run's loads, and the drift of its pooled reference.
 
@@ -279,29 +316,61 @@ def graph_convolution(spark: SparkSession, base: str) -> DataFrame:
     return g.graph_convolution(start, und)
 
 
-def train_graph_embedding(spark: SparkSession, base: str, dim: int = 512,
-                          epochs: int = 249) -> DataFrame:
-    """512-wide node embeddings learnt by link prediction with the two-layer graph
-    convolution (4 -> 32 -> dim) over the undirected signed graph.
+def embed_networks(spark: SparkSession, base: str, significant: DataFrame, out_dim: int = VECTOR_LENGTH) -> DataFrame:
+    """Node vectors learnt on the signed network of every ``graph``.
 
-    Positives are the graph's edges in both directions, negatives as many drawn
-    non-edges; full-batch Adam (rate 1e-3, seed 42) with dropout 0.5 on the hidden
-    layer; the weights of the epoch with the lowest loss embed every node.
-    Returns (node, node_id, is_complement, embedding, best_loss).
+    ``significant`` is (graph, a, b, r). Returns (graph, node, node_id, is_complement, embedding, loss),
+    where loss is that of the last round of training.
     """
-    flagged = checkpointed(_flagged(spark, base))
-    nodes = checkpointed(g.node_dictionary(flagged))
-    feats = g.scale_node_features(node_vectors(spark, base), flagged)
-    in_dim = 4
-    start = nodes.join(feats.select("node", "vec"), "node", "left").select("node_id", "vec")
-    und = checkpointed(g.symmetrise_edges(flagged.select("src", "dst", "weight")))
-    keyed = checkpointed(g.rekey_edges(und, nodes))
-    neg = g.rekey_edges(g.negative_edges(und.select("src", "dst"), nodes).withColumn("weight", F.lit(0.0)), nodes)
-    pairs = checkpointed(keyed.select("src_id", "dst_id", F.lit(1).alias("label")).unionByName(
-        neg.select("src_id", "dst_id", F.lit(0).alias("label"))))
-    trainer = graph_training.LinkTrainer(graph_training.neighbourhoods(start, keyed, in_dim), pairs)
-    emb, history = graph_training.train_link_embedding(trainer, in_dim, out_dim=dim, epochs=epochs)
-    log.info("graph embedding: %d epochs, best loss %.6f", len(history), min(history))
-    return nodes.join(emb, "node_id").select(
-        "node", "node_id", "is_complement", "embedding",
-        F.lit(float(min(history))).alias("best_loss"))
+    key = ["graph"]
+    flagged = checkpointed(g.signed_edges_flagged(significant, key))
+    nodes = checkpointed(g.node_dictionary(flagged, key))
+    features = g.scale_node_features(node_vectors(spark, base), flagged, key).select("graph", "node", "vec")
+    start = nodes.join(features, ["graph", "node"], "left").select("graph", "node_id", "vec")
+    edges = g.rekey_edges(g.symmetrise_edges(flagged, key), nodes, key)
+    vectors, losses = graph_training.embed_graphs(start, edges, NODE_FEATURES, out_dim)
+    log.info("graph embedding, losses of all rounds: %s", losses)
+    last = [(graph, float(loss[-1])) for graph, loss in losses.items()]
+    schema = StructType([flagged.schema["graph"], StructField("loss", DoubleType())])
+    return nodes.join(vectors, ["graph", "node_id"]).join(spark.createDataFrame(last, schema), "graph") \
+        .select("graph", "node", "node_id", "is_complement", "embedding", "loss")
+
+
+def train_graph_embedding(spark: SparkSession, base: str, dim: int = VECTOR_LENGTH) -> DataFrame:
+    """Node vectors of the signed network of all study samples, learnt by link prediction.
+
+    Returns (node, node_id, is_complement, embedding, loss). See ``operators.graph_training``.
+    """
+    significant = significant_edges(spark, base).select(F.lit(0).alias("graph"), "a", "b", "r")
+    return embed_networks(spark, base, significant, dim).drop("graph")
+
+
+def patient_graph_embedding(spark: SparkSession, base: str) -> DataFrame:
+    """(fold, sample_id, held_out, embedding) of every study sample in every fold.
+
+    A fold's network comes from its training samples, and so do the node vectors learnt on it,
+    which are written to the work folder. A sample's embedding is the mean of the vectors of the
+    features it has, weighted by their values. It is null if it has none, or if the values add up to 0.
+    """
+    dealt = materialise(corr.deal_folds(cohort_assembly(spark, base)).select("sample_id", "fold"), run_dir(spark, "sample_folds"))
+    values = checkpointed(sample_feature_values(spark, base).select("sample_id", "feature", "value"))
+    return embed_patients(spark, base, values, dealt)
+
+
+def embed_patients(spark: SparkSession, base: str, values: DataFrame, dealt: DataFrame) -> DataFrame:
+    """``patient_graph_embedding`` of (sample_id, feature, value) with folds (sample_id, fold)."""
+    significant = corr.fold_networks(values, dealt).withColumnRenamed("fold", "graph")
+    vectors = embed_networks(spark, base, significant).withColumnRenamed("graph", "fold")
+    vectors = materialise(vectors, run_dir(spark, "fold_node_vectors"))
+    nodes = vectors.filter("not is_complement").select("fold", F.col("node").alias("feature"), array_to_vector("embedding").alias("vec"))
+    # Values of either sign are weights here, so their sizes weigh the mean and their signs turn the vectors.
+    weighed = values.join(dealt.select("sample_id"), "sample_id").join(nodes, "feature").filter("value != 0").select(
+        "fold", "sample_id", "value", F.abs("value").alias("size"),
+        F.when(F.col("value") > 0, F.col("vec")).otherwise(array_to_vector(F.transform(vector_to_array("vec"), lambda x: -x))).alias("vec"))
+    means = weighed.groupBy("fold", "sample_id").agg(
+        vector_to_array(Summarizer.mean(F.col("vec"), F.col("size"))).alias("mean"), F.try_divide(F.sum("size"), F.sum("value")).alias("scale"))
+    means = means.select("fold", "sample_id", F.when(F.col("scale").isNotNull(), F.transform("mean", lambda x: x * F.col("scale"))).alias("embedding"))
+    folds = F.explode(F.sequence(F.lit(0), F.lit(4))).alias("fold")
+    every = dealt.select("sample_id", F.col("fold").alias("own"), folds)
+    return every.join(means, ["fold", "sample_id"], "left") \
+        .select("fold", "sample_id", (F.col("own") == F.col("fold")).alias("held_out"), "embedding")

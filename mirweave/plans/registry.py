@@ -8,12 +8,14 @@ into that form without the training data.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -69,7 +71,8 @@ def _places(models: DataFrame, views: str) -> DataFrame:
     return names.withColumn("view", view)
 
 
-def fit_models(samples: DataFrame, inputs: DataFrame, folder: str, trees: int = 100) -> DataFrame:
+def fit_models(samples: DataFrame, inputs: DataFrame, folder: str, trees: int = 100,
+               combinations: Sequence[str] = COMBINATIONS) -> DataFrame:
     """Fit and save a forest for every combination of views: (views, n_samples, classes, features).
 
     ``samples`` is (sample_id, label). The returned table is written to ``folder`` as well.
@@ -79,11 +82,11 @@ def fit_models(samples: DataFrame, inputs: DataFrame, folder: str, trees: int =
              "prod": F.array(*(F.lit(f"prod_{d}") for d in range(4))), "meta": F.array(*map(F.lit, METADATA))}
     seen = inputs.agg(names["expr"].alias("expr")).select("expr", names["prod"].alias("prod"), names["meta"].alias("meta"))
     lists = seen.select(F.inline(F.array(*(F.struct(
-        F.lit(views).alias("views"), F.concat(*views.split("_")).alias("features")) for views in COMBINATIONS))))
+        F.lit(views).alias("views"), F.concat(*views.split("_")).alias("features")) for views in combinations))))
     lists = checkpointed(lists)
     widths = {row["views"]: row["width"] for row in lists.select("views", F.size("features").alias("width")).collect()}
     rows = []
-    for views in COMBINATIONS:
+    for views in combinations:
         vectors = feature_vectors(samples, inputs, _places(lists, views), widths[views])
         vectors = checkpointed(vectors.filter(F.col("n_views") == len(views.split("_"))))
         sizes = {row["label"]: row["count"] for row in vectors.groupBy("label").count().collect()}
@@ -119,12 +122,12 @@ def write_scores(scored: DataFrame, views: str, folder: str, results: str) -> No
         F.lit(folder).alias("run"), F.lit(views).alias("views"), "n", "accuracy").write.mode("append").parquet(results)
 
 
-def model_registry(spark: SparkSession, base: str, target: str = network.TARGET_COHORT) -> DataFrame:
-    """Forests of AD against NC on every combination of views, saved and tried on the target cohort.
+def train_on_others(spark: SparkSession, base: str, target: str, combinations: Sequence[str] = COMBINATIONS
+                    ) -> tuple[str, DataFrame, DataFrame, DataFrame]:
+    """Save forests of AD against NC, fitted on all cohorts but ``target``.
 
-    Returns the table of saved models: (views, n_samples, classes, features). Models, reports and
-    confusion matrices lie in a new folder of the work folder; ``model_results`` there gets a row
-    for every model and run.
+    Returns the models' folder, the target's samples (sample_id, label), the inputs of all samples
+    and the table of models.
     """
     folder = run_dir(spark, "model_registry")
     samples = checkpointed(network.cohort_assembly(spark, base).filter(F.col("label").isin(LABELS))
@@ -132,9 +135,47 @@ def model_registry(spark: SparkSession, base: str, target: str = network.TARGET_
     inputs = checkpointed(sample_inputs(spark, base, samples))
     sides = [samples.filter(side).select("sample_id", "label") for side in (F.col("cohort") != target, F.col("cohort") == target)]
     train, test = (checkpointed(side) for side in sides)
-    models = fit_models(train, inputs.join(train.select("sample_id"), "sample_id", "left_semi"), folder)
+    known = inputs.join(train.select("sample_id"), "sample_id", "left_semi")
+    return folder, test, inputs, fit_models(train, known, folder, combinations=combinations)
+
+
+def model_registry(spark: SparkSession, base: str, target: str = network.TARGET_COHORT) -> DataFrame:
+    """Forests of AD against NC on every combination of views, saved and tried on the target cohort.
+
+    Returns the table of saved models: (views, n_samples, classes, features). Models, reports and
+    confusion matrices lie in a new folder of the work folder; ``model_results`` there gets a row
+    for every model and run.
+    """
+    folder, test, inputs, models = train_on_others(spark, base, target)
     fitted = [row["views"] for row in models.filter("n_samples > 0").select("views").collect()]
     for views in fitted:
         write_scores(score_samples(test, inputs, folder, views), views, folder,
                      os.path.join(work_dir(spark), "model_results"))
     return models.select("views", "n_samples", "classes", "features")
+
+
+def saved_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """(views, feature, importance, rank) of every input of every model saved in ``folder``.
+
+    The importance is the input's share in the fall of impurity, averaged over the trees of the
+    forest that have a split. Rank 1 is the highest importance; equal ones follow the feature's name.
+    """
+    models = spark.read.parquet(os.path.join(folder, "models"))
+
+    def of_model(views: str) -> DataFrame:
+        shares = RandomForestClassificationModel.load(os.path.join(folder, views)).featureImportances.toArray()
+        return models.filter(F.col("views") == views).select("views", F.posexplode("features").alias("at", "feature")) \
+            .select("views", "feature", F.get(F.lit(shares), F.col("at")).alias("importance"))
+
+    fitted = [row["views"] for row in models.filter("n_samples > 0").select("views").collect()]
+    nothing = models.filter("n_samples = 0").select("views", F.explode("features").alias("feature"), F.lit(0.0).alias("importance"))
+    best = Window.partitionBy("views").orderBy(F.desc("importance"), "feature")
+    return reduce(DataFrame.unionByName, map(of_model, fitted), nothing).withColumn("rank", F.row_number().over(best))
+
+
+def feature_importance(spark: SparkSession, base: str, target: str = network.TARGET_COHORT) -> DataFrame:
+    """The inputs of all saved diagnosis forests by how much they contribute, also written beside the models."""
+    folder = train_on_others(spark, base, target)[0]
+    ranked = saved_importance(spark, folder)
+    ranked.write.partitionBy("views").parquet(os.path.join(folder, "importance"))
+    return spark.read.schema(ranked.schema).parquet(os.path.join(folder, "importance"))
