@@ -228,3 +228,36 @@ def test_model_fold_summary_needs_two_folds(spark):
         "weighted_precision", "weighted_recall", "weighted_f1"}
     single = got[("m2", "accuracy")]
     assert single["n"] == 1 and single["mean"] is None and single["lower"] is None
+
+
+@pytest.mark.parametrize("dims", [2, 12])
+def test_pivot_index_finds_all_near_points(spark, monkeypatch, dims):
+    from mirweave.operators import pivots
+
+    monkeypatch.setattr(pivots, "CELL_ROWS", 8)
+    monkeypatch.setattr(pivots, "BLOCK_ROWS", 50)
+    rng = np.random.default_rng(dims)
+    x = np.concatenate((rng.normal(size=(300, dims)), rng.normal(size=(80, dims)) * 0.01, np.ones((3, dims))))
+    rows = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(x)], "seq_id long, label int, vec array<double>")
+    radius = rng.random(len(x)) * dims**0.5
+    queries = rows.join(spark.createDataFrame(list(enumerate(radius.tolist())), "seq_id long, radius double"), "seq_id")
+    met = pivots.meetings(rows, queries, pivots.pivot_index(rows, len(x))).toPandas()
+    pairs = []
+    for _, group in met.groupby(["cell", "i", "j"]):
+        q, t = (group.loc[group["is_query"] == side, "seq_id"] for side in (True, False))
+        assert len(t) < 100
+        pairs += [(a, b) for a in q for b in t]
+    assert len(pairs) == len(set(pairs)) and len(pairs) < len(x) ** 2
+    near = np.argwhere(np.linalg.norm(x[:, None] - x, axis=2) <= radius[:, None])
+    assert set(map(tuple, near.tolist())) <= set(pairs)
+
+
+def test_dbscan_sends_on_few_links(spark):
+    # All 400 made-up points lie within eps of each other.
+    rng = np.random.default_rng(0)
+    rows = [(i, True, 1, v) for i, v in enumerate(rng.random((400, 2)).tolist())]
+    import pandas as pd
+
+    group = pd.DataFrame(rows, columns=["seq_id", "is_query", "label", "vec"])
+    links = cl.core_links(pd.concat((group, group.assign(is_query=False))), 2.0)
+    assert len(links) == 800 and (links["v"] == 0).all()
