@@ -18,9 +18,9 @@ from mirweave.operators import alignment as al
 from mirweave.operators import clustering as cl
 from mirweave.operators import composition as comp
 from mirweave.operators import learners as ml
-from mirweave.operators import metrics as mt
 from mirweave.operators import neighbours as nb
 from mirweave.operators import selection as sel
+from mirweave.operators import stacking
 from mirweave.operators.corpus import equal_length, nucleotides, proteins
 from mirweave.plans.network import catalog_load, read_fasta
 from mirweave.session import checkpointed, table
@@ -178,39 +178,9 @@ def grid_search(spark: SparkSession, base: str, regs=(0.001, 0.01, 0.1), widths=
     return out.withColumn("best", (F.col("reg_param") == F.lit(best[0])) & (F.col("kernel_width") == F.lit(best[1])))
 
 
-def stack_models(spark: SparkSession, base: str, folds: int = 5,
-                 min_models: int | None = None) -> DataFrame:
-    """Logistic regression stacked on the stored out-of-fold class-1 scores.
-
-    Per binary study and descriptor, every subset of at least ``min_models`` models
-    (default: all of them) forms the features; each fold is scored by a stacker
-    trained on the other folds. Returns (study, descriptor, models, fold, accuracy).
-    """
-    scores = mt.binary_rows(table(spark, base, "fold_scores"))
-    combos = scores.select("study", "descriptor", "model").distinct().collect()
-    by_key: dict[tuple[str, str], list[str]] = {}
-    for r in combos:
-        by_key.setdefault((r["study"], r["descriptor"]), []).append(r["model"])
-    results = None
-    for (study, desc), models in sorted(by_key.items()):
-        models = sorted(models)
-        part = scores.filter((F.col("study") == study) & (F.col("descriptor") == desc))
-        wide = part.groupBy("seq_id", "label", "fold").pivot("model", models).agg(F.first("score"))
-        wide = checkpointed(wide.na.fill(0.0, subset=models))
-        for size in range(min_models or len(models), len(models) + 1):
-            for subset in itertools.combinations(models, size):
-                vec = wide.select("seq_id", "label", "fold",
-                                  array_to_vector(F.array(*[F.col(m) for m in subset])).alias("features"))
-                def fold_acc(k, vec=vec, subset=subset, study=study, desc=desc):
-                    pred = ml.fit_predict(ml.logistic_regression(), vec.filter(F.col("fold") != k),
-                                          vec.filter(F.col("fold") == k))
-                    return ml.accuracy_of(pred).select(
-                        F.lit(study).alias("study"), F.lit(desc).alias("descriptor"),
-                        F.lit("+".join(subset)).alias("models"), F.lit(k).alias("fold"), "accuracy")
-
-                for acc in ml.parallel_map(fold_acc, range(1, folds + 1)):
-                    results = acc if results is None else results.unionByName(acc)
-    return results
+def stack_models(spark: SparkSession, base: str) -> DataFrame:
+    """Accuracy of logistic regressions stacked on every subset of two or more stored models, fold by fold."""
+    return stacking.stack_models(table(spark, base, "fold_scores"))
 
 
 # --- unsupervised --------------------------------------------------------------------
