@@ -1,10 +1,11 @@
 """Lag-based descriptors: auto/cross covariance, pseudo compositions, sequence order.
 
 Every one of these combines property values of symbols (or words) at positions i and
-i+d for many lags d. Per sequence that is a few small vector products, so each
-descriptor is a numpy kernel applied to Arrow batches of sequences by a pandas UDF and
-returning a fixed-order value array; the rows are then expanded in place against the
-literal list of feature names. Sequences are independent, so nothing is shuffled.
+i+d for many lags d. A whole Arrow batch of sequences is read as one array of letter codes,
+in which every sequence has its stretch. A lag is then one product of two shifted arrays,
+summed sequence by sequence, so there is no Python call per sequence. Values come back
+in a fixed order and are expanded in place against the literal list of feature names.
+Sequences are independent, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -33,26 +34,60 @@ _NT = _codes(NUCLEOTIDES)
 _AA = _codes(RESIDUES)
 
 
-def word_index(s: str, k: int, table: np.ndarray = _NT, base: int = 4) -> np.ndarray:
-    """Index of every overlapping k-letter word, in lexical order of the alphabet."""
-    c = table[np.frombuffer(s.encode("ascii"), dtype=np.uint8)]
-    n = len(c) - k + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.int64)
-    idx = np.zeros(n, dtype=np.int64)
-    for j in range(k):
-        idx = idx * base + c[j:j + n]
-    return idx
+class Words:
+    """All overlapping k-letter words of a batch of sequences, by their place in lexical order.
 
+    ``row`` tells whose word it is and ``count`` how many a sequence has.
+    """
 
-def apply_kernel(seqs: DataFrame, kernel: Callable[[str], np.ndarray], names: Sequence[str],
+    def __init__(self, sequences: pa.Array, k: int = 1, table: np.ndarray = _NT, base: int = 4):
+        sequences = sequences.cast(pa.large_string())
+        ends = np.frombuffer(sequences.buffers()[1], np.int64)[sequences.offset:sequences.offset + len(sequences) + 1]
+        letters = np.frombuffer(sequences.buffers()[2] or b"", np.uint8)[ends[0]:ends[-1]]
+        length = np.diff(ends)
+        self.count = np.maximum(length - k + 1, 0)
+        self.row = np.repeat(np.arange(len(length)), self.count)
+        start = np.arange(len(self.row)) - np.repeat(np.cumsum(self.count) - self.count - (ends[:-1] - ends[0]), self.count)
+        code, self.index = table[letters], np.zeros(len(start), np.int64)
+        for j in range(k):
+            self.index = self.index * base + code[start + j]
+
+    def sums(self, values: np.ndarray, lag: int = 0) -> np.ndarray:
+        """Sum over every sequence of ``values``, one for each word that has another one ``lag`` places on.
+
+        Values may have further columns. A sequence without such a word gets 0.
+        """
+        inside = self.row[lag:] == self.row[:len(self.row) - lag]
+        flat = values.reshape(len(values), -1)[inside]
+        row, width = self.row[:len(self.row) - lag][inside], flat.shape[1]
+        total = np.zeros((len(self.count), width))
+        start = np.flatnonzero(np.diff(row, prepend=-1))
+        if len(start):
+            total[row[start]] = np.add.reduceat(flat, start)
+        return total.reshape(len(self.count), *values.shape[1:])
+
+    def frequencies(self, words: int) -> np.ndarray:
+        """How often each of the ``words`` possible words occurs in each sequence."""
+        return np.bincount(self.row * words + self.index, minlength=len(self.count) * words).reshape(-1, words).astype(float)
+
+
+def lagged(values: np.ndarray, lag: int) -> tuple[np.ndarray, np.ndarray]:
+    """The values of all words but the last ``lag``, and those ``lag`` places on."""
+    return values[:len(values) - lag], values[lag:]
+
+
+def apply_kernel(seqs: DataFrame, kernel: Callable[[pa.Array], np.ndarray], names: Sequence[str],
                  col: str = "s") -> DataFrame:
-    """Run ``kernel`` on each sequence and expand its values into (seq_id, feature, value)."""
+    """Run ``kernel`` on batches of sequences and expand its values into (seq_id, feature, value).
+
+    The kernel returns a row of values, in the order of ``names``, for each sequence.
+    """
     ship_package(seqs.sparkSession)
 
-    @F.pandas_udf(ArrayType(DoubleType()))
-    def _run(batch: pd.Series) -> pd.Series:
-        return pd.Series([kernel(s).tolist() for s in batch])
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def _run(batch: pa.Array) -> pa.Array:
+        values = kernel(batch) if len(batch) else np.zeros((0, len(names)))
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * len(names), pa.int32()), pa.array(values.ravel()))
 
     names_lit = F.array(*[F.lit(n) for n in names])
     vals = _run(F.col(col))
@@ -64,8 +99,9 @@ def apply_kernel(seqs: DataFrame, kernel: Callable[[str], np.ndarray], names: Se
 
 
 def _prop_matrix(values: dict[str, dict[str, float]], k: int) -> np.ndarray:
+    """A row of property values for every word."""
     words = kmers(NUCLEOTIDES, k)
-    return np.array([[values[p][w] for w in words] for p in values], dtype=float)
+    return np.array([[values[p][w] for p in values] for w in words], dtype=float).reshape(len(words), len(values))
 
 
 # --- nucleotide auto and cross covariance ---------------------------------------------
@@ -85,16 +121,17 @@ def covariance(seqs: DataFrame, values: dict[str, dict[str, float]], k: int = 2,
              if mode in ("cc", "acc") else [])
     names = [f"{props[a]}.lag{d}" for a, _ in auto for d in range(1, lag + 1)]
     names += [f"{props[a]}.{props[b]}.lag{d}" for a, b in cross for d in range(1, lag + 1)]
+    one, other = np.array(auto + cross, int).reshape(-1, 2).T
 
-    def kernel(s: str) -> np.ndarray:
-        v = mat[:, word_index(s, k)]
-        c = v - v.mean(axis=1, keepdims=True)
-        t = c.shape[1]
+    def kernel(batch: pa.Array) -> np.ndarray:
+        words = Words(batch, k)
+        v = mat[words.index]
+        c = v - (words.sums(v) / words.count[:, None])[words.row]
         out = []
-        for a, b in auto + cross:
-            for d in range(1, lag + 1):
-                out.append(float(np.dot(c[a, : t - d], c[b, d:])) / (t - d))
-        return np.array(out)
+        for d in range(1, lag + 1):
+            here, there = lagged(c, d)
+            out.append(words.sums(here[:, one] * there[:, other], d) / (words.count - d)[:, None])
+        return np.stack(out, axis=2)
 
     eligible = seqs.filter(F.length("s") >= lag + k + 1)
     return apply_kernel(eligible, kernel, names)
@@ -102,6 +139,11 @@ def covariance(seqs: DataFrame, values: dict[str, dict[str, float]], k: int = 2,
 
 # --- pseudo compositions -------------------------------------------------------------
 
+def _composed(counts: np.ndarray, theta: np.ndarray, w: float) -> np.ndarray:
+    """Counts and weighted factors, both divided by 1 + the weighted sum of the factors."""
+    return np.hstack((counts, w * theta)) / (1 + w * theta.sum(1, keepdims=True))
+
+
 def pseudo_composition(seqs: DataFrame, values: dict[str, dict[str, float]], k_theta: int,
                        k_freq: int, lam: int = 2, w: float = 0.1, series: bool = False) -> DataFrame:
     """Word frequencies plus sequence-order factors, both divided by D = 1 + w * sum(theta).
@@ -119,34 +161,31 @@ def pseudo_composition(seqs: DataFrame, values: dict[str, dict[str, float]], k_t
     else:
         names = words + [f"lambda.{d}" for d in range(1, lam + 1)]
 
-    def kernel(s: str) -> np.ndarray:
-        v = mat[:, word_index(s, k_theta)]
-        t = v.shape[1]
-        thetas = []
-        for d in range(1, lam + 1):
-            if series:
-                thetas += [float(np.mean(v[p, : t - d] * v[p, d:])) for p in range(len(props))]
-            else:
-                thetas.append(float(np.mean(np.mean((v[:, : t - d] - v[:, d:]) ** 2, axis=0))))
-        idx = word_index(s, k_freq)
-        counts = np.bincount(idx, minlength=len(words)).astype(float)
-        freq = counts / len(idx) if len(idx) else counts * 0.0
-        theta = np.array(thetas)
-        dd = 1.0 + w * theta.sum()
-        return np.concatenate([freq / dd, w * theta / dd])
+    def kernel(batch: pa.Array) -> np.ndarray:
+        found, counted = Words(batch, k_theta), Words(batch, k_freq)
+        theta = _products(found, mat[found.index], lam) if series else _differences(found, mat[found.index], lam)
+        return _composed(counted.frequencies(len(words)) / np.maximum(counted.count, 1)[:, None], theta, w)
 
     eligible = seqs.filter(F.length("s") >= lam + k_theta)
     return apply_kernel(eligible, kernel, names)
 
 
+def _products(words: Words, v: np.ndarray, lam: int) -> np.ndarray:
+    """Per lag and property, the mean product of values that far apart."""
+    return np.hstack([words.sums(np.multiply(*lagged(v, d)), d) / (words.count - d)[:, None] for d in range(1, lam + 1)])
+
+
+def _differences(words: Words, v: np.ndarray, lam: int) -> np.ndarray:
+    """Per lag, the mean squared difference of values that far apart, over all properties."""
+    return np.stack([words.sums((np.subtract(*lagged(v, d)) ** 2).mean(1), d) / (words.count - d) for d in range(1, lam + 1)], axis=1)
+
+
 # --- residue autocorrelation ---------------------------------------------------------
 
-def _residue_matrix(values: dict[str, dict[str, float]], standardise: bool) -> np.ndarray:
-    rows = []
-    for p in values:
-        vals = zscore_over_residues(values[p], RESIDUES) if standardise else values[p]
-        rows.append([vals[r] for r in RESIDUES])
-    return np.array(rows, dtype=float)
+def _residue_matrix(values: dict[str, dict[str, float]]) -> np.ndarray:
+    """A row of standardised property values for every residue."""
+    scaled = [zscore_over_residues(values[p], RESIDUES) for p in values]
+    return np.array([[vals[r] for vals in scaled] for r in RESIDUES], dtype=float)
 
 
 def residue_autocorrelation(seqs: DataFrame, values: dict[str, dict[str, float]], nlag: int = 30,
@@ -157,45 +196,40 @@ def residue_autocorrelation(seqs: DataFrame, values: dict[str, dict[str, float]]
     property variance is 0.
     """
     props = list(values)
-    mat = _residue_matrix(values, True)
+    mat = _residue_matrix(values)
     names = [f"{p}.lag{d}" for p in props for d in range(1, nlag + 1)]
 
-    def kernel(s: str) -> np.ndarray:
-        x = mat[:, word_index(s, 1, _AA, 20)]
-        n = x.shape[1]
+    def kernel(batch: pa.Array) -> np.ndarray:
+        words = Words(batch, 1, _AA, 20)
+        x, n = mat[words.index], words.count[:, None]
+        c = x - (words.sums(x) / n)[words.row]
+        # A rounded sum of squares need not be 0 when all values are equal.
+        first = x[np.cumsum(words.count) - words.count]
+        differ = words.sums((x != first[words.row]).astype(float)) > 0
+        squares = np.where(differ, words.sums(c**2), np.nan)
         out = []
-        for p in range(len(props)):
-            xp = x[p]
-            mean = xp.mean()
-            c = xp - mean
-            # A rounded sum of squares need not be 0 when all values are equal.
-            ss = float(np.dot(c, c)) if xp.min() < xp.max() else 0.0
-            for d in range(1, nlag + 1):
-                if kind == "nmbroto":
-                    out.append(float(np.dot(xp[: n - d], xp[d:])) / (n - d))
-                elif kind == "moran":
-                    num = float(np.dot(c[: n - d], c[d:])) / (n - d)
-                    out.append(num / (ss / n) if ss != 0 else np.nan)
-                else:
-                    num = float(np.sum((xp[: n - d] - xp[d:]) ** 2))
-                    out.append((n - 1) / (2 * (n - d)) * num / ss if ss != 0 else np.nan)
-        return np.array(out)
+        for d in range(1, nlag + 1):
+            if kind == "nmbroto":
+                out.append(words.sums(np.multiply(*lagged(x, d)), d) / (n - d))
+            elif kind == "moran":
+                out.append(words.sums(np.multiply(*lagged(c, d)), d) / (n - d) / (squares / n))
+            else:
+                out.append((n - 1) / (2 * (n - d)) * words.sums(np.subtract(*lagged(x, d)) ** 2, d) / squares)
+        return np.stack(out, axis=2)
 
     eligible = seqs.filter(F.length("s") > nlag)
     return apply_kernel(eligible, kernel, names)
 
 
+# --- sequence order ------------------------------------------------------------------
+
 def _pair_matrix(pairs: dict[str, float]) -> np.ndarray:
-    m = np.zeros((20, 20))
-    for i, a in enumerate(RESIDUES):
-        for j, b in enumerate(RESIDUES):
-            m[i, j] = pairs.get(a + b, 0.0)
-    return m
+    return np.array([[pairs.get(a + b, 0.0) for b in RESIDUES] for a in RESIDUES])
 
 
-def _taus(x: np.ndarray, m: np.ndarray, nlag: int) -> np.ndarray:
-    n = len(x)
-    return np.array([float(np.sum(m[x[: n - d], x[d:]] ** 2)) for d in range(1, nlag + 1)])
+def _taus(words: Words, matrix: np.ndarray, nlag: int) -> np.ndarray:
+    """Per lag, the sum of squared distances of residues that far apart."""
+    return np.stack([words.sums(matrix[lagged(words.index, d)] ** 2, d) for d in range(1, nlag + 1)], axis=1)
 
 
 def soc_number(seqs: DataFrame, matrices: dict[str, dict[str, float]], nlag: int = 30) -> DataFrame:
@@ -203,12 +237,10 @@ def soc_number(seqs: DataFrame, matrices: dict[str, dict[str, float]], nlag: int
     mats = {name: _pair_matrix(p) for name, p in matrices.items()}
     names = [f"{m}.lag{d}" for m in mats for d in range(1, nlag + 1)]
 
-    def kernel(s: str) -> np.ndarray:
-        x = word_index(s, 1, _AA, 20)
-        n = len(x)
-        out = [t / (n - d) for m in mats.values()
-               for d, t in zip(range(1, nlag + 1), _taus(x, m, nlag))]
-        return np.array(out)
+    def kernel(batch: pa.Array) -> np.ndarray:
+        words = Words(batch, 1, _AA, 20)
+        pairs = words.count[:, None] - np.arange(1, nlag + 1)
+        return np.hstack([_taus(words, m, nlag) / pairs for m in mats.values()])
 
     return apply_kernel(seqs.filter(F.length("s") > nlag), kernel, names)
 
@@ -222,15 +254,9 @@ def qs_order(seqs: DataFrame, matrices: dict[str, dict[str, float]], nlag: int =
     for m in mats:
         names += [f"{m}.Xr.{r}" for r in RESIDUES] + [f"{m}.Xd.{d}" for d in range(1, nlag + 1)]
 
-    def kernel(s: str) -> np.ndarray:
-        x = word_index(s, 1, _AA, 20)
-        counts = np.bincount(x, minlength=20).astype(float)
-        out = []
-        for m in mats.values():
-            tau = _taus(x, m, nlag)
-            dd = 1.0 + w * tau.sum()
-            out += list(counts / dd) + list(w * tau / dd)
-        return np.array(out)
+    def kernel(batch: pa.Array) -> np.ndarray:
+        words = Words(batch, 1, _AA, 20)
+        return np.hstack([_composed(words.frequencies(20), _taus(words, m, nlag), w) for m in mats.values()])
 
     return apply_kernel(seqs.filter(F.length("s") > nlag), kernel, names)
 
@@ -238,18 +264,12 @@ def qs_order(seqs: DataFrame, matrices: dict[str, dict[str, float]], nlag: int =
 def paac(seqs: DataFrame, values: dict[str, dict[str, float]], lam: int = 30, w: float = 0.05) -> DataFrame:
     """Pseudo amino acid composition: raw counts / D ('Xc1.X') and w theta(d) / D
     ('Xc2.lambda<d>'), theta(d) = mean_i mean_p (x_p(s_i) - x_p(s_{i+d}))^2."""
-    mat = _residue_matrix(values, True)
+    mat = _residue_matrix(values)
     names = [f"Xc1.{r}" for r in RESIDUES] + [f"Xc2.lambda{d}" for d in range(1, lam + 1)]
 
-    def kernel(s: str) -> np.ndarray:
-        idx = word_index(s, 1, _AA, 20)
-        x = mat[:, idx]
-        n = x.shape[1]
-        theta = np.array([float(np.mean(np.mean((x[:, : n - d] - x[:, d:]) ** 2, axis=0)))
-                          for d in range(1, lam + 1)])
-        counts = np.bincount(idx, minlength=20).astype(float)
-        dd = 1.0 + w * theta.sum()
-        return np.concatenate([counts / dd, w * theta / dd])
+    def kernel(batch: pa.Array) -> np.ndarray:
+        words = Words(batch, 1, _AA, 20)
+        return _composed(words.frequencies(20), _differences(words, mat[words.index], lam), w)
 
     return apply_kernel(seqs.filter(F.length("s") > lam), kernel, names)
 
@@ -258,17 +278,11 @@ def apaac(seqs: DataFrame, values: dict[str, dict[str, float]], lam: int = 30, w
     """Amphiphilic pseudo amino acid composition: raw counts / D ('Pc1.X') and
     w theta(d, p) / D ('Pc2.<p>.<d>'), theta(d, p) = mean_i x_p(s_i) x_p(s_{i+d})."""
     props = list(values)
-    mat = _residue_matrix(values, True)
+    mat = _residue_matrix(values)
     names = [f"Pc1.{r}" for r in RESIDUES] + [f"Pc2.{p}.{d}" for d in range(1, lam + 1) for p in props]
 
-    def kernel(s: str) -> np.ndarray:
-        idx = word_index(s, 1, _AA, 20)
-        x = mat[:, idx]
-        n = x.shape[1]
-        theta = np.array([float(np.mean(x[p, : n - d] * x[p, d:]))
-                          for d in range(1, lam + 1) for p in range(len(props))])
-        counts = np.bincount(idx, minlength=20).astype(float)
-        dd = 1.0 + w * theta.sum()
-        return np.concatenate([counts / dd, w * theta / dd])
+    def kernel(batch: pa.Array) -> np.ndarray:
+        words = Words(batch, 1, _AA, 20)
+        return _composed(words.frequencies(20), _products(words, mat[words.index], lam), w)
 
     return apply_kernel(seqs.filter(F.length("s") > lam), kernel, names)
