@@ -120,16 +120,18 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 def check_quality(documents: DataFrame, key: str = "doc_id", text: str = "text", language: str = "lang",
                   source: str = "source", core: float = 0.75, steps: int = 3, cutoff: float = 1 - 1e-6,
-                  fewest: int = 200) -> DataFrame:
+                  fewest: int = 200, reference: int = 30) -> DataFrame:
     """(key, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed, distance, kept).
 
     Texts of fewer than 20 words, or with more than 30 percent of their words in repeated
-    windows, fail at once. All others are compared with their group: texts of one language
-    and source, or of one language if these are fewer than ``fewest``, or all texts left over.
+    windows, fail at once. All others are compared with a group: texts of one language
+    and source; if these are fewer than ``fewest``, those of the language that are in no such group;
+    and if these are too few as well, all texts of the table.
     The estimate starts at the group's medians and takes the closest ``core`` share anew in
     each of ``steps`` steps. A text is kept if its squared distance, on a scale on which half
     of the group lies where half of a normal distribution would, is within the chi-square
-    quantile ``cutoff``. Texts in a last group of fewer than ``fewest`` are kept.
+    quantile ``cutoff``. A table with fewer than ``reference`` texts to compare with tells nothing of
+    outliers, and all of them are kept. Every row gets a row, repeated ones and repeated keys included.
     """
     spark = documents.sparkSession
     folder = run_dir(spark, "quality_rules")
@@ -139,7 +141,8 @@ def check_quality(documents: DataFrame, key: str = "doc_id", text: str = "text",
 
     names = list(LEAST_SPREAD)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    counted = store(measure(documents, key, text, language, source).withColumn("base_failed", failed), "counts")
+    counted = store(measure(documents, key, text, language, source).withColumn("base_failed", failed)
+                    .withColumn("row", F.monotonically_increasing_id()), "counts")
 
     fine = counted.filter("not base_failed")
     by_source = fine.groupBy("language", "source").count()
@@ -150,18 +153,21 @@ def check_quality(documents: DataFrame, key: str = "doc_id", text: str = "text",
                           .when(F.col("left") >= fewest, F.to_json(F.struct("a.language")))
                           .otherwise("").alias("group")), "kinds")
     rows = store(fine.alias("a").join(kinds.alias("b"), F.expr("a.language <=> b.language and a.source <=> b.source"))
-                 .select("id", "group", *names), "rows")
+                 .select("row", "group", F.lit(True).alias("judged"), *names), "rows")
+    if rows.filter("group = ''").limit(1).count():
+        # Texts of large groups are part of the table that the others are compared with.
+        rows = rows.unionByName(rows.filter("group != ''").withColumns({"group": F.lit(""), "judged": F.lit(False)}))
     quartiles = rows.groupBy("group").agg(
         F.count("*").alias("n"), *[F.percentile_approx(n, F.array(*map(F.lit, (0.25, 0.5, 0.75))), F.lit(1000)).alias(n)
                                    for n in names])
     # A normal distribution has 1.35 standard deviations between its quartiles.
     spreads = [F.sqrt(((F.col(n)[2] - F.col(n)[0]) / 1.35) ** 2 + least**2) for n, least in LEAST_SPREAD.items()]
-    estimates = store(quartiles.filter(F.col("n") >= fewest).select(
+    estimates = store(quartiles.filter(F.col("n") >= reference).select(
         "group", *[F.col(n)[1].alias(f"m{i}") for i, n in enumerate(names)],
         *[(1 / spreads[i] if i == j else F.lit(0.0)).alias(f"w{i}{j}") for i in range(len(names)) for j in range(i + 1)]),
         "start")
     for step in range(steps + 1):
-        placed = rows.join(estimates, "group").select("id", "group", *names, _squared_distance().alias("far"))
+        placed = rows.join(estimates, "group").select("row", "group", "judged", *names, _squared_distance().alias("far"))
         limit = F.percentile_approx("far", F.array(F.lit(0.5), F.lit(core)), F.lit(1000)).alias("limit")
         limits = store(placed.groupBy("group").agg(limit), f"limits{step}")
         if step < steps:
@@ -169,8 +175,8 @@ def check_quality(documents: DataFrame, key: str = "doc_id", text: str = "text",
             estimates = store(_estimates(closest), f"estimates{step}")
     degrees = len(names)
     scale = chi_square_quantile(0.5, degrees) / F.greatest(F.col("limit")[0], F.lit(0.1))
-    distances = placed.join(limits, "group").select("id", F.sqrt(F.col("far") * F.least(scale, F.lit(1.0))).alias("distance"))
+    distances = placed.filter("judged").join(limits, "group").select("row", F.sqrt(F.col("far") * F.least(scale, F.lit(1.0))).alias("distance"))
     near = F.coalesce(F.col("distance") <= chi_square_quantile(cutoff, degrees) ** 0.5, F.lit(True))
-    return counted.join(distances, "id", "left").select(
+    return counted.join(distances, "row", "left").select(
         F.col("id").alias(key), *counted.columns[3:8], "base_failed", "distance",
         (~F.col("base_failed") & near).alias("kept"))

@@ -304,6 +304,20 @@ def test_quality_counts_and_outliers(spark):
         assert r.kept == (r.doc_id < 400)
 
 
+def test_outliers_are_the_same_in_small_and_large_tables(spark):
+    random = np.random.default_rng(6)
+    plain = [f"{'abcdefgh'[i % 8] * (i % 6 + 2)}{i}" for i in range(400)]
+    junk = [(i, "%%% ".join(random.choice(plain, 80)), "en", "s") for i in range(10)]
+    junk += junk[:2]  # repeated rows
+    for good in (120, 450):
+        rows = [(100 + i, " ".join(random.choice(plain, 80)) + ".", "en", "s") for i in range(good)]
+        # A language with few texts is compared with the whole table.
+        rows += [(1000 + i, " ".join(random.choice(plain, 80)) + ".", "xx", None) for i in range(5)]
+        found = quality_rules.check_quality(spark.createDataFrame(
+            rows + junk, "doc_id long, text string, lang string, source string")).collect()
+        assert len(found) == good + 17 and all(r.kept == (r.doc_id >= 100) for r in found)
+
+
 def test_backoff_probabilities_add_up(spark):
     texts = ["a b a c", "a b b", None, "c a b", "B a"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
