@@ -154,6 +154,22 @@ def _meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield meet(*held, False)
 
 
+def spanning_edges(edges: DataFrame, passes: int = 2) -> DataFrame:
+    """Few edges (u, v) with the same connected components as ``edges``.
+
+    Every node hands its smaller neighbours on to the smallest one of them. In a group whose
+    members nearly all meet, these are the same few nodes, so about one edge for each member
+    is left instead of one for each pair. A node has no more smaller neighbours than its set
+    has index lists, times ``SHORT_LIST``, however many sets are alike.
+    """
+    edges = edges.filter("u != v").select(F.least("u", "v").alias("u"), F.greatest("u", "v").alias("v"))
+    for _ in range(passes):
+        edges = edges.groupBy("v").agg(F.min("u").alias("u"), F.collect_set("u").alias("others")) \
+            .select("u", F.explode(F.array_append("others", F.col("v"))).alias("v")) \
+            .filter("u != v").distinct()
+    return edges
+
+
 def linked(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """Which sets have a Jaccard similarity of at least ``percent``, as a square matrix.
 
@@ -271,7 +287,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
         .mapInArrow(_meetings, "u long, v long, class long, need long") \
         .groupBy("u", "v", "class").agg(F.count("*").alias("lists"), F.min("need").alias("need")) \
         .filter("lists >= need").select("u", "v")
-    met = stored(met)
+    met = stored(spanning_edges(met))
     ends = met.select(F.explode(F.array("u", "v")).alias("id")).distinct()
     families = connected_components(ends, met).select(F.col("id").alias("node"), F.col("comp").alias("family"))
     members = stored(families.join(nodes, "node"))
@@ -289,7 +305,7 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
         .groupBy("family", "i", "j").applyInArrow(_compare(percent), "u long, v long, links long")
     found = stored(found)
     links = found.groupBy(F.col("u").alias("node")).agg(F.sum("links").alias("links"))
-    joined = connected_components(links.select(F.col("node").alias("id")), found) \
+    joined = connected_components(links.select(F.col("node").alias("id")), spanning_edges(found)) \
         .select(F.col("id").alias("node"), "comp")
     known = nodes.join(joined, "node", "left").join(links, "node", "left").select(
         "node", "id", F.coalesce("comp", "node").alias("comp"),

@@ -83,6 +83,28 @@ def test_jaccard_join_compares_large_families_in_blocks(spark, monkeypatch):
     assert sorted(whole) == sorted(parts)
 
 
+def test_spanning_edges_keep_components_and_grow_with_the_nodes(spark):
+    random = np.random.default_rng(3)
+    # Three dense groups, a chain and an edge from a node to itself.
+    edges = [(g * 1000 + int(a), g * 1000 + int(b)) for g, n in enumerate((40, 120, 400))
+             for a, b in random.integers(0, n, (n * 15, 2))]
+    edges += [(5000 + i, 5001 + i) for i in range(20)] + [(7000, 7000)]
+    left = [(r.u, r.v) for r in jaccard_join.spanning_edges(spark.createDataFrame(edges, "u long, v long")).collect()]
+
+    def components(pairs):
+        label = {n: n for e in edges for n in e}
+        for _ in label:
+            before = dict(label)
+            for a, b in pairs:
+                label[a] = label[b] = min(label[a], label[b])
+            if label == before:
+                return label
+        return label
+
+    assert components(left) == components(edges)
+    assert len(left) < 3 * len({n for e in edges for n in e})
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     found = jobs.language_labels(spark, base).join(spark.read.parquet(f"{base}/documents.parquet"), "doc_id")
