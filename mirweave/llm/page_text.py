@@ -147,16 +147,34 @@ def stable_hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text.encode("utf-8", "replace")) - (1 << 63)
 
 
-def main_text(page: str, template: set[int]) -> str:
-    """Text of the blocks that are left when template and side elements are gone."""
+def layout(page: str) -> tuple[list[str], list[tuple[int, int, int]]]:
+    """The blocks of text outside side elements, and which of them each subtree holds.
+
+    A subtree is given as (hash, first block, block after the last one). Those that hold no
+    block are left out, so what the fixed rules remove is neither counted nor looked up.
+    """
     root = parse(page)
-    return remaining_text(root, {id(node) for value, node in subtrees(root) if value in template} if template else set())
+    blocks, spans = remaining_blocks(root)
+    trees = []
+    for value, node in subtrees(root) if blocks else ():
+        first, end = spans.get(id(node), (0, 0))
+        if first < end:
+            trees.append((value, first, end))
+    return blocks, trees
 
 
-def remaining_text(root: Node, drop: set[int]) -> str:
-    """Text of the blocks outside side elements and those whose ids are in ``drop``."""
+def main_text(page: str, template: set[int]) -> str:
+    """Text of the blocks of one page that lie in no subtree of ``template``."""
+    blocks, trees = layout(page)
+    gone = {i for value, first, end in trees if value in template for i in range(first, end)}
+    return "\n".join(text for i, text in enumerate(blocks) if i not in gone)
+
+
+def remaining_blocks(root: Node) -> tuple[list[str], dict[int, tuple[int, int]]]:
+    """Blocks outside side elements, and the range of blocks that each element's id stands for."""
     holders: set[int] | None = None
     blocks: list[str] = []
+    spans: dict[int, tuple[int, int]] = {}
     line: list[str] = []
 
     def end_block() -> None:
@@ -166,32 +184,30 @@ def remaining_text(root: Node, drop: set[int]) -> str:
         line.clear()
 
     # An explicit stack of iterators, as pages can be nested deeper than Python's calls.
-    path = [(root, iter(root.children), False)]
+    path = [(root, iter(root.children), False, 0)]
     while path:
-        node, children, inside = path[-1]
+        node, children, inside, first = path[-1]
         child = next(children, None)
         if child is None:
             if node.name not in INLINE:
                 end_block()
+                spans[id(node)] = first, len(blocks)
             path.pop()
             continue
         if isinstance(child, str):
             line.append(child)
             continue
-        gone = id(child) in drop or _aside(child, inside)
+        gone = _aside(child, inside)
         if not gone and _marked(child):
             holders = content_holders(root) if holders is None else holders
             gone = id(child) not in holders
-        if gone:
-            if child.name not in INLINE:
-                end_block()
-        else:
-            if child.name not in INLINE:
-                end_block()
-            elif child.name == "br":
-                line.append(" ")
-            path.append((child, iter(child.children), inside or child.name in ("article", "main")))
-    return "\n".join(blocks)
+        if child.name not in INLINE:
+            end_block()
+        elif child.name == "br" and not gone:
+            line.append(" ")
+        if not gone:
+            path.append((child, iter(child.children), inside or child.name in ("article", "main"), len(blocks)))
+    return blocks, spans
 
 
 def host(url: Column) -> Column:
@@ -200,51 +216,49 @@ def host(url: Column) -> Column:
 
 
 def extract_text(pages: DataFrame, url: str = "url", page: str = "html", fewest: int = 3) -> DataFrame:
-    """Add text and n_chars to every page; columns of these names are replaced.
+    """Text and n_chars of every page, in place of its source; other columns stay.
 
     A subtree is template if it occurs on at least ``fewest`` pages of a host that differ in
     the text outside their side elements, however many pages the host has. Copies of one
     article count once, so they do not make its text a template. Pages without a URL count as
-    one host. A null or empty page gives an empty text.
+    one host. A null or empty page gives an empty text. Columns named text or n_chars are
+    replaced.
+
+    Pages are parsed once. Their blocks are written with the range of blocks of each subtree,
+    so that templates are counted and removed without the page sources.
     """
     spark = pages.sparkSession
     ship_package(spark)
-    kept = [c for c in pages.columns if c not in ("text", "n_chars")]
-    identity = F.xxhash64(host(F.col(url)), F.col(page))
+    kept = [c for c in pages.columns if c not in ("text", "n_chars", page)]
 
-    def list_subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block_type = pa.list_(pa.string())
+        tree_type = pa.list_(pa.struct([("subtree", pa.int64()), ("first", pa.int32()), ("end", pa.int32())]))
         for batch in pieces(batches, "page"):
-            rows = []
-            for site, name, content in zip(*[batch[c].to_pylist() for c in ("host", "id", "page")], strict=True):
-                root = parse(content)
-                text = stable_hash(remaining_text(root, set()))
-                rows += [(site, name, text, value) for value in {value for value, _ in subtrees(root)}]
-            columns = list(zip(*rows, strict=True)) or [()] * 4
+            found = [layout(content or "") for content in batch["page"].to_pylist()]
+            trees = [[dict(zip(("subtree", "first", "end"), tree, strict=True)) for tree in t] for _, t in found]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.string(), *[pa.int64()] * 3), strict=True)],
-                names=["host", "id", "content", "subtree"])
+                [batch["rest"], batch["host"], batch["id"], pa.array([stable_hash("\n".join(b)) for b, _ in found], pa.int64()),
+                 pa.array([b for b, _ in found], block_type), pa.array(trees, tree_type)],
+                names=["rest", "host", "id", "content", "blocks", "trees"])
 
     folder = run_dir(spark, "page_text")
-    found = pages.select(host(F.col(url)).alias("host"), identity.alias("id"), F.col(page).alias("page")).dropna() \
-        .mapInArrow(list_subtrees, "host string, id long, content long, subtree long")
-    found = materialise(found, os.path.join(folder, "subtrees"))
+    source = pages.select(F.struct(*kept).alias("rest"), host(F.col(url)).alias("host"),
+                          F.xxhash64(host(F.col(url)), F.col(page)).alias("id"), F.col(page).alias("page"))
+    schema = with_fields(source.drop("page").schema, "content long, blocks array<string>, "
+                         "trees array<struct<subtree: long, first: int, end: int>>")
+    laid_out = materialise(source.mapInArrow(lay_out, schema), os.path.join(folder, "blocks"))
+    found = laid_out.select("host", "id", "content", F.explode("trees").alias("tree")) \
+        .select("host", "id", "content", "tree.*")
     repeated = found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").count() \
         .filter(F.col("count") >= fewest).select("host", "subtree")
-    # Written and read back, so that Spark knows its size and broadcasts it only while small.
+    # Written and read back, so that Spark knows their sizes and broadcasts them only while small.
     repeated = materialise(repeated, os.path.join(folder, "repeated"))
     templates = found.join(repeated, ["host", "subtree"], "left_semi") \
-        .groupBy(F.col("id").alias("_id")).agg(F.collect_set("subtree").alias("_template"))
+        .groupBy("id").agg(F.collect_set(F.struct("first", "end")).alias("gone"))
     templates = materialise(templates, os.path.join(folder, "templates"))
-
-    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in pieces(batches, "_page"):
-            texts = [main_text(content, set(template or ())) if content else "" for content, template
-                     in zip(batch["_page"].to_pylist(), batch["_template"].to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(kept)], pa.array(texts, pa.string()), pa.array([len(t) for t in texts], pa.int64())],
-                names=[*kept, "text", "n_chars"])
-
-    schema = with_fields(pages.select(*kept).schema, "text string, n_chars long")
-    return pages.select(*kept, identity.alias("_id"), F.col(page).alias("_page")) \
-        .join(templates, "_id", "left") \
-        .select(*kept, "_page", "_template").mapInArrow(extract, schema)
+    left = F.expr("filter(blocks, (b, i) -> not exists(gone, g -> g.first <= i and i < g.end))")
+    text = F.array_join(F.when(F.col("gone").isNull(), F.col("blocks")).otherwise(left), "\n")
+    return laid_out.select("rest", "id", "blocks").join(templates, "id", "left") \
+        .select("rest", text.alias("text")) \
+        .select(*(F.col("rest")[c].alias(c) for c in kept), "text", F.length("text").cast("long").alias("n_chars"))

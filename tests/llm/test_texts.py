@@ -266,6 +266,23 @@ def test_page_text_drops_menus_of_few_pages_and_of_pages_with_one_title(spark):
     assert [found[200 + i] for i in range(4)] == ["Intro\nText 0"] * 4
 
 
+def test_page_text_equals_a_brute_force_count_of_plain_blocks(spark):
+    random = np.random.default_rng(5)
+    # Made-up pages of unmarked blocks, some of which come back on other pages of a host.
+    pages = [(i, f"http://h{i % 3}/{i}", [f"Part {random.integers(0, 25)}" for _ in range(4)] + [f"Own {i % 50}"])
+             for i in range(60)]
+    rows = [(i, url, "".join(f"<div><div>{b}</div></div>" for b in blocks)) for i, url, blocks in pages]
+    found = {r.page_id: r.text for r in page_text.extract_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    removed = 0
+    for i, _, blocks in pages:
+        kept = [b for b in blocks
+                if len({tuple(other) for j, _, other in pages if j % 3 == i % 3 and b in other}) < 3]
+        assert found[i] == "\n".join(kept)
+        removed += len(blocks) - len(kept)
+    assert removed > 30
+
+
 @pytest.mark.parametrize("page", [
     "<body class='has-sidebar'><p>{}</p>{}</body>",
     "<body><div class='content no-sidebar'><p>{}</p>{}</div></body>",
