@@ -58,8 +58,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
     rows count as one document. Documents without words have no copies.
     """
     rows = docs.select(_identity(docs).alias("id"), F.struct(*docs.columns).alias("document"), "text")
-    copies = jaccard_join.similar_documents(rows, key="id").filter("id != component_id").select("id")
-    return rows.join(copies, "id", "left_anti").drop("text").dropDuplicates(["id"]).select("document.*")
+    groups = jaccard_join.similar_documents(rows, key="id").groupBy("id").agg(
+        F.count("*").alias("times"), F.min("component_id").alias("first"))
+    # Most documents are in no group. The others are listed in a table, whose size tells Spark
+    # whether it can be broadcast, so that whole documents are not shuffled.
+    listed = materialise(groups.filter("times > 1 or id != first"), run_dir(spark, "near_copies"))
+    rows = rows.drop("text")
+    alone = rows.join(listed, "id", "left_anti")
+    repeated = rows.join(listed.filter("id = first").select("id"), "id").dropDuplicates(["id"])
+    return alone.unionByName(repeated).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
