@@ -4,90 +4,84 @@ For a pair (a, b) only samples measuring both count. With masks m and values x (
 where missing) the pair statistics are sums over samples of m_a m_b, x_a m_b, m_a x_b,
 x_a^2 m_b, m_a x_b^2 and x_a x_b: six Gram products of the sample-by-feature matrix.
 
-They are computed as a blocked distributed matrix product. Features are numbered and
-cut into blocks of ``block`` features; samples are cut into chunks by hash. Each
-(sample, block) becomes one row holding that block's values. Each row is sent to the
-block pairs it takes part in, and one pandas task per (block pair, sample chunk) turns
-its rows into dense matrices and multiplies them. Partial sums of the chunks are added
-by an ordinary Spark aggregate. No sample is ever expanded into its feature pairs, and
-no task holds more than one chunk of samples for two blocks.
+They are computed as a blocked distributed matrix product. Features are numbered and cut
+into few large blocks; samples are cut into chunks by hash. For every pair of blocks, a
+sample becomes one row that holds its values in both, so it is copied as often as there are
+blocks. One task per (block pair, sample chunk) reads its rows a few at a time, multiplies
+them as dense matrices and keeps only the sums. Partial sums of the chunks are added by an
+ordinary Spark aggregate. No sample is ever expanded into its feature pairs, and names are
+put in the place of numbers at the end.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from mirweave.functions.ordering import dense_index
 from mirweave.functions.stats import normal_pvalue, pearson_pvalue
-from mirweave.session import checkpointed, materialise, run_dir, ship_package
+from mirweave.session import materialise, run_dir, ship_package
 
-BLOCK = 128
+#: Features in a block: at least so many, and at most so many to bound a task's matrices.
+MIN_BLOCK, MAX_BLOCK = 128, 2048
 SAMPLES_PER_CHUNK = 20_000
+#: Samples multiplied at once, and pairs sent on at once.
+SAMPLES_AT_ONCE, PAIRS_AT_ONCE = 1000, 250_000
 # Relative size below which a centred sum of squares counts as zero variance.
 ZERO_VARIANCE = 1e-12
 
-_SUMS = StructType([
-    StructField("a", StringType()), StructField("b", StringType()),
-    StructField("n", LongType()), StructField("sa", DoubleType()), StructField("sb", DoubleType()),
-    StructField("saa", DoubleType()), StructField("sbb", DoubleType()),
-    StructField("sab", DoubleType()),
-])
-
-
-def _block_pair_sums(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Pair sums for one (block i, block j, chunk) group of per-(sample, block) rows."""
-    bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
-    _, sidx = np.unique(pdf["sample_id"].to_numpy(), return_inverse=True)
-    s = int(sidx.max()) + 1 if len(sidx) else 0
-
-    def dense(block: int):
-        sel = (pdf["block"] == block).to_numpy()
-        rows = pdf[sel]
-        lengths = rows["pos"].map(len).to_numpy()
-        r_idx = np.repeat(sidx[sel], lengths)
-        p_idx = np.concatenate(list(rows["pos"])).astype(np.int64) if len(rows) else np.zeros(0, int)
-        vals = np.concatenate(list(rows["x"])).astype(float) if len(rows) else np.zeros(0)
-        names = np.concatenate(list(rows["fname"])) if len(rows) else np.zeros(0, object)
-        width = int(p_idx.max()) + 1 if len(p_idx) else 0
-        x = np.zeros((s, width))
-        m = np.zeros((s, width))
-        x[r_idx, p_idx] = vals
-        m[r_idx, p_idx] = 1.0
-        label = np.full(width, None, dtype=object)
-        label[p_idx] = names
-        return x, m, label
-
-    xi, mi, ni = dense(bi)
-    xj, mj, nj = (xi, mi, ni) if bi == bj else dense(bj)
-    n = mi.T @ mj
-    ii, jj = np.nonzero(n > 0)
-    if bi == bj:
-        keep = ii < jj
-        ii, jj = ii[keep], jj[keep]
-    sa = (xi.T @ mj)[ii, jj]
-    sb = (mi.T @ xj)[ii, jj]
-    saa = ((xi * xi).T @ mj)[ii, jj]
-    sbb = (mi.T @ (xj * xj))[ii, jj]
-    sab = (xi.T @ xj)[ii, jj]
-    na, nb = ni[ii].astype(str), nj[jj].astype(str)
-    swap = na > nb
-    return pd.DataFrame({
-        "a": np.where(swap, nb, na), "b": np.where(swap, na, nb),
-        "n": n[ii, jj].astype(np.int64),
-        "sa": np.where(swap, sb, sa), "sb": np.where(swap, sa, sb),
-        "saa": np.where(swap, sbb, saa), "sbb": np.where(swap, saa, sbb), "sab": sab,
-    })
-
-
-def pair_sums(values: DataFrame, block: int = BLOCK, samples_per_chunk: int = SAMPLES_PER_CHUNK,
+_TOTALS = ["n", "sa", "sb", "saa", "sbb", "sab"]
+
+
+def _dense(pos: pa.ListArray, x: pa.ListArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Values, 0 where missing, and mask of some samples in one block."""
+    row = np.repeat(np.arange(len(pos)), np.diff(np.asarray(pos.offsets)))
+    values, mask = np.zeros((len(pos), width)), np.zeros((len(pos), width))
+    at = row, np.asarray(pos.flatten())
+    values[at], mask[at] = np.asarray(x.flatten()), 1.0
+    return values, mask
+
+
+def _add_up(batches: Iterator[pa.RecordBatch], width: int, groups: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Pair sums of one (group, block i, block j, chunk), whose rows are one sample each."""
+    sums, first = np.zeros((len(_TOTALS), width, width)), None
+    for batch in batches:
+        for start in range(0, batch.num_rows, SAMPLES_AT_ONCE):
+            part = batch.slice(start, SAMPLES_AT_ONCE)
+            first = first or part.slice(0, 1)
+            i, j = first.column("i")[0].as_py(), first.column("j")[0].as_py()
+            xi, mi = _dense(part.column("pos_i"), part.column("x_i"), width)
+            xj, mj = (xi, mi) if i == j else _dense(part.column("pos_j"), part.column("x_j"), width)
+            for total, left, right in zip(sums, (mi, xi, mi, xi * xi, mi, xi), (mj, mj, xj, mj, xj * xj, xj), strict=True):
+                total += left.T @ right
+    a, b = np.nonzero(np.triu(sums[0], 1) if i == j else sums[0])
+    for start in range(0, len(a), PAIRS_AT_ONCE):
+        at = a[start:start + PAIRS_AT_ONCE], b[start:start + PAIRS_AT_ONCE]
+        same = pa.array(np.zeros(len(at[0]), np.int32))
+        yield pa.RecordBatch.from_arrays(
+            [*(first.column(name).take(same) for name in groups),
+             pa.array(at[0] + i * width, pa.int32()), pa.array(at[1] + j * width, pa.int32()),
+             pa.array(sums[0][at].astype(np.int64)), *(pa.array(total[at]) for total in sums[1:])],
+            names=[*groups, "at_a", "at_b", *_TOTALS])
+
+
+def block_size(features: int, cores: int) -> int:
+    """Features in a block, so that every core gets a pair of blocks.
+
+    There are no more blocks than that, as each one adds a copy of the values.
+    """
+    blocks = math.ceil(math.sqrt(2 * cores))
+    return min(max(math.ceil(features / blocks), MIN_BLOCK), MAX_BLOCK)
+
+
+def pair_sums(values: DataFrame, block: int | None = None, samples_per_chunk: int = SAMPLES_PER_CHUNK,
               groups: Sequence[str] = ()) -> DataFrame:
     """(a, b, n, sa, sb, saa, sbb, sab) for every feature pair a < b sharing a sample.
 
@@ -97,45 +91,53 @@ def pair_sums(values: DataFrame, block: int = BLOCK, samples_per_chunk: int = SA
     ``values`` has (sample_id, feature, value), one finite value per sample and
     feature. Values are centred on each feature's overall mean first; the Pearson
     statistics are shift invariant and centring keeps the sums well conditioned.
+    ``block`` is the number of features in a block, by default that of ``block_size``.
     """
     spark = values.sparkSession
     ship_package(spark)
-    values = checkpointed(values.select("sample_id", "feature", "value", *groups))
+    values = materialise(values.select("sample_id", "feature", "value", *groups), run_dir(spark, "pair_sums"))
     feats = values.groupBy("feature").agg(F.avg("value").alias("_mu"))
-    feats = dense_index(feats, ["feature"], name="_idx")
+    feats = materialise(dense_index(feats, ["feature"], name="_idx"), run_dir(spark, "pair_sums"))
     n_feats = feats.count()
     n_samples = values.select("sample_id").distinct().count()
+    block = block or block_size(n_feats, spark.sparkContext.defaultParallelism)
     n_blocks = max(1, math.ceil(n_feats / block))
     chunks = max(1, math.ceil(n_samples / samples_per_chunk))
 
-    rows = (
-        values.join(feats, "feature")
-        .select("sample_id", "feature", *groups,
-                (F.col("_idx") / block).cast("int").alias("block"),
-                (F.col("_idx") % block).cast("int").alias("pos"),
-                (F.col("value") - F.col("_mu")).alias("x"))
-        .groupBy("sample_id", "block", *groups)
-        .agg(F.collect_list(F.struct("pos", "x", "feature")).alias("_vals"))
-        .select("sample_id", "block", *groups,
-                F.transform("_vals", lambda v: v["pos"]).alias("pos"),
-                F.transform("_vals", lambda v: v["x"]).alias("x"),
-                F.transform("_vals", lambda v: v["feature"]).alias("fname"),
-                F.pmod(F.xxhash64("sample_id"), F.lit(chunks)).alias("chunk"))
-    )
-    others = F.sequence(F.lit(0), F.lit(n_blocks - 1))
-    sent = rows.select("*", F.explode(others).alias("_other")).select(
-        "sample_id", "block", "pos", "x", "fname", "chunk", *groups,
-        F.least("block", "_other").alias("bi"), F.greatest("block", "_other").alias("bj"))
-
-    def sums(pdf: pd.DataFrame) -> pd.DataFrame:
-        return _block_pair_sums(pdf).assign(**{name: pdf[name].iloc[0] for name in groups})
-
-    schema = StructType([*(values.schema[name] for name in groups), *_SUMS.fields])
-    partial = sent.groupBy("bi", "bj", "chunk", *groups).applyInPandas(sums, schema)
-    if chunks == 1:
-        return partial
-    return partial.groupBy(*groups, "a", "b").agg(
-        F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in ("sa", "sb", "saa", "sbb", "sab")])
+    cell = F.struct((F.col("_idx") % block).cast("short").alias("pos"), (F.col("value") - F.col("_mu")).alias("x"))
+    rows = values.join(feats, "feature") \
+        .select("sample_id", *groups, F.floor(F.col("_idx") / block).alias("_block"), cell.alias("_cell")) \
+        .groupBy("sample_id", *groups) \
+        .agg(*(F.collect_list(F.when(F.col("_block") == i, F.col("_cell"))).alias(f"_{i}") for i in range(n_blocks))) \
+        .select(*groups, F.pmod(F.xxhash64("sample_id"), F.lit(chunks)).alias("chunk"),
+                *(F.col(f"_{i}")[name].alias(f"_{name}_{i}") for i in range(n_blocks) for name in ("pos", "x")))
+    # A block that meets itself is sent once.
+    meetings = [F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.col(f"_pos_{i}").alias("pos_i"), F.col(f"_x_{i}").alias("x_i"),
+                         F.when(F.lit(i != j), F.col(f"_pos_{j}")).alias("pos_j"), F.when(F.lit(i != j), F.col(f"_x_{j}")).alias("x_j"))
+                for i in range(n_blocks) for j in range(i, n_blocks)]
+    sent = rows.select(*groups, "chunk", F.inline(F.array(*meetings))) \
+        .filter((F.size("pos_i") > 0) & (F.col("pos_j").isNull() | (F.size("pos_j") > 0)))
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _add_up(batches, block, groups)
+
+    schema = StructType([*(values.schema[name] for name in groups),
+                         StructField("at_a", IntegerType()), StructField("at_b", IntegerType()), StructField("n", LongType()),
+                         *(StructField(name, DoubleType()) for name in _TOTALS[1:])])
+    found = sent.groupBy(*groups, "i", "j", "chunk").applyInArrow(sums, schema)
+    if chunks > 1:
+        found = found.groupBy(*groups, "at_a", "at_b").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+    # There are far fewer features than pairs of them.
+    for side in ("a", "b"):
+        names = feats.select(F.col("_idx").cast("int").alias(f"at_{side}"), F.col("feature").alias(f"_{side}"))
+        found = found.join(F.broadcast(names), f"at_{side}")
+    swap = F.col("_a") > F.col("_b")
+
+    def ordered(one: str, other: str, name: str) -> Column:
+        return F.when(swap, F.col(other)).otherwise(F.col(one)).alias(name)
+
+    return found.select(*groups, ordered("_a", "_b", "a"), ordered("_b", "_a", "b"), "n", ordered("sa", "sb", "sa"),
+                        ordered("sb", "sa", "sb"), ordered("saa", "sbb", "saa"), ordered("sbb", "saa", "sbb"), "sab")
 
 
 def pearson_from_sums(sums: DataFrame) -> DataFrame:
@@ -154,7 +156,7 @@ def pearson_from_sums(sums: DataFrame) -> DataFrame:
     r = (F.when(F.col("n") < 2, F.lit(0.0))
          .when(flat_a | flat_b | (va <= 0) | (vb <= 0), F.lit(None).cast("double"))
          .otherwise(r_raw))
-    groups = [name for name in sums.columns if name not in _SUMS.names]
+    groups = [name for name in sums.columns if name not in ("a", "b", *_TOTALS)]
     out = sums.select(*groups, "a", "b", F.col("n").cast("bigint").alias("n"), r.alias("r"))
     p = (F.when(F.col("n") < 2, F.lit(1.0))
          .when(F.col("r").isNull(), F.lit(None).cast("double"))
@@ -163,7 +165,7 @@ def pearson_from_sums(sums: DataFrame) -> DataFrame:
     return out.withColumn("p", p)
 
 
-def pairwise_correlation(values: DataFrame, block: int = BLOCK, groups: Sequence[str] = ()) -> DataFrame:
+def pairwise_correlation(values: DataFrame, block: int | None = None, groups: Sequence[str] = ()) -> DataFrame:
     """Pearson r and two-sided p for every feature pair a < b sharing a sample, group by group."""
     return pearson_from_sums(pair_sums(values, block, groups=groups))
 

@@ -8,6 +8,7 @@ import random
 import tempfile
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -172,3 +173,23 @@ def test_graph_convolution_matches_numpy(spark):
         dims = width
     for n in h:
         assert got[n] == pytest.approx(h[n])
+
+
+def test_values_are_copied_a_few_times_however_many_features(spark):
+    for features in (1000, 4000, 8000):
+        assert math.ceil(features / corr.block_size(features, cores=12)) <= 5
+
+
+def test_pair_sums_over_many_batches_and_chunks(spark):
+    # Names whose order differs from that of their numbers, and samples that lack a whole block.
+    rng = np.random.default_rng(3)
+    table = {(s, f"f{f}"): float(rng.normal()) for s in range(1300) for f in range(7) if rng.random() < (0.3 if f > 3 else 0.8)}
+    rows = spark.createDataFrame([(str(s), f, x) for (s, f), x in table.items()], "sample_id string, feature string, value double")
+    frame = pd.Series(table).unstack()
+    expected = frame.corr()
+    for options in ({}, {"block": 3}, {"block": 3, "samples_per_chunk": 400}):
+        found = corr.pearson_from_sums(corr.pair_sums(rows, **options)).collect()
+        assert len(found) == 21 and all(r.a < r.b for r in found)
+        for r in found:
+            assert r.n == frame[[r.a, r.b]].dropna().shape[0]
+            assert math.isclose(r.r, expected.loc[r.a, r.b], abs_tol=1e-12)
