@@ -7,8 +7,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from mirweave.operators import clustering as cl
+from mirweave.operators import learners as ml
 from mirweave.operators import metrics as mt
 from mirweave.operators import neighbours as nb
 from mirweave.operators import selection as sel
@@ -261,3 +263,13 @@ def test_dbscan_sends_on_few_links(spark):
     group = pd.DataFrame(rows, columns=["seq_id", "is_query", "label", "vec"])
     links = cl.core_links(pd.concat((group, group.assign(is_query=False))), 2.0)
     assert len(links) == 800 and (links["v"] == 0).all()
+
+
+def test_gaussian_mixture_takes_many_equal_vectors(spark):
+    random = np.random.default_rng(1)
+    shares = [*random.dirichlet(np.full(20, 5.0), 3000).tolist(), *[[0.0] * 20] * 40]
+    rows = spark.createDataFrame([(i, Vectors.dense(v)) for i, v in enumerate(shares)], ["seq_id", "features"])
+    found = {r.seq_id: r for r in ml.gaussian_mixture(rows).collect()}
+    assert len(found) == len(shares) and all(math.isclose(sum(r.probs), 1) for r in found.values())
+    alike = {found[i].cluster for i in range(3000, 3040)}
+    assert len(alike) == 1
