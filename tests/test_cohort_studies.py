@@ -45,6 +45,12 @@ def test_similar_samples_equal_brute_force(spark, monkeypatch):
         assert found.get(s, []) == [(i + 1, t, v) for i, (_, t, v) in enumerate(best)], s
 
 
+def test_profiles_are_sent_to_few_blocks():
+    # 33,000 samples of 1,400 values met in 33 blocks when blocks held 1,000 samples.
+    assert similarity.count_blocks(33_000, 33_000 * 1_400, cores=12) == 8
+    assert similarity.count_blocks(130, 900, cores=4) == 3
+
+
 def test_replicated_markers_equal_the_formulas(spark):
     random = np.random.default_rng(8)
     tests = [(f, c, float(random.normal()), float(random.random() + 0.01), float(random.random()), None if (f, c) == ("f1", "c2") else 1.0)
