@@ -53,6 +53,21 @@ def test_fold_networks_see_training_samples_alone(spark):
     assert {(row["a"], row["b"]): pytest.approx(row["r"]) for row in again} == held_out
 
 
+def test_samples_are_sent_once_for_all_folds(spark, monkeypatch):
+    ids = [f"s{i:02d}" for i in range(40)]
+    rows, values = _values(spark, ids)
+    written = []
+    materialise = correlation.materialise
+    monkeypatch.setattr(correlation, "materialise", lambda df, path: written.append(materialise(df, path)) or written[-1])
+    # One sample lies in two folds, so that each of them trains on it for the other.
+    dealt = spark.createDataFrame([(i, k % 5) for k, i in enumerate(ids)] + [("s00", 1)], "sample_id string, fold int")
+    found = correlation.fold_networks(values, dealt).filter("fold = 0").collect()
+    assert written[0].count() == len(rows)
+    for row in found:
+        n, r = _correlation(rows, ["s00"] + [i for k, i in enumerate(ids) if k % 5], row["a"], row["b"])
+        assert (row["n"], row["r"]) == (n, pytest.approx(r))
+
+
 def test_correlation_change_between_groups(spark):
     ids = [f"s{i:02d}" for i in range(30)]
     rows, values = _values(spark, ids)
