@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,13 @@ def test_run_quality_adds_up(spark, data_root):
     assert (found["n_measured"] <= found["n_expected"]).all() and (found["n_expected"] <= found["n_rows"]).all()
 
 
+def test_run_quality_reads_all_loads_once(spark, data_root):
+    found = network.run_quality(spark, os.path.join(data_root, "odd"))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # The two other reads are of the pooled reference alone.
+    assert len(re.findall(r"Relation \[sample_id#\d+,feature", plan)) - plan.count("LeftSemi") == 1
+
+
 def test_differential_expression_of_worked_example(spark):
     values = {"f": ([1.0, 2.0, 3.0], [4.0, 6.0]), "same": ([1.1, 1.1], [2.2, 2.2]), "few": ([1.0], [1.0, 2.0]),
               "g": ([1.0, 2.0], [1.0, 2.0])}
