@@ -86,12 +86,12 @@ def _add_up(batches: Iterator[pa.RecordBatch], width: int, groups: Sequence[str]
                 names=[*groups, *(["fold"] if folds else []), "at_a", "at_b", *_TOTALS])
 
 
-def block_size(features: int, cores: int, most: int = MAX_BLOCK) -> int:
-    """Features in a block, at most ``most``, so that every core gets a pair of blocks.
+def block_size(features: int, cores: int, chunks: int = 1, most: int = MAX_BLOCK) -> int:
+    """Features in a block, at most ``most``, so that every core gets a pair of blocks of one of the ``chunks``.
 
     There are no more blocks than that, as each one adds a copy of the values.
     """
-    blocks = math.ceil(math.sqrt(2 * cores))
+    blocks = math.ceil(math.sqrt(2 * cores / chunks))
     return min(max(math.ceil(features / blocks), MIN_BLOCK), most)
 
 
@@ -118,9 +118,9 @@ def pair_sums(values: DataFrame, block: int | None = None, samples_per_chunk: in
     feats = materialise(dense_index(feats, ["feature"], name="_idx"), run_dir(spark, "pair_sums"))
     n_feats = feats.count()
     n_samples = values.select("sample_id").distinct().count()
-    block = block or block_size(n_feats, spark.sparkContext.defaultParallelism, MAX_BLOCK // 2 if folds else MAX_BLOCK)
-    n_blocks = max(1, math.ceil(n_feats / block))
     chunks = max(1, math.ceil(n_samples / samples_per_chunk))
+    block = block or block_size(n_feats, spark.sparkContext.defaultParallelism, chunks, MAX_BLOCK // 2 if folds else MAX_BLOCK)
+    n_blocks = max(1, math.ceil(n_feats / block))
 
     cell = F.struct((F.col("_idx") % block).cast("short").alias("pos"), (F.col("value") - F.col("_mu")).alias("x"))
     rows = values.join(feats, "feature") \

@@ -180,6 +180,15 @@ def test_values_are_copied_a_few_times_however_many_features(spark):
         assert math.ceil(features / corr.block_size(features, cores=12)) <= 5
 
 
+def test_chunks_of_samples_need_fewer_copies():
+    assert [math.ceil(2000 / corr.block_size(2000, cores=12, chunks=chunks)) for chunks in (1, 2, 10)] == [5, 4, 2]
+
+
+def test_means_over_runs_need_no_second_shuffle(spark, data_root):
+    plan = network.sample_feature_values(spark, os.path.join(data_root, "odd"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_pair_sums_over_many_batches_and_chunks(spark):
     # Names whose order differs from that of their numbers, and samples that lack a whole block.
     rng = np.random.default_rng(3)
