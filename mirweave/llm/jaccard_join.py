@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from mirweave.functions.components import connected_components
+from mirweave.functions.membership import may_be_among
 from mirweave.llm.words import Words, distinct_pairs, first_of_row, mix, pieces
 from mirweave.session import materialise, run_dir, ship_package
 
@@ -340,8 +341,9 @@ def similar_documents(documents: DataFrame, key: str = "doc_id", text: str = "te
     near = parts.select("family", F.col("parts").alias("others"), F.col("band").alias("other_band"),
                         F.explode(F.expr("sequence(band - 1, band + 1)")).alias("band"))
     meets = parts.join(near, ["family", "band"])
-    # Members are sent to all documents only if Spark finds their table small enough.
-    sets = source.join(members.select("id", "node", "copies", "family", "band"), "id") \
+    # Most documents are in no family, and their texts are not shuffled for the join.
+    is_member = may_be_among(members.select("id"))
+    sets = source.filter(is_member(F.col("id"))).join(members.select("id", "node", "copies", "family", "band"), "id") \
         .select("family", "band", "node", "copies", "text") \
         .mapInArrow(read_sets, "family long, band long, node long, copies long, grams array<long>")
     part = F.struct("band", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int").alias("part"))
