@@ -13,6 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mirweave.functions.membership import may_be_among
 from mirweave.llm import jaccard_join, language_spans, mixing, subwords, toxicity
 from mirweave.session import materialise, run_dir, table
 
@@ -60,13 +61,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base: str) -> D
     rows = docs.select(_identity(docs).alias("id"), F.struct(*docs.columns).alias("document"), "text")
     groups = jaccard_join.similar_documents(rows, key="id").groupBy("id").agg(
         F.count("*").alias("times"), F.min("component_id").alias("first"))
-    # Most documents are in no group. The others are listed in a table, whose size tells Spark
-    # whether it can be broadcast, so that whole documents are not shuffled.
+    # Most documents are in no group. Only those that may be listed here take part in the joins,
+    # so that few whole documents are shuffled.
     listed = materialise(groups.filter("times > 1 or id != first"), run_dir(spark, "near_copies"))
-    rows = rows.drop("text")
-    alone = rows.join(listed, "id", "left_anti")
-    repeated = rows.join(listed.filter("id = first").select("id"), "id").dropDuplicates(["id"])
-    return alone.unionByName(repeated).select("document.*")
+    is_listed = may_be_among(listed.select("id"))
+    rows = rows.drop("text").withColumn("listed", is_listed(F.col("id")))
+    some = rows.filter("listed")
+    alone = some.join(listed, "id", "left_anti")
+    repeated = some.join(listed.filter("id = first").select("id"), "id").dropDuplicates(["id"])
+    return rows.filter("not listed").unionByName(alone).unionByName(repeated).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
