@@ -1,7 +1,7 @@
 """Lag-based descriptors: auto/cross covariance, pseudo compositions, sequence order.
 
 Every one of these combines property values of symbols (or words) at positions i and
-i+d for many lags d. A whole Arrow batch of sequences is read as one array of letter codes,
+i+d for many lags d. Many sequences of an Arrow batch are read as one array of letter codes,
 in which every sequence has its stretch. A lag is then one product of two shifted arrays,
 summed sequence by sequence, so there is no Python call per sequence. Values come back
 in a fixed order and are expanded in place against the literal list of feature names.
@@ -14,6 +14,7 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
@@ -30,6 +31,8 @@ def _codes(alphabet: str) -> np.ndarray:
     return table
 
 
+#: Letters read at once, or one sequence: some arrays have a column for every pair of properties.
+LETTERS_AT_ONCE = 50_000
 _NT = _codes(NUCLEOTIDES)
 _AA = _codes(RESIDUES)
 
@@ -76,6 +79,13 @@ def lagged(values: np.ndarray, lag: int) -> tuple[np.ndarray, np.ndarray]:
     return values[:len(values) - lag], values[lag:]
 
 
+def in_pieces(kernel: Callable[[pa.Array], np.ndarray], batch: pa.Array) -> np.ndarray:
+    """The values of ``kernel`` for a batch, computed for about ``LETTERS_AT_ONCE`` letters at a time."""
+    total = np.cumsum(np.asarray(pa.compute.binary_length(batch)), dtype=np.int64)
+    start = np.flatnonzero(np.diff(total // LETTERS_AT_ONCE, prepend=-1))
+    return np.concatenate([kernel(batch.slice(a, b - a)) for a, b in zip(start, [*start[1:], len(batch)], strict=True)])
+
+
 def apply_kernel(seqs: DataFrame, kernel: Callable[[pa.Array], np.ndarray], names: Sequence[str],
                  col: str = "s") -> DataFrame:
     """Run ``kernel`` on batches of sequences and expand its values into (seq_id, feature, value).
@@ -86,7 +96,7 @@ def apply_kernel(seqs: DataFrame, kernel: Callable[[pa.Array], np.ndarray], name
 
     @F.arrow_udf(ArrayType(DoubleType()))
     def _run(batch: pa.Array) -> pa.Array:
-        values = kernel(batch) if len(batch) else np.zeros((0, len(names)))
+        values = in_pieces(kernel, batch) if len(batch) else np.zeros((0, len(names)))
         return pa.ListArray.from_arrays(pa.array(np.arange(len(batch) + 1) * len(names), pa.int32()), pa.array(values.ravel()))
 
     names_lit = F.array(*[F.lit(n) for n in names])

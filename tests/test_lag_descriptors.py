@@ -6,6 +6,8 @@ import math
 import random
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from mirweave.functions.sequence import NUCLEOTIDES, RESIDUES
@@ -127,3 +129,17 @@ def test_pseudo_residue_compositions(spark):
 
     check(spark, lambda f: ac.paac(f, RESIDUE_VALUES, 3), PROTEINS, 4, lambda s: expected(s, False))
     check(spark, lambda f: ac.apaac(f, RESIDUE_VALUES, 3), PROTEINS, 4, lambda s: expected(s, True))
+
+
+def test_many_sequences_are_read_a_few_at_a_time():
+    sizes = []
+
+    def kernel(batch):
+        sizes.append(sum(len(s) for s in batch.to_pylist()))
+        return np.array([[len(s), s.count("A")] for s in batch.to_pylist()], float)
+
+    seqs = ["ACGT" * rng.randrange(1, 100) for _ in range(3000)] + ["A" * 120_000, "C"]
+    found = ac.in_pieces(kernel, pa.array(["left out", *seqs]).slice(1))
+    assert found.tolist() == [[len(s), s.count("A")] for s in seqs]
+    assert all(size <= ac.LETTERS_AT_ONCE + 400 for size in sizes if size < 120_000)
+    assert len(sizes) > 5
