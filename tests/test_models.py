@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.linalg import Vectors
 
@@ -273,3 +274,16 @@ def test_gaussian_mixture_takes_many_equal_vectors(spark):
     assert len(found) == len(shares) and all(math.isclose(sum(r.probs), 1) for r in found.values())
     alike = {found[i].cluster for i in range(3000, 3040)}
     assert len(alike) == 1
+
+
+def test_visits_of_cells_come_a_few_at_a_time():
+    from mirweave.operators import pivots
+
+    random = np.random.default_rng(4)
+    index = pivots.PivotIndex(random.random((3, 5)), np.zeros(3), np.full(3, 0.1), 12)
+    vectors, radius = random.random((600, 5)), random.random(600)
+    queries = pd.DataFrame({"seq_id": np.arange(600), "vec": list(vectors), "radius": radius})
+    parts = list(pivots.visits_of(queries, index))
+    assert len(parts) > 3 and max(map(len, parts)) <= pivots.VISITS_AT_ONCE
+    row, cell = index.reached(vectors, radius)
+    assert sorted(zip(row, cell)) == sorted((s, c) for p in parts for s, c in zip(p["seq_id"], p["cell"]))
